@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 from segmentry.operators.ratios import SPENDING_RATIOS
 
+# The name of a set, or a list of features.
+Features = str | Sequence[str]
+
 # The baseline model takes every column from the first of these to the second.
 _BASE_SPAN = ("region", "chg_bal_loan")
 
@@ -73,7 +76,7 @@ LISTED_SETS = {
 }
 
 
-def feature_set(chosen: str | Sequence[str], table_columns: Sequence[str]) -> list[str]:
+def feature_set(chosen: Features, table_columns: Sequence[str]) -> list[str]:
     """The features of a named set in a table with these columns. A list of features stands for itself.
 
     Fails on an unknown name, and on a feature that is neither a column nor a derived ratio.

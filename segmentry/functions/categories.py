@@ -17,7 +17,7 @@ def membership_flag(value: Column | str, members: Sequence) -> Column:
 
 def lookup(value: Column | str, table: Mapping) -> Column:
     """The entry of ``table`` for the value, or null if it has none."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), as_column(value))
+    return F.try_element_at(F.map_from_arrays(array_literal(table), array_literal(table.values())), as_column(value))
 
 
 def code_of(value: Column | str, order: Sequence) -> Column:

@@ -22,9 +22,18 @@ def as_column(column: Column | str) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
-def array_literal(values: Iterable, element_type: str) -> Column:
-    """A constant array of ``element_type``; None becomes null."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+def array_literal(values: Iterable, element_type: str | None = None) -> Column:
+    """A constant array; None becomes null. Without an ``element_type`` the values decide it."""
+    values = list(values)
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type or _type_of(values)}>")
+
+
+def _type_of(values: list) -> str:
+    present = [value for value in values if value is not None]
+    for kind, name in ((str, "string"), (bool, "boolean"), (float, "double")):
+        if not present or any(isinstance(value, kind) for value in present):
+            return name
+    return "int" if max(map(abs, present)) < 2**31 else "bigint"
 
 
 def double_array(names: Iterable[str]) -> Column:

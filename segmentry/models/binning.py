@@ -20,7 +20,8 @@ from segmentry.operators.batches import as_matrix
 from segmentry.operators.materialize import collect_small, task_count
 from segmentry.operators.splits import class_sizes
 
-ROWS_PER_TASK = (64_000, 4_000_000)
+# The fewest rows that are worth a partition of their own, and the most that a task should hold in memory.
+ROWS_PER_TASK = (64_000, 1_000_000)
 
 _ROWS_FOR_EDGES = 10_000
 
@@ -42,7 +43,7 @@ class BinnedRows:
     class_sizes: np.ndarray
 
 
-def bin_rows(examples: DataFrame, n_classes: int) -> BinnedRows:
+def bin_rows(examples: DataFrame, n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK) -> BinnedRows:
     """Bin every row. As in MLlib, the bin edges alone are taken from a sample: its quantiles."""
     sizes = class_sizes(examples, "label")
     if not sizes:
@@ -64,7 +65,7 @@ def bin_rows(examples: DataFrame, n_classes: int) -> BinnedRows:
         distinct = np.unique(values)
         edges[slot, : len(distinct)] = distinct
 
-    evened = keyed.repartition(task_count(examples.sparkSession, n_rows, *ROWS_PER_TASK), "key")
+    evened = keyed.repartition(task_count(examples.sparkSession, n_rows, *rows_per_task), "key")
     packed = evened.mapInArrow(partial(_pack, edges), "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
     return BinnedRows(blocks, edges, np.array([sizes.get(label, 0) for label in range(n_classes)]))
@@ -73,6 +74,6 @@ def bin_rows(examples: DataFrame, n_classes: int) -> BinnedRows:
 def _pack(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = as_matrix(batch["features"]).T
-        bins = np.stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, columns)])
+        bins = np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, columns)])
         block = Block(bins, batch["label"].to_numpy(), batch["key"].to_numpy().view(np.uint64))
         yield pa.record_batch({"block": [pickle.dumps(block)]})

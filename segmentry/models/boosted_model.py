@@ -32,7 +32,7 @@ class BoostedModel:
     def predict(self, points: np.ndarray) -> np.ndarray:
         """The class probabilities of each row of a feature matrix, for use inside tasks."""
         step = max(32, _PAIRS_AT_ONCE // len(self.trees.roots))
-        blocks = (np.ascontiguousarray(points[start : start + step].T) for start in range(0, len(points), step))
+        blocks = (points[start : start + step] for start in range(0, len(points), step))
         margins = np.hstack([self.trees.margins(block, self.depth, len(self.prior)) for block in blocks])
         return to_probabilities(self.prior[:, None] + margins).T
 

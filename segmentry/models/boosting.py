@@ -1,13 +1,12 @@
 """Gradient-boosted trees for any number of classes, fitted by distributed histogram aggregation.
 
 MLlib boosts two classes only, and runs a Spark job for every level of every tree: 9,000 jobs for five classes
-of 300 trees of depth 6. Here a fit takes about one job per boosting round, however many classes it has:
+of 300 trees of depth 6. Here the same fit takes between 56 and 306:
 
 - In each pass, tasks sum the loss derivatives of their cached rows into histograms, ``reduceByKey`` adds these
   up and picks the splits on the executors, and only the splits are collected.
-- Boosting rounds overlap. Every pass starts one and deepens all unfinished ones by a level. A tree's upper
-  splits are thus chosen a few trees ahead of its turn, but its leaf values are exact Newton steps taken after
-  all earlier trees.
+- Trees overlap. Every pass starts new ones and deepens all unfinished ones by a level. A tree's splits are
+  thus chosen a few passes ahead of its turn, but its leaf values are exact Newton steps taken in its last.
 - Several fits, such as the folds of a cross-validation, share the same passes.
 
 The loop runs on an RDD because its state is NumPy blocks and because planning a query would cost more than a pass.
@@ -15,34 +14,39 @@ The loop runs on an RDD because its state is NumPy blocks and because planning a
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.draws import DEFAULT_SEED
-from segmentry.models.binning import BinnedRows, Block, bin_rows
+from segmentry.models.binning import ROWS_PER_TASK, BinnedRows, Block, bin_rows
 from segmentry.models.boosted_model import BoostedModel
+from segmentry.models.cached_state import CachedState
 from segmentry.models.trees import Splits, Trees, best_splits, histograms, loss_derivatives, sums_by
 from segmentry.session import run_together, ship_package
-from segmentry.sources import files, scratch
 
-_PASSES_PER_REFRESH = 8
-_REFRESHES_PER_CHECKPOINT = 8
+# The largest sum of learning rates that trees which finish in the same pass may have.
+MAX_RATE_PER_PASS = 0.3
+
+_ROUNDS_PER_REFRESH = 8
 # Histogram updates per pass below which one more task costs more than it saves.
-_WORK_PER_TASK = 1_000_000
+_WORK_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings for boosting. Each of the ``rounds`` draws its own share of the rows and of the features."""
+    """Settings for boosting. Each of the ``rounds`` adds a tree per class, on its own share of rows and features.
+
+    Trees that finish in the same pass do not see each other's corrections. By default as many do as keep their
+    summed rate within ``MAX_RATE_PER_PASS``, provided that sampling makes them differ. ``rounds_per_pass=1``
+    makes boosting strictly sequential.
+    """
 
     rounds: int = 300
     rate: float = 0.05
@@ -51,13 +55,22 @@ class BoostedTrees:
     feature_sample: float = 1.0
     l2: float = 1.0
     min_child_weight: float = 1.0
+    rounds_per_pass: int | None = None
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        if min(self.rounds, self.depth) < 1 or self.l2 <= 0:
-            raise ValueError("rounds and depth must be at least 1, and l2 above 0")
         if not all(0 < share <= 1 for share in (self.rate, self.row_sample, self.feature_sample)):
             raise ValueError("rate, row_sample and feature_sample must be above 0 and at most 1")
+        if min(self.rounds, self.depth, self.stride) < 1 or self.l2 <= 0:
+            raise ValueError("rounds, depth and rounds_per_pass must be at least 1, and l2 above 0")
+
+    @property
+    def stride(self) -> int:
+        """``rounds_per_pass``, or its default for these settings."""
+        if self.rounds_per_pass is not None:
+            return self.rounds_per_pass
+        sampled = min(self.row_sample, self.feature_sample) < 1
+        return max(1, int(round(MAX_RATE_PER_PASS / self.rate, 6))) if sampled else 1
 
     def fit(self, examples: DataFrame, n_classes: int) -> BoostedModel:
         """Fit on rows with an ``id``, a class code ``label`` and an array ``features``."""
@@ -65,7 +78,7 @@ class BoostedTrees:
 
 
 class _Sapling(NamedTuple):
-    """The unfinished trees of one boosting round. ``buds`` are the leaves that may split in the next pass."""
+    """The unfinished trees, one per margin, of one boosting step. ``buds`` are the leaves that may split next."""
 
     number: int
     features: np.ndarray
@@ -97,81 +110,78 @@ class _Shard(NamedTuple):
     n_lanes: int
 
 
-def boost_together(fits: Sequence[tuple[BoostedTrees, DataFrame]], n_classes: int) -> list[BoostedModel]:
+def boost_together(
+    fits: Sequence[tuple[BoostedTrees, DataFrame]], n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK
+) -> list[BoostedModel]:
     """Fit each setting on its training rows, all in the same passes. A model is the same as if fitted alone."""
     spark = fits[0][1].sparkSession
     ship_package(spark)
     tables = {id(examples): examples for _, examples in fits}
-    binned = dict(zip(tables, run_together(spark, [partial(bin_rows, rows, n_classes) for rows in tables.values()])))
+    jobs = [partial(bin_rows, examples, n_classes, rows_per_task) for examples in tables.values()]
+    binned = dict(zip(tables, run_together(spark, jobs)))
     growers = [_Grower(settings, binned[id(examples)]) for settings, examples in fits]
     n_pieces = max(rows.blocks.getNumPartitions() for rows in binned.values())
 
-    with _CachedState(spark, _first_shards(spark, growers)) as state:
-        for n_passes in count(1):
-            orders = {fit: grower.next_orders() for fit, grower in enumerate(growers) if not grower.is_done}
-            if not orders:
-                break
-            if n_passes % _PASSES_PER_REFRESH == 0:
-                state.advance(partial(_absorb_recent, orders))
-                orders = {fit: order._replace(recent=None) for fit, order in orders.items()}
-                for grower in growers:
-                    grower.n_absorbed = len(grower.finished)
-            findings = _run_pass(state.shards, orders, n_pieces)
+    with CachedState(spark, _first_shards(spark, growers)) as state:
+        while ongoing := {fit: grower for fit, grower in enumerate(growers) if not grower.is_done}:
+            if max(grower.n_recent for grower in ongoing.values()) >= _ROUNDS_PER_REFRESH:
+                state.advance(partial(_absorb, {fit: grower.hand_over_recent() for fit, grower in ongoing.items()}))
+            orders = {fit: grower.next_orders() for fit, grower in ongoing.items()}
+            findings = _run_pass(state.current, orders, n_pieces)
             state.release_earlier()
-            for fit in orders:
-                growers[fit].grow(findings[fit])
+            for fit, grower in ongoing.items():
+                grower.grow(findings[fit])
     return [grower.model() for grower in growers]
 
 
 def _run_pass(shards: RDD, orders: Mapping[int, _Orders], n_pieces: int) -> dict[int, dict[int, list]]:
-    """One Spark job. Returns, per fit and sapling, the splits and node sums of its pieces in order."""
+    """One Spark job. Returns per fit and sapling, in pieces, its buds' splits or at full depth its leaves' sums."""
     settings = {fit: order.settings for fit, order in orders.items()}
 
-    def choose(entry: tuple) -> tuple:
-        key, (bud_sums, node_sums) = entry
-        return key, (best_splits(bud_sums, settings[key[0]].l2, settings[key[0]].min_child_weight), node_sums)
+    def conclude(entry: tuple) -> tuple:
+        key, sums = entry
+        chosen = settings[key[0]]
+        return key, sums if sums.ndim == 2 else best_splits(sums, chosen.l2, chosen.min_child_weight)
 
     sums = shards.mapPartitions(partial(_sum_derivatives, orders, n_pieces))
     if n_pieces > 1:
-        sums = sums.reduceByKey(_add_pairs, min(shards.getNumPartitions(), shards.context.defaultParallelism))
+        sums = sums.reduceByKey(np.add, min(shards.getNumPartitions(), shards.context.defaultParallelism))
     findings = defaultdict(lambda: defaultdict(list))
-    for (fit, number, _), found in sorted(sums.map(choose).collect(), key=lambda entry: entry[0]):
+    for (fit, number, _), found in sorted(sums.map(conclude).collect(), key=lambda entry: entry[0]):
         findings[fit][number].append(found)
     return findings
 
 
-def _add_pairs(first: tuple, second: tuple) -> tuple:
-    return first[0] + second[0], first[1] + second[1]
-
-
 def _sum_derivatives(orders: Mapping[int, _Orders], n_pieces: int, shards: Iterator[_Shard]) -> Iterator[tuple]:
     """A partition's sums per sapling, cut into runs of nodes so that many reducers share the adding up."""
-    totals = {}
-    for block, margins, lane, n_lanes in shards:
-        for fit in margins.keys() & orders.keys():
-            order = orders[fit]
-            derivatives = loss_derivatives(order.current(margins[fit], block), block.labels)
-            for sapling in order.saplings:
-                if sapling.number % n_lanes == lane:
-                    key, sums = (fit, sapling.number), _sapling_sums(sapling, order.settings, block, derivatives)
-                    totals[key] = _add_pairs(totals[key], sums) if key in totals else sums
-    for key, sums in totals.items():
-        pieces = zip(*(np.array_split(part, min(n_pieces, max(sums[0].shape[1], 1)), axis=1) for part in sums))
-        yield from (((*key, place), piece) for place, piece in enumerate(pieces))
-
-
-def _sapling_sums(sapling: _Sapling, settings: BoostedTrees, block: Block, derivatives: np.ndarray) -> tuple:
-    """Over the sapling's share of a block's rows: histograms for its buds, and plain sums for all its leaves."""
-    drawn = (block.keys * sapling.row_multiplier) >> np.uint64(32) < settings.row_sample * 2**32
+    shards = list(shards)
+    for fit in shards[0].margins.keys() & orders.keys() if shards else ():
+        order = orders[fit]
+        own = [sapling for sapling in order.saplings if sapling.number % shards[0].n_lanes == shards[0].lane]
+        derivatives = [loss_derivatives(order.current(s.margins[fit], s.block), s.block.labels) for s in shards if own]
+        for sapling in own:
+            parts = (_sapling_sums(sapling, order.settings, s.block, d) for s, d in zip(shards, derivatives))
+            total = sum(parts, next(parts))
+            pieces = np.array_split(total, min(n_pieces, total.shape[1]), axis=1)
+            yield from (((fit, sapling.number, place), piece) for place, piece in enumerate(pieces))
+
+
+def _sapling_sums(sapling: _Sapling, settings: BoostedTrees, block: Block, derivatives: np.ndarray) -> np.ndarray:
+    """Over the sapling's share of a block's rows: histograms for its buds, or at full depth the sums per node."""
+    draws = block.keys * sapling.row_multiplier
     n_nodes = len(sapling.trees.child)
-    nodes = np.where(drawn, sapling.trees.descend(block.bins, sapling.level), n_nodes)
+    in_sample = draws >> np.uint64(40) < settings.row_sample * 2**24
+    nodes = np.where(in_sample, sapling.trees.descend(block.bins, sapling.level), n_nodes)
+    if sapling.level == settings.depth:
+        return sums_by(nodes, derivatives, n_nodes + 1)[:, :n_nodes]
     slot_of_node = np.full(n_nodes + 1, -1)
     slot_of_node[sapling.buds] = np.arange(len(sapling.buds))
-    bud_sums = histograms(block.bins[sapling.features], slot_of_node.take(nodes), derivatives, len(sapling.buds))
-    return bud_sums, sums_by(nodes, derivatives, n_nodes + 1)[:, :n_nodes]
+    dither = (draws >> np.uint64(24)).astype(np.uint16) / 2**16
+    bins = block.bins.take(sapling.features, axis=1)
+    return histograms(bins, slot_of_node.take(nodes), derivatives, dither, len(sapling.buds))
 
 
-def _absorb_recent(orders: Mapping[int, _Orders], shard: _Shard) -> _Shard:
+def _absorb(orders: Mapping[int, _Orders], shard: _Shard) -> _Shard:
     ongoing = shard.margins.keys() & orders.keys()
     return shard._replace(margins={fit: orders[fit].current(shard.margins[fit], shard.block) for fit in ongoing})
 
@@ -182,64 +192,74 @@ class _Grower:
     def __init__(self, settings: BoostedTrees, rows: BinnedRows):
         self.settings = settings
         self.rows = rows
-        self.finished: list[Trees] = []
-        self.n_absorbed = 0
         log_sizes = np.log(rows.class_sizes + 0.5)
-        self.prior = np.diff(log_sizes) if len(log_sizes) == 2 else log_sizes - log_sizes.mean()
-        self.work = int(rows.class_sizes.sum()) * len(rows.edges) * len(self.prior) * settings.depth
+        self.prior = _exactly_summable(np.diff(log_sizes) if len(log_sizes) == 2 else log_sizes - log_sizes.mean())
+        self.work = int(rows.class_sizes.sum()) * len(rows.edges) * len(self.prior) * settings.depth * settings.stride
+        self.n_recent = 0
+        self._finished: list[Trees] = []
         self._saplings: list[_Sapling] = []
         self._random = np.random.default_rng(settings.seed)
 
     @property
     def is_done(self) -> bool:
-        return len(self.finished) == self.settings.rounds
+        return len(self._finished) == self.settings.rounds
+
+    def hand_over_recent(self) -> _Orders:
+        """Orders to add the recent trees to the cached margins, after which they are recent no more."""
+        orders, self.n_recent = self._orders([]), 0
+        return orders
 
     def next_orders(self) -> _Orders:
-        """Start another boosting round if one is left. Saplings without buds rest until their last pass."""
-        number = len(self.finished) + len(self._saplings)
-        if number < self.settings.rounds:
-            n_features = len(self.rows.edges)
+        """Plant the next saplings. Those without buds rest until their last pass."""
+        n_planted, n_features = len(self._finished) + len(self._saplings), len(self.rows.edges)
+        for number in range(n_planted, min(n_planted + self.settings.stride, self.settings.rounds)):
             features = self._random.permutation(n_features)[: max(1, round(n_features * self.settings.feature_sample))]
             multiplier = self._random.integers(2**64, dtype=np.uint64) | np.uint64(1)
             trees = Trees.unsplit(len(self.prior))
             self._saplings.append(_Sapling(number, np.sort(features), multiplier, trees, trees.roots))
-        recent = self.finished[self.n_absorbed :]
-        awake = [s for s in self._saplings if len(s.buds) or s.level == self.settings.depth - 1]
-        return _Orders(self.settings, Trees.concatenate(recent) if recent else None, awake)
+        return self._orders([s for s in self._saplings if len(s.buds) or s.level == self.settings.depth])
+
+    def _orders(self, saplings: Sequence[_Sapling]) -> _Orders:
+        recent = Trees.concatenate(self._finished[-self.n_recent :]) if self.n_recent else None
+        return _Orders(self.settings, recent, saplings)
 
     def grow(self, findings: Mapping[int, list]) -> None:
-        """Make the splits that a pass found, and finish the oldest sapling if it has reached full depth."""
+        """Make the splits that a pass found, and give the saplings at full depth their leaf values."""
         saplings, self._saplings = self._saplings, []
         for sapling in saplings:
-            if sapling.number in findings:
-                splits, node_sums = zip(*findings[sapling.number])
-                sapling = self._split(sapling, Splits(*map(np.hstack, zip(*splits))), np.hstack(node_sums))
-            if sapling.level + 1 == self.settings.depth:
-                self.finished.append(sapling.trees)
+            pieces = findings.get(sapling.number)
+            if sapling.level == self.settings.depth:
+                gradient, hessian = np.hstack(pieces)
+                steps = _exactly_summable(-self.settings.rate * gradient / (hessian + self.settings.l2))
+                self._finished.append(sapling.trees._replace(value=steps))
+                self.n_recent += 1
             else:
-                self._saplings.append(sapling._replace(level=sapling.level + 1))
-
-    def _split(self, sapling: _Sapling, splits: Splits, node_sums: np.ndarray) -> _Sapling:
-        made = splits.gain > 0
-        parents, low = sapling.buds[made], splits.low[:, made]
-        trees = Trees.concatenate([sapling.trees, Trees.unsplit(2 * len(parents))])
-        children = trees.roots[len(self.prior) :]
-        trees.feature[parents] = sapling.features[splits.feature[made]]
-        trees.cut[parents], trees.gain[parents], trees.child[parents] = splits.cut[made], splits.gain[made], children[::2]
-
-        child_sums = np.stack([low, node_sums[:, parents] - low], axis=2).reshape(2, len(children))
-        gradient, hessian = np.hstack([node_sums, child_sums])
-        steps = -self.settings.rate * gradient / (hessian + self.settings.l2)
-        return sapling._replace(trees=trees._replace(roots=sapling.trees.roots, value=steps), buds=children)
+                grown = _branch(sapling, Splits(*map(np.hstack, zip(*pieces)))) if pieces else sapling
+                self._saplings.append(grown._replace(level=sapling.level + 1))
 
     def model(self) -> BoostedModel:
         """The finished trees, with their cuts turned from bins back into feature values."""
-        trees = Trees.concatenate(self.finished)
+        trees = Trees.concatenate(self._finished)
         inner = np.isfinite(trees.cut)
         trees.cut[inner] = self.rows.edges[trees.feature[inner], trees.cut[inner].astype(int)]
         return BoostedModel(self.prior, trees, self.settings.depth, len(self.rows.edges))
 
 
+def _exactly_summable(values: np.ndarray) -> np.ndarray:
+    """Round to a fine binary grid, so that a margin is the same however its terms are grouped."""
+    return np.rint(values * 2.0**32) / 2.0**32
+
+
+def _branch(sapling: _Sapling, splits: Splits) -> _Sapling:
+    made = splits.gain > 0
+    parents = sapling.buds[made]
+    trees = Trees.concatenate([sapling.trees, Trees.unsplit(2 * len(parents))])
+    children = trees.roots[len(sapling.trees.roots) :]
+    trees.feature[parents] = sapling.features[splits.feature[made]]
+    trees.cut[parents], trees.gain[parents], trees.child[parents] = splits.cut[made], splits.gain[made], children[::2]
+    return sapling._replace(trees=trees._replace(roots=sapling.trees.roots), buds=children)
+
+
 def _first_shards(spark: SparkSession, growers: Sequence[_Grower]) -> RDD:
     """The blocks of all training sets with their starting margins.
 
@@ -249,17 +269,16 @@ def _first_shards(spark: SparkSession, growers: Sequence[_Grower]) -> RDD:
     fits_of_set = defaultdict(list)
     for fit, grower in enumerate(growers):
         fits_of_set[id(grower.rows)].append(fit)
-    work_per_task = max(_WORK_PER_TASK, sum(grower.work for grower in growers) / spark.sparkContext.defaultParallelism)
+    work_per_task = max(_WORK_PER_TASK, sum(grower.work for grower in growers) // spark.sparkContext.defaultParallelism)
 
     copies = []
     for fits in fits_of_set.values():
         blocks = growers[fits[0]].rows.blocks
-        n_copies = max(1, round(sum(growers[fit].work for fit in fits) / work_per_task) // blocks.getNumPartitions())
-        fits.sort(key=lambda fit: growers[fit].work * growers[fit].settings.rounds)
+        n_copies = max(1, sum(growers[fit].work for fit in fits) // work_per_task // blocks.getNumPartitions())
+        fits.sort(key=lambda fit: growers[fit].work)
+        n_lanes = max(1, n_copies // len(fits))
         for first in range(min(n_copies, len(fits))):
             priors = {fit: growers[fit].prior for fit in fits[first::n_copies]}
-            depth = growers[fits[first]].settings.depth
-            n_lanes = math.ceil(depth / math.ceil(depth / max(1, n_copies // len(fits))))
             copies += [blocks.map(partial(_first_shard, priors, lane, n_lanes)) for lane in range(n_lanes)]
     return spark.sparkContext.union(copies)
 
@@ -267,47 +286,3 @@ def _first_shards(spark: SparkSession, growers: Sequence[_Grower]) -> RDD:
 def _first_shard(priors: Mapping[int, np.ndarray], lane: int, n_lanes: int, block: Block) -> _Shard:
     margins = {fit: np.tile(prior[:, None], len(block.labels)) for fit, prior in priors.items()}
     return _Shard(block, margins, lane, n_lanes)
-
-
-class _CachedState:
-    """The cached shards. Regular checkpoints let a lost executor's share be rebuilt in a few steps."""
-
-    def __init__(self, spark: SparkSession, shards: RDD):
-        scratch.shared_folder(spark)
-        self._spark = spark
-        self._cached: list[RDD] = []
-        self._checkpointed: list[RDD] = []
-        self._n_versions = 0
-        self._keep(shards)
-
-    @property
-    def shards(self) -> RDD:
-        return self._cached[-1]
-
-    def advance(self, update) -> None:
-        """Derive the next version; the next job that reads it computes it."""
-        self._keep(self.shards.map(update))
-
-    def release_earlier(self) -> None:
-        """Free what the newest version made obsolete. Call this only after a job has read that version."""
-        self._release(keep=1)
-
-    def _keep(self, shards: RDD) -> None:
-        self._cached.append(shards.persist(StorageLevel.MEMORY_AND_DISK))
-        if self._n_versions % _REFRESHES_PER_CHECKPOINT == 0:
-            shards.checkpoint()
-            self._checkpointed.append(shards)
-        self._n_versions += 1
-
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-        while len(self._checkpointed) > keep:
-            if folder := self._checkpointed.pop(0).getCheckpointFile():
-                files.discard(self._spark, folder)
-
-    def __enter__(self) -> _CachedState:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._release(keep=0)

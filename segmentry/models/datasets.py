@@ -9,14 +9,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.feature_sets import feature_set
+from segmentry.feature_sets import Features, feature_set
 from segmentry.operators.materialize import freeze, task_count
 from segmentry.operators.preparation import Preparation
 from segmentry.operators.splits import TRAIN, VALIDATION, with_folds, with_split
 from segmentry.session import run_together
 
-Features = str | Sequence[str]
-
 _ROWS_PER_TASK = (500, 500_000)
 
 

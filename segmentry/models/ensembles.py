@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions import decisions
+from segmentry.models.datasets import Dataset
 from segmentry.models.learners import Learner, Model, fit_all
 from segmentry.operators.materialize import freeze
 from segmentry.operators.reshape import stack
@@ -27,6 +28,12 @@ def score_each(models: Sequence[Model], examples: DataFrame, output: str) -> Dat
     return examples.withColumn(output, F.array(*columns)).drop(*columns)
 
 
+def score_held_out(models: Sequence[Model], folds: Sequence[Dataset]) -> DataFrame:
+    """Every row once, with its ``fold`` and the ``probabilities`` of the model that was fitted without that fold."""
+    scored = (model.score(dataset.validation) for model, dataset in zip(models, folds, strict=True))
+    return stack([rows.withColumn("fold", F.lit(fold)) for fold, rows in enumerate(scored)])
+
+
 @dataclass(frozen=True)
 class VotingModel:
     """Fitted members and the weights of their votes."""

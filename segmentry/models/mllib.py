@@ -53,7 +53,8 @@ class MllibLearner:
         """Fit on ``label`` and ``features``. Declaring the classes gives even an absent one its probability."""
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         vectors = examples.select(
-            array_to_vector("features").alias("_vector"), F.col("label").cast("double").alias("_class", metadata=classes)
+            array_to_vector("features").alias("_vector"),
+            F.col("label").cast("double").alias("_class", metadata=classes),
         )
         columns = {self.estimator.getParam(name): column for name, column in _COLUMNS.items()}
         return MllibModel(PipelineModel([self.estimator.fit(vectors, columns)]))
@@ -69,7 +70,7 @@ class RandomForest:
 
     def fit(self, examples: DataFrame, n_classes: int) -> MllibModel:
         """Fit on ``label`` and ``features``."""
-        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed)
+        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed, cacheNodeIds=True)
         return MllibLearner(forest).fit(examples, n_classes)
 
 

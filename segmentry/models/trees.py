@@ -1,7 +1,7 @@
 """Regression trees as flat arrays, and the arithmetic that boosting tasks do on one block of rows.
 
-Blocks are laid out feature by row. ``sums`` are pairs along the first axis: the gradients and the hessians
-of the log loss (Chen and Guestrin, 2016).
+``derivatives`` and their ``sums`` are pairs along the first axis: the gradients and the hessians of the log
+loss (Chen and Guestrin, 2016).
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ import numpy as np
 N_BINS = 32
 
 _MIN_GAIN = 1e-6
-# Derivatives are rounded to this grid. Their sums are then exact, so trees do not depend on how the rows are
-# partitioned or on the order in which tasks finish.
-_GRID = 2.0**20
+# Derivatives are whole multiples of one over these. Their sums are then exact, so trees do not depend on how
+# the rows are partitioned or on the order in which tasks finish.
+_LEAF_GRID = 2.0**20
+_SPLIT_GRID = 2.0**3
+_CELLS_AT_ONCE = 2**14
+_HALF_WORD = 32
+_RUNNING_SUM = np.triu(np.ones((N_BINS, N_BINS)))
 
 
 class Trees(NamedTuple):
@@ -45,28 +49,25 @@ class Trees(NamedTuple):
 
     def descend(self, block: np.ndarray, depth: int) -> np.ndarray:
         """The node that each tree (first axis) sends each row (second axis) to within ``depth`` steps."""
-        n_rows = block.shape[1]
-        cells, rows, starts = block.ravel(), np.arange(n_rows), self.feature * n_rows
-        nodes = np.broadcast_to(self.roots[:, None], (len(self.roots), n_rows))
+        cells, row_starts = block.ravel(), np.arange(0, block.size, block.shape[1])
+        nodes = np.broadcast_to(self.roots[:, None], (len(self.roots), len(block)))
         if depth:
-            roots = self.roots[:, None]
-            nodes = self.child[roots] + (block[self.feature[self.roots]] > self.cut[roots])
+            nodes = self.child[self.roots, None] + (block.T[self.feature[self.roots]] > self.cut[self.roots, None])
         for _ in range(depth - 1):
-            nodes = self.child.take(nodes) + (cells.take(starts.take(nodes) + rows) > self.cut.take(nodes))
+            nodes = self.child.take(nodes) + (cells.take(self.feature.take(nodes) + row_starts) > self.cut.take(nodes))
         return nodes
 
     def margins(self, block: np.ndarray, depth: int, n_margins: int) -> np.ndarray:
         """The summed leaf values per margin and row, the trees taking the margins in turn."""
-        return self.value.take(self.descend(block, depth)).reshape(-1, n_margins, block.shape[1]).sum(axis=0)
+        return self.value.take(self.descend(block, depth)).reshape(-1, n_margins, len(block)).sum(axis=0)
 
 
 class Splits(NamedTuple):
-    """The best split of some nodes. ``gain`` is 0 where none is worth making; ``low`` sums the first side."""
+    """The best split of some nodes. ``gain`` is 0 where none is worth making."""
 
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
-    low: np.ndarray
 
 
 def to_probabilities(margins: np.ndarray) -> np.ndarray:
@@ -83,7 +84,7 @@ def loss_derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     gradient = probabilities - (labels == np.arange(len(probabilities))[:, None])
     hessian = probabilities * (1 - probabilities)
     both = np.stack([gradient[1:], hessian[1:]] if len(margins) == 1 else [gradient, 2 * hessian])
-    return np.rint(both * _GRID) / _GRID
+    return np.rint(both * _LEAF_GRID) / _LEAF_GRID
 
 
 def sums_by(groups: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.ndarray:
@@ -91,33 +92,47 @@ def sums_by(groups: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.nd
     return np.stack([np.bincount(groups.ravel(), part.ravel(), n_groups) for part in derivatives])
 
 
-def histograms(bins: np.ndarray, slots: np.ndarray, derivatives: np.ndarray, n_slots: int) -> np.ndarray:
-    """The sums per node slot, feature and bin, given one slot per margin and row; slot -1 is left out."""
-    counted = slots >= 0
-    rows, first_bins = np.nonzero(counted)[1], slots[counted] * N_BINS
-    gradient, hessian = derivatives[0][counted], derivatives[1][counted]
-    sums = np.empty((2, len(bins), n_slots * N_BINS))
-    for feature, column in enumerate(bins):
-        cells = first_bins + column.take(rows)
-        sums[0, feature] = np.bincount(cells, gradient, n_slots * N_BINS)
-        sums[1, feature] = np.bincount(cells, hessian, n_slots * N_BINS)
-    return sums.reshape(2, len(bins), n_slots, N_BINS).transpose(0, 2, 1, 3)
+def histograms(
+    bins: np.ndarray, slots: np.ndarray, derivatives: np.ndarray, dither: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """The sums per node slot, feature and bin, given one slot per margin and row; slot -1 is left out.
+
+    Ranking splits needs little precision (Shi et al., 2022), so derivatives are rounded coarsely here, up or
+    down by each row's uniform ``dither`` so that the sums stay unbiased. For a row that is already classified
+    well they then mostly come to 0, which saves the larger part of the work.
+    """
+    gradient, hessian = (np.abs(derivatives) * _SPLIT_GRID + dither).astype(np.int64).reshape(2, -1)
+    counted = np.flatnonzero((slots >= 0).ravel() & (gradient + hessian > 0))
+    signs = np.sign(derivatives[0].take(counted)).astype(np.int64)
+    # Both derivatives share one 64-bit number, so that a single scatter adds them up.
+    pairs = (signs * gradient[counted] << _HALF_WORD) + hessian[counted]
+
+    n_rows, n_features = bins.shape
+    cells_of_row = bins + np.arange(n_features, dtype=np.int32) * N_BINS
+    rows, first_cells = counted % n_rows, slots.take(counted)[:, None] * (n_features * N_BINS)
+    sums = np.zeros((n_slots, n_features, N_BINS), np.int64)
+    step = max(1, 2 * _CELLS_AT_ONCE // n_features)
+    for some in (slice(first, first + step) for first in range(0, len(rows), step)):
+        cells = cells_of_row.take(rows[some], axis=0) + first_cells[some]
+        np.add.at(sums.ravel(), cells.ravel(), pairs[some].repeat(n_features))
+    return np.stack([sums >> _HALF_WORD, sums & 2**_HALF_WORD - 1]) / _SPLIT_GRID
 
 
 def best_splits(sums: np.ndarray, l2: float, min_child_weight: float) -> Splits:
     """For each node of complete ``histograms``, the split that lowers the regularized loss most."""
-    _, n_nodes, n_features, _ = sums.shape
-    low = np.cumsum(sums, axis=3)
-    whole = low[:, :, :1, -1:]
-    high = whole - low
 
     def merit(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / (side[1] + l2)
 
-    merits = ((merit(low) + merit(high)) * (np.minimum(low[1], high[1]) >= min_child_weight)).reshape(
-        n_nodes, n_features * N_BINS
-    )
-    nodes, best = np.arange(n_nodes), merits.argmax(axis=1)
-    feature, cut = np.divmod(best, N_BINS)
-    gain = merits[nodes, best] - merit(whole).ravel()
-    return Splits(feature, cut, np.where(gain > _MIN_GAIN, gain, 0.0), low[:, nodes, feature, cut])
+    whole = sums[:, :, 0].sum(axis=2)
+    best, gain = np.zeros(whole.shape[1], int), np.zeros(whole.shape[1])
+    divisible = np.flatnonzero(whole[1] >= 2 * min_child_weight)
+    step = max(1, _CELLS_AT_ONCE // sums[0, 0].size)
+    for first in range(0, len(divisible), step):
+        nodes = divisible[first : first + step]
+        some = sums[:, nodes]
+        low = (some.reshape(-1, N_BINS) @ _RUNNING_SUM).reshape(2, len(nodes), -1)
+        high = whole[:, nodes, None] - low
+        merits = (merit(low) + merit(high)) * (np.minimum(low[1], high[1]) >= min_child_weight)
+        best[nodes], gain[nodes] = merits.argmax(axis=1), merits.max(axis=1) - merit(whole[:, nodes])
+    return Splits(*np.divmod(best, N_BINS), np.where(gain > _MIN_GAIN, gain, 0.0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,16 @@ BANDS = {
 OPTIONAL_BANDS = ("band_spend",)
 
 
-def map_bands(rows: DataFrame, strict: bool = False, validity: str | None = None) -> DataFrame:
+def map_bands(
+    rows: DataFrame, strict: bool = False, validity: str | None = None, only: Collection[str] | None = None
+) -> DataFrame:
     """Replace ``region`` by a capital-area flag and each band by its number; unknown texts give null.
 
-    Columns that are absent or already numeric are left alone, so mapping twice does no harm. A row is valid
-    if all its bands but the optional ones are known. ``validity`` names a column to record that in, and
-    ``strict`` makes the job fail on the first row that is not valid.
+    Columns that are absent, already numeric or not among ``only`` are left alone, so mapping twice does no
+    harm. A row is valid if all its bands but the optional ones are known. ``validity`` names a column to
+    record that in, and ``strict`` makes the job fail on the first row that is not valid.
     """
-    texts = text_columns(rows)
+    texts = [name for name in text_columns(rows) if only is None or name in only]
     mapped: dict[str, Column] = {name: lookup(name, table) for name, table in BANDS.items() if name in texts}
     unknown = (F.when(number.isNull(), name) for name, number in mapped.items() if name not in OPTIONAL_BANDS)
     first_unknown = F.coalesce(*unknown, F.lit(None).cast("string"))
@@ -58,4 +62,4 @@ def map_bands(rows: DataFrame, strict: bool = False, validity: str | None = None
         mapped["region"] = membership_flag("region", CAPITAL_AREA)
     if validity:
         mapped[validity] = first_unknown.isNull()
-    return rows.withColumns(mapped)
+    return rows.withColumns(mapped) if mapped else rows

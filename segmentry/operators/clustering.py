@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.categories import value_of
-from segmentry.functions.columns import array_literal, double_array, double_literal, quoted
+from segmentry.functions.columns import array_literal, double_array, double_literal
 from segmentry.functions.draws import DEFAULT_SEED
 from segmentry.operators.counts import count_by
 from segmentry.operators.materialize import collect_small, freeze
@@ -180,10 +180,7 @@ def with_metric_clusters(measured: DataFrame, k: int = N_CLUSTERS, seed: int = D
 
 def _nearest_centre(centres: Sequence[np.ndarray], scaler: Scaler) -> Column:
     """The place of the nearest centre, computed from the unscaled metrics."""
-    scaled = [
-        f"({quoted(name)} - {double_literal(mean)}) / {double_literal(scaler.divisors[name])}"
-        for name, mean in scaler.means.items()
-    ]
+    scaled = [scaler.scaled(metric, metric) for metric in METRICS]
     distances = ", ".join(
         " + ".join(f"pow({value} - {double_literal(at)}, 2)" for value, at in zip(scaled, centre)) for centre in centres
     )

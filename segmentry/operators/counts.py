@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from segmentry.functions.categories import value_of
-from segmentry.functions.columns import quoted
+from segmentry.functions.categories import code_of, value_of
+from segmentry.functions.columns import array_literal, quoted
 from segmentry.operators.materialize import broadcast_if_small
 from segmentry.operators.ranking import number_rows
 
@@ -82,11 +82,11 @@ def fill_categories(counts: DataFrame, keys: Sequence[str], column: str, categor
 
     Counts of unlisted categories are left out. ``<column>_order`` is the category's place in the list, from 1.
     """
-    sums = (F.sum(F.when(F.col(column) == category, F.col("n_rows")).otherwise(0)) for category in categories)
-    lines = counts.groupBy(*keys).agg(F.array(*sums).alias("sums"))
+    sums = ", ".join(f"sum(if(place = {place}, n_rows, 0))" for place in range(len(categories)))
+    lines = counts.withColumn("place", code_of(column, categories)).groupBy(*keys).agg(F.expr(f"array({sums}) AS sums"))
     return lines.select(*keys, F.posexplode("sums").alias("place", "n_rows")).select(
         *keys,
-        F.lit(list(categories))[F.col("place")].alias(column),
+        array_literal(categories)[F.col("place")].alias(column),
         F.expr("place + 1").alias(f"{column}_order"),
         "n_rows",
     )

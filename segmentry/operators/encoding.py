@@ -67,14 +67,14 @@ class LabelEncoder:
         """Keep the code tables as the table ``category_codes``."""
         write_table(self.codes, folder, _TABLE)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the texts by their codes."""
+    def transform(self, rows: DataFrame, suffix: str = "") -> DataFrame:
+        """Replace the texts by their codes, or put the codes beside them in columns with a ``suffix``."""
         require_columns(rows, self.vocabularies)
         for name, vocabulary in self.vocabularies.items():
             found = self._look_up(rows.withColumn("_category", F.expr(_text(name))), name, "_category")
             kind = "int" if vocabulary.n_codes < 2**31 else "bigint"
             code = F.coalesce("_code", F.lit(vocabulary.n_codes)).cast(kind)
-            rows = found.withColumn(name, code).drop("_category", "_code")
+            rows = found.withColumn(name + suffix, code).drop("_category", "_code")
         return rows
 
     def decode(self, rows: DataFrame) -> DataFrame:

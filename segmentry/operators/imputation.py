@@ -46,10 +46,13 @@ class Imputer:
             raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
         return cls({name: constant if learned.get(name) is None else learned[name] for name in columns})
 
+    def filled(self, name: str, value: str) -> str:
+        """SQL for ``value``, itself SQL, with null replaced by the fill of column ``name``."""
+        return f"coalesce({value}, {double_literal(self.fills[name])})"
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the columns in place, leaving present values and all other columns as they are."""
-        filled = {name: f"coalesce({finite_sql(name)}, {double_literal(fill)})" for name, fill in self.fills.items()}
-        return replace_columns(rows, filled)
+        return replace_columns(rows, {name: self.filled(name, finite_sql(name)) for name in self.fills})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the fill values in a JSON file."""

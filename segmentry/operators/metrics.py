@@ -33,7 +33,8 @@ def class_metrics(confusion: DataFrame, by: Sequence[str] = (), n_classes: int =
         *(f"{code}, 0L, 0L, 0L" for code in range(n_classes)),
     ]
     counters = ("support", "n_predicted", "n_correct")
-    per_role = confusion.selectExpr(*by, f"stack({len(tallies)}, {', '.join(tallies)}) AS (label, {', '.join(counters)})")
+    stacked = f"stack({len(tallies)}, {', '.join(tallies)})"
+    per_role = confusion.selectExpr(*by, f"{stacked} AS (label, {', '.join(counters)})")
     per_class = per_role.groupBy(*by, "label").agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
     return per_class.selectExpr(
         "*",

@@ -6,23 +6,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from segmentry.functions.columns import double_array
+from segmentry.functions.columns import finite_sql, quoted
 from segmentry.operators.bands import map_bands
 from segmentry.operators.encoding import LabelEncoder
 from segmentry.operators.imputation import Imputer
 from segmentry.operators.moments import column_moments
 from segmentry.operators.ratios import SPENDING_RATIOS, with_spending_ratios
-from segmentry.operators.reshape import drop_repeated_columns, select_columns, text_columns
+from segmentry.operators.reshape import drop_repeated_columns, require_columns, select_columns, text_columns
 from segmentry.operators.scaling import Scaler
 from segmentry.sources import files
 
+_CODE_SUFFIX = "__code"
 
-def feature_columns(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Just ``keep`` and ``features``, with the ratios among them derived and region and bands mapped to numbers."""
+
+def _with_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Derive the ratios among ``features`` and map the region and bands. Doing it twice changes nothing."""
     rows = drop_repeated_columns(rows)
     underived = [name for name in SPENDING_RATIOS if name in features and name not in rows.columns]
-    return map_bands(select_columns(with_spending_ratios(rows, underived), keep, features))
+    rows = with_spending_ratios(rows, underived) if underived else rows
+    require_columns(rows, features)
+    return map_bands(rows, only=features)
+
+
+def feature_columns(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Just ``keep`` and ``features``, with the ratios among them derived and region and bands mapped to numbers."""
+    return select_columns(_with_numbers(rows, features), keep, features)
 
 
 @dataclass(frozen=True)
@@ -37,8 +47,8 @@ class Preparation:
     @classmethod
     def fit(cls, training_rows: DataFrame, features: Sequence[str], standardize: bool = False) -> Preparation:
         """Learn from training rows only. The fills and the scaler come out of the same pass."""
-        inputs = feature_columns(training_rows, features)
-        texts = text_columns(inputs)
+        inputs = _with_numbers(training_rows, features)
+        texts = [name for name in text_columns(inputs) if name in features]
         encoder = LabelEncoder.fit(inputs, texts) if texts else None
         moments = column_moments(encoder.transform(inputs) if encoder else inputs, features)
         filled = {name: column.after_mean_fill() for name, column in moments.items()}
@@ -47,18 +57,26 @@ class Preparation:
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """``keep`` and the features as doubles, none of them missing. Fails if a needed column is absent."""
-        prepared = feature_columns(rows, self.features, keep)
-        for step in (self.encoder, self.imputer, self.scaler):
-            prepared = step.transform(prepared) if step else prepared
-        return prepared
+        prepared = (f"{self._prepared(name)} AS {quoted(name)}" for name in self.features)
+        return self._inputs(rows).selectExpr(*map(quoted, keep), *prepared)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the prepared features as the array ``features``, which is what models take.
 
-        The table's own columns stay as they are, so that another model can prepare them in its own way.
+        Nothing learned is written into the table's own columns, so another model can prepare them in its own way.
         """
-        prepared = self.transform(rows.selectExpr("*", "struct(*) AS _raw"), keep=["_raw"])
-        return prepared.select("_raw.*", double_array(self.features).alias("features"))
+        features = F.expr(f"array({', '.join(map(self._prepared, self.features))})")
+        prepared = self._inputs(rows).withColumn("features", features)
+        return prepared.drop(*(name + _CODE_SUFFIX for name in self.encoder.vocabularies)) if self.encoder else prepared
+
+    def _inputs(self, rows: DataFrame) -> DataFrame:
+        numbers = _with_numbers(rows, self.features)
+        return self.encoder.transform(numbers, _CODE_SUFFIX) if self.encoder else numbers
+
+    def _prepared(self, name: str) -> str:
+        encoded = self.encoder and name in self.encoder.vocabularies
+        filled = self.imputer.filled(name, finite_sql(name + _CODE_SUFFIX if encoded else name))
+        return self.scaler.scaled(name, filled) if self.scaler else filled
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write every fitted step into ``folder``."""

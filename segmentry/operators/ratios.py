@@ -50,7 +50,7 @@ def with_spending_ratios(rows: DataFrame, names: Iterable[str] = tuple(SPENDING_
     ratios = {name: SPENDING_RATIOS[name] for name in names}
     require_columns(rows, (column for ratio in ratios.values() for column in ratio.inputs))
     return rows.withColumns(
-        {name: formula(*(F.expr(finite_sql(column)) for column in inputs)) for name, (inputs, formula) in ratios.items()}
+        {name: formula(*map(F.expr, map(finite_sql, inputs))) for name, (inputs, formula) in ratios.items()}
     )
 
 

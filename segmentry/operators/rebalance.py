@@ -53,7 +53,8 @@ def oversample(
     if not deficits:
         return originals
     numbered = number_rows(rows.where(F.col(label).isin(*deficits)), [label], [key], "number")
-    copies = lookup_join(_draws(rows.sparkSession, label, sizes, deficits, seed), [numbered], [label, "number"], "inner")
+    draws = _draws(rows.sparkSession, label, sizes, deficits, seed)
+    copies = lookup_join(draws, [numbered], [label, "number"], "inner")
     return originals.unionByName(select_columns(copies.withColumn("is_copy", F.lit(True)), originals.columns))
 
 

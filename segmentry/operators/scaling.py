@@ -37,15 +37,13 @@ class Scaler:
             divisors={name: column.deviation or 1.0 for name, column in moments.items()},
         )
 
+    def scaled(self, name: str, value: str) -> str:
+        """SQL for ``value``, itself SQL, standardized like column ``name``."""
+        return f"({value} - {double_literal(self.means[name])}) / {double_literal(self.divisors[name])}"
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardize the columns in place."""
-        return replace_columns(
-            rows,
-            {
-                name: f"({finite_sql(name)} - {double_literal(mean)}) / {double_literal(self.divisors[name])}"
-                for name, mean in self.means.items()
-            },
-        )
+        return replace_columns(rows, {name: self.scaled(name, finite_sql(name)) for name in self.means})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the statistics in a JSON file."""

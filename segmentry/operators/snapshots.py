@@ -57,7 +57,7 @@ def key_audit(tables: Mapping[str, DataFrame], member_table: str) -> DataFrame:
     show up without a join.
     """
     names = list(tables)
-    keys = stack([select_columns(tables[name], SNAPSHOT_KEYS).withColumn("slot", F.lit(i)) for i, name in enumerate(names)])
+    keys = stack([tables[name].selectExpr(*SNAPSHOT_KEYS, f"{slot} AS slot") for slot, name in enumerate(names)])
     counters = ", ".join(f"count_if(slot = {slot})" for slot in range(len(names)))
     per_key = keys.groupBy(*SNAPSHOT_KEYS).agg(F.expr(f"array({counters}) AS counts"))
     per_table = per_key.selectExpr(

@@ -61,7 +61,8 @@ def cluster_report(spend: DataFrame, members: DataFrame, month: str, window_mont
         *(F.expr(f"sum({metric}_score * n_rows) / sum(n_rows) AS {metric}_mean") for metric in "rfm"),
     )
     cells = fill_categories(counts, ["cluster"], "segment", SEGMENTS)
-    cells = with_share(with_share(cells, ["cluster"], output="share_of_cluster"), ["segment"], output="share_of_segment")
+    for axis in ("cluster", "segment"):
+        cells = with_share(cells, [axis], output=f"share_of_{axis}")
     return cells.join(profiles, "cluster").select(
         F.lit(window_months).alias("window_months"),
         *("cluster", "segment", "cluster_name", "cluster_rows", "r_mean", "f_mean", "m_mean"),

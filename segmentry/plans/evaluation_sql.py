@@ -74,7 +74,8 @@ FROM {_USABLE} JOIN {_BEST} USING (stage) GROUP BY ALL
 
 VOTE_SCORES = f"""
 WITH weighted AS (
-    SELECT * FROM {PREDICTIONS} JOIN (VALUES ('boost', 3), ('forest', 2), ('linear', 1)) w(model, weight) USING (model)),
+    SELECT * FROM {PREDICTIONS}
+    JOIN (VALUES ('boost', 3), ('forest', 2), ('linear', 1)) weights(model, weight) USING (model)),
 combined AS (
     SELECT id, {", ".join(f"sum(weight * p_{letter}) / 6 AS p_{letter}" for letter in "abcde")},
            [{", ".join(f"sum(weight * (predicted = '{letter}')::INT)" for letter in "ABCDE")}] AS votes

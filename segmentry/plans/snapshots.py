@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from segmentry.operators.materialize import collect_small
 from segmentry.operators.reshape import preview, select_columns, stack
 from segmentry.reporting import log, report
 from segmentry.sources import extracts, files, schemas
-from segmentry.sources.deliveries import Listing, list_deliveries, read_deliveries
+from segmentry.sources.deliveries import list_deliveries, read_deliveries
 from segmentry.sources.scratch import output_folder
 from segmentry.sources.stored_table import StoredTable, hashed_parts
 from segmentry.sources.tables import read_table, write_months, write_table
@@ -23,17 +21,8 @@ from segmentry.sources.tables import read_table, write_months, write_table
 _MONTH_PARTS = 65_536
 
 
-@dataclass(frozen=True)
-class MergedDeliveries:
-    """The merged table as stored, its number of rows, and what became of each entry of the input folder."""
-
-    table: DataFrame
-    n_rows: int
-    listing: Listing
-
-
-def merge_monthly_files(spark: SparkSession, input_dir: str, output_dir: str) -> MergedDeliveries:
-    """Merge a folder of monthly deliveries into the table ``merged``, divided by month.
+def merge_monthly_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Merge a folder of monthly deliveries into the table ``merged``, divided by month, and return it as stored.
 
     The month comes from the file's name, so late rows take the month they were delivered for. Parquet files
     named after no month are rejected with a warning, and other files are skipped.
@@ -44,10 +33,9 @@ def merge_monthly_files(spark: SparkSession, input_dir: str, output_dir: str) ->
     if listing.skipped:
         log.info("skipped, as they are not Parquet files: %s", ", ".join(listing.skipped))
     table = write_months(read_deliveries(spark, input_dir, listing.accepted), output_dir, "merged")
-    merged = MergedDeliveries(table, table.count(), listing)
-    log.info("merged %d files into %d rows of %d columns", len(listing.accepted), merged.n_rows, len(table.columns))
+    log.info("merged %d files into %d rows of %d columns", len(listing.accepted), table.count(), len(table.columns))
     report("first rows", preview(table, ["base_month", table.columns[0]]))
-    return merged
+    return table
 
 
 def load_extract_lines(lines: DataFrame, output_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from segmentry.operators.reshape import require_columns, select_columns
 from segmentry.sources import files
@@ -44,5 +44,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
         return reader().csv(path, inferSchema=True)
     header = reader().csv(path)
     require_columns(header, schema.names, path)
-    in_file_order = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header.columns]
+    in_file_order = [schema[field.name] if field.name in schema.names else field for field in header.schema]
     return select_columns(reader().csv(path, schema=StructType(in_file_order), enforceSchema=False), schema.names)

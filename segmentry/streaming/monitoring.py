@@ -67,8 +67,10 @@ def count_arriving_confusions(
     A copy may arrive at any time, so every model and id is remembered for good. That state is spread over the
     executors by key; use the RocksDB state store, as ``build_session`` does, to keep it off the heap.
     """
-    scores = in_segments(complete_scores(plumbing.read_arrivals(spark, input_dir, schemas.CLASS_SCORES, files_per_batch)))
+    arrivals = plumbing.read_arrivals(spark, input_dir, schemas.CLASS_SCORES, files_per_batch)
+    scores = in_segments(complete_scores(arrivals))
     predicted = letter_of(most_probable(F.array(*PROBABILITY_COLUMNS))).alias("predicted")
     once_each = scores.select("model", "id", "segment", predicted).dropDuplicates(["model", "id"])
-    counts = _keep_current(count_by(once_each, "model", "segment", "predicted"), output_dir, "confusion_counts", interval)
+    totals = count_by(once_each, "model", "segment", "predicted")
+    counts = _keep_current(totals, output_dir, "confusion_counts", interval)
     return with_share(counts, ["model", "segment"])

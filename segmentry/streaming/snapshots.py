@@ -44,12 +44,12 @@ def merge_arriving_spend(
     """
     arrivals = plumbing.read_arrivals(spark, input_dir, schemas.SPEND, files_per_batch)
     stamped = arrivals.withColumns({"base_month": delivery_month(), "stated_month": F.col("base_month")})
+    accepted = stamped.where("base_month IS NOT NULL")
+    refused_counts = count_by(stamped.where("base_month IS NULL"), "file_name")
     refused = refused_files(spark, output_dir)
     plumbing.wait_for(
-        plumbing.append_rows(stamped.where("base_month IS NOT NULL"), output_dir, "merged_spend", interval, ["base_month"]),
-        plumbing.publish_totals(
-            count_by(stamped.where("base_month IS NULL"), "file_name"), refused, output_dir, "refused_files", interval
-        ),
+        plumbing.append_rows(accepted, output_dir, "merged_spend", interval, divided_by=["base_month"]),
+        plumbing.publish_totals(refused_counts, refused, output_dir, "refused_files", interval),
     )
     report("files that were not accepted", refused.read().orderBy("file_name"))
     return merged_spend(spark, output_dir).groupBy("base_month").agg(
