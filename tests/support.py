@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,25 @@ def frame(schema: str, *rows: tuple) -> DataFrame:
     return small_table(SparkSession.active(), rows, schema)
 
 
+@contextmanager
+def session_setting(name: str, value: str):
+    """Change a setting of the running session for the length of a ``with`` block."""
+    settings = SparkSession.active().conf
+    before = settings.get(name)
+    settings.set(name, value)
+    try:
+        yield
+    finally:
+        settings.set(name, before)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     """The rows as plain tuples, sorted by the given columns."""
     return [tuple(row) for row in (rows.orderBy(*order) if order else rows).collect()]
@@ -72,10 +93,8 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
 def macro_f1(truth, predicted) -> float:
     """The plain mean of the F1 of every class that occurs on either side."""
     truth, predicted = np.asarray(truth), np.asarray(predicted)
-    classes = set(truth) | set(predicted)
-    return float(
-        np.mean([2 * np.sum((truth == c) & (predicted == c)) / (np.sum(truth == c) + np.sum(predicted == c)) for c in classes])
-    )
+    memberships = [(truth == name, predicted == name) for name in set(truth) | set(predicted)]
+    return float(np.mean([2 * np.sum(true & said) / (true.sum() + said.sum()) for true, said in memberships]))
 
 
 def roc_area(targets, probabilities) -> float:
