@@ -16,8 +16,6 @@ from segmentry.session import ship_package
 from segmentry.sources import files
 
 _FILE = "trees.npz"
-# Tree-and-row pairs per step, few enough for the working arrays to stay in the processor's cache.
-_PAIRS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -31,9 +29,7 @@ class BoostedModel:
 
     def predict(self, points: np.ndarray) -> np.ndarray:
         """The class probabilities of each row of a feature matrix, for use inside tasks."""
-        step = max(32, _PAIRS_AT_ONCE // len(self.trees.roots))
-        blocks = (points[start : start + step] for start in range(0, len(points), step))
-        margins = np.hstack([self.trees.margins(block, self.depth, len(self.prior)) for block in blocks])
+        margins = self.trees.margins(np.ascontiguousarray(points), self.depth, len(self.prior))
         return to_probabilities(self.prior[:, None] + margins).T
 
     def score(self, examples: DataFrame, output: str = "probabilities") -> DataFrame:

@@ -28,7 +28,7 @@ from segmentry.functions.draws import DEFAULT_SEED
 from segmentry.models.binning import ROWS_PER_TASK, BinnedRows, Block, bin_rows
 from segmentry.models.boosted_model import BoostedModel
 from segmentry.models.cached_state import CachedState
-from segmentry.models.trees import Splits, Trees, best_splits, histograms, loss_derivatives, sums_by
+from segmentry.models.trees import Splits, Trees, best_splits, coarse_steps, histograms, loss_derivatives, sums_by
 from segmentry.session import run_together, ship_package
 
 # The largest sum of learning rates that trees which finish in the same pass may have.
@@ -96,6 +96,7 @@ class _Orders(NamedTuple):
     saplings: Sequence[_Sapling]
 
     def current(self, margins: np.ndarray, block: Block) -> np.ndarray:
+        """A block's cached margins, brought up to date."""
         if self.recent is None:
             return margins
         return margins + self.recent.margins(block.bins, self.settings.depth, len(margins))
@@ -113,7 +114,10 @@ class _Shard(NamedTuple):
 def boost_together(
     fits: Sequence[tuple[BoostedTrees, DataFrame]], n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK
 ) -> list[BoostedModel]:
-    """Fit each setting on its training rows, all in the same passes. A model is the same as if fitted alone."""
+    """Fit each setting on its training rows, all in the same passes. A model is the same as if fitted alone.
+
+    Fits that are given the very same DataFrame also share its cached blocks.
+    """
     spark = fits[0][1].sparkSession
     ship_package(spark)
     tables = {id(examples): examples for _, examples in fits}
@@ -168,17 +172,21 @@ def _sum_derivatives(orders: Mapping[int, _Orders], n_pieces: int, shards: Itera
 
 def _sapling_sums(sapling: _Sapling, settings: BoostedTrees, block: Block, derivatives: np.ndarray) -> np.ndarray:
     """Over the sapling's share of a block's rows: histograms for its buds, or at full depth the sums per node."""
-    draws = block.keys * sapling.row_multiplier
-    n_nodes = len(sapling.trees.child)
+    trees, draws = sapling.trees, block.keys * sapling.row_multiplier
     in_sample = draws >> np.uint64(40) < settings.row_sample * 2**24
-    nodes = np.where(in_sample, sapling.trees.descend(block.bins, sapling.level), n_nodes)
     if sapling.level == settings.depth:
-        return sums_by(nodes, derivatives, n_nodes + 1)[:, :n_nodes]
-    slot_of_node = np.full(n_nodes + 1, -1)
+        rows = np.flatnonzero(in_sample)
+        leaves = trees.descend(block.bins, rows, trees.roots[:, None], sapling.level)
+        return sums_by(leaves, derivatives.take(rows, axis=2), len(trees.child))
+
+    steps = coarse_steps(derivatives, dither=(draws >> np.uint64(24)).astype(np.uint16) / 2**16)
+    margins, rows = np.nonzero(steps.any(axis=0) & in_sample)
+    slot_of_node = np.full(len(trees.child), -1)
     slot_of_node[sapling.buds] = np.arange(len(sapling.buds))
-    dither = (draws >> np.uint64(24)).astype(np.uint16) / 2**16
+    slots = slot_of_node.take(trees.descend(block.bins, rows, trees.roots.take(margins), sapling.level))
+    margins, rows, slots = (values[slots >= 0] for values in (margins, rows, slots))
     bins = block.bins.take(sapling.features, axis=1)
-    return histograms(bins, slot_of_node.take(nodes), derivatives, dither, len(sapling.buds))
+    return histograms(bins, rows, slots, steps[:, margins, rows], len(sapling.buds))
 
 
 def _absorb(orders: Mapping[int, _Orders], shard: _Shard) -> _Shard:
@@ -202,6 +210,7 @@ class _Grower:
 
     @property
     def is_done(self) -> bool:
+        """Whether all trees are finished."""
         return len(self._finished) == self.settings.rounds
 
     def hand_over_recent(self) -> _Orders:

@@ -24,8 +24,11 @@ _SINGLE_MODELS = {kind.__name__: kind for kind in (BoostedModel, MllibModel)}
 
 @dataclass(frozen=True)
 class Bundle:
-    """``labels`` names the classes in code order. A two-class model has a ``threshold`` that the second class
-    must exceed; any model may have ``class_thresholds``. ``rfm`` supplies features that are RFM scores."""
+    """A model with its feature preparation and the ``labels`` of its classes, in code order.
+
+    A two-class model has a ``threshold`` that the second class must exceed; any model may have
+    ``class_thresholds``. ``rfm`` supplies the features that are RFM scores.
+    """
 
     preparation: Preparation
     model: Model

@@ -6,7 +6,7 @@ loss (Chen and Guestrin, 2016).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +17,23 @@ _MIN_GAIN = 1e-6
 # Derivatives are whole multiples of one over these. Their sums are then exact, so trees do not depend on how
 # the rows are partitioned or on the order in which tasks finish.
 _LEAF_GRID = 2.0**20
-_SPLIT_GRID = 2.0**3
-_CELLS_AT_ONCE = 2**14
+_SPLIT_GRID = 4.0
+_CELLS_IN_CACHE = 2**14
 _HALF_WORD = 32
-_RUNNING_SUM = np.triu(np.ones((N_BINS, N_BINS)))
+
+
+def _stretches(n_items: int, cells_per_item: int) -> Iterator[slice]:
+    """Slices short enough for the working arrays of one step to stay in the processor's cache."""
+    step = max(1, _CELLS_IN_CACHE // cells_per_item)
+    return (slice(first, first + step) for first in range(0, n_items, step))
 
 
 class Trees(NamedTuple):
-    """The nodes of several trees. A row moves to ``child[n]``, or the node after it if ``feature[n]`` exceeds
-    ``cut[n]``. A leaf is its own child and has an infinite cut, so rows stay there."""
+    """The nodes of several trees.
+
+    A row moves from node n to ``child[n]``, or to the node after that if its ``feature[n]`` exceeds ``cut[n]``.
+    A leaf is its own child and has an infinite cut, so rows stay there.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -47,19 +55,22 @@ class Trees(NamedTuple):
         moved = (group._replace(roots=group.roots + at, child=group.child + at) for group, at in zip(groups, starts))
         return cls(*map(np.concatenate, zip(*moved)))
 
-    def descend(self, block: np.ndarray, depth: int) -> np.ndarray:
-        """The node that each tree (first axis) sends each row (second axis) to within ``depth`` steps."""
-        cells, row_starts = block.ravel(), np.arange(0, block.size, block.shape[1])
-        nodes = np.broadcast_to(self.roots[:, None], (len(self.roots), len(block)))
-        if depth:
-            nodes = self.child[self.roots, None] + (block.T[self.feature[self.roots]] > self.cut[self.roots, None])
-        for _ in range(depth - 1):
+    def descend(self, block: np.ndarray, rows: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
+        """Where ``rows`` of a block arrive after ``depth`` steps from ``nodes``; the two arrays are broadcast."""
+        cells, row_starts = block.ravel(), rows * block.shape[1]
+        for _ in range(depth):
             nodes = self.child.take(nodes) + (cells.take(self.feature.take(nodes) + row_starts) > self.cut.take(nodes))
         return nodes
 
     def margins(self, block: np.ndarray, depth: int, n_margins: int) -> np.ndarray:
         """The summed leaf values per margin and row, the trees taking the margins in turn."""
-        return self.value.take(self.descend(block, depth)).reshape(-1, n_margins, len(block)).sum(axis=0)
+        roots, rows = self.roots.reshape(-1, n_margins, 1), np.arange(len(block))
+        totals = np.zeros((n_margins, len(block)))
+        for some_rows in _stretches(len(block), n_margins * 4):
+            for some_roots in _stretches(len(roots), n_margins * len(rows[some_rows])):
+                leaves = self.descend(block, rows[some_rows], roots[some_roots], depth)
+                totals[:, some_rows] += self.value.take(leaves).sum(axis=0)
+        return totals
 
 
 class Splits(NamedTuple):
@@ -87,51 +98,47 @@ def loss_derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.rint(both * _LEAF_GRID) / _LEAF_GRID
 
 
-def sums_by(groups: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sums per group, given one group number per margin and row."""
-    return np.stack([np.bincount(groups.ravel(), part.ravel(), n_groups) for part in derivatives])
+def coarse_steps(derivatives: np.ndarray, dither: np.ndarray) -> np.ndarray:
+    """The derivatives in whole steps of a coarse grid, rounded up or down by each row's uniform ``dither``.
 
+    Ranking splits needs unbiased sums but little precision (Shi et al., 2022). For a row that is already
+    classified well both steps mostly come to 0, which saves the larger part of the work on histograms.
+    """
+    return (derivatives * _SPLIT_GRID + np.copysign(dither, derivatives)).astype(np.int8)
 
-def histograms(
-    bins: np.ndarray, slots: np.ndarray, derivatives: np.ndarray, dither: np.ndarray, n_slots: int
-) -> np.ndarray:
-    """The sums per node slot, feature and bin, given one slot per margin and row; slot -1 is left out.
 
-    Ranking splits needs little precision (Shi et al., 2022), so derivatives are rounded coarsely here, up or
-    down by each row's uniform ``dither`` so that the sums stay unbiased. For a row that is already classified
-    well they then mostly come to 0, which saves the larger part of the work.
-    """
-    gradient, hessian = (np.abs(derivatives) * _SPLIT_GRID + dither).astype(np.int64).reshape(2, -1)
-    counted = np.flatnonzero((slots >= 0).ravel() & (gradient + hessian > 0))
-    signs = np.sign(derivatives[0].take(counted)).astype(np.int64)
-    # Both derivatives share one 64-bit number, so that a single scatter adds them up.
-    pairs = (signs * gradient[counted] << _HALF_WORD) + hessian[counted]
+def sums_by(groups: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sums per group, given the group number of each pair of derivatives."""
+    return np.stack([np.bincount(groups.ravel(), part.ravel(), n_groups) for part in derivatives])
+
 
-    n_rows, n_features = bins.shape
+def histograms(bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, steps: np.ndarray, n_slots: int) -> np.ndarray:
+    """The summed ``coarse_steps`` per node slot, feature and bin, given each pair's row of ``bins`` and its slot."""
+    n_features = bins.shape[1]
+    # Both steps share one 64-bit number, so that a single scatter adds them up.
+    pairs = (steps[0].astype(np.int64) << _HALF_WORD) + steps[1]
     cells_of_row = bins + np.arange(n_features, dtype=np.int32) * N_BINS
-    rows, first_cells = counted % n_rows, slots.take(counted)[:, None] * (n_features * N_BINS)
+    first_cells = slots[:, None] * (n_features * N_BINS)
     sums = np.zeros((n_slots, n_features, N_BINS), np.int64)
-    step = max(1, 2 * _CELLS_AT_ONCE // n_features)
-    for some in (slice(first, first + step) for first in range(0, len(rows), step)):
+    for some in _stretches(len(rows), n_features):
         cells = cells_of_row.take(rows[some], axis=0) + first_cells[some]
         np.add.at(sums.ravel(), cells.ravel(), pairs[some].repeat(n_features))
-    return np.stack([sums >> _HALF_WORD, sums & 2**_HALF_WORD - 1]) / _SPLIT_GRID
+    return np.stack([sums >> _HALF_WORD, sums & (2**_HALF_WORD - 1)])
 
 
-def best_splits(sums: np.ndarray, l2: float, min_child_weight: float) -> Splits:
+def best_splits(steps: np.ndarray, l2: float, min_child_weight: float) -> Splits:
     """For each node of complete ``histograms``, the split that lowers the regularized loss most."""
 
-    def merit(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + l2)
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + l2)
 
-    whole = sums[:, :, 0].sum(axis=2)
+    running_sum = np.tri(N_BINS).T / _SPLIT_GRID
+    whole = steps[:, :, 0].sum(axis=2) / _SPLIT_GRID
     best, gain = np.zeros(whole.shape[1], int), np.zeros(whole.shape[1])
     divisible = np.flatnonzero(whole[1] >= 2 * min_child_weight)
-    step = max(1, _CELLS_AT_ONCE // sums[0, 0].size)
-    for first in range(0, len(divisible), step):
-        nodes = divisible[first : first + step]
-        some = sums[:, nodes]
-        low = (some.reshape(-1, N_BINS) @ _RUNNING_SUM).reshape(2, len(nodes), -1)
+    for some in _stretches(len(divisible), steps[0, 0].size):
+        nodes = divisible[some]
+        low = (steps[:, nodes].reshape(-1, N_BINS) @ running_sum).reshape(2, len(nodes), -1)
         high = whole[:, nodes, None] - low
         merits = (merit(low) + merit(high)) * (np.minimum(low[1], high[1]) >= min_child_weight)
         best[nodes], gain[nodes] = merits.argmax(axis=1), merits.max(axis=1) - merit(whole[:, nodes])

@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.categories import value_of
-from segmentry.functions.columns import array_literal, double_array, double_literal
+from segmentry.functions.categories import code_of, value_of
+from segmentry.functions.columns import array_literal
 from segmentry.functions.draws import DEFAULT_SEED
 from segmentry.operators.counts import count_by
 from segmentry.operators.materialize import collect_small, freeze
@@ -165,23 +165,15 @@ def with_metric_clusters(measured: DataFrame, k: int = N_CLUSTERS, seed: int = D
     if n_clusters < 2:
         return measured.withColumn("cluster", F.lit(0))
 
-    vectors = scaler.transform(points).select(array_to_vector(double_array(METRICS)).alias("features"), "n_rows")
+    vector = array_to_vector(F.array(*(F.expr(scaler.scaled(metric, metric)) for metric in METRICS)))
+    points = points.withColumn("_vector", vector)
     means = [F.expr(f"sum(double({metric}) * n_rows) / sum(n_rows) AS {metric}") for metric in METRICS]
+    kmeans = KMeans(featuresCol="_vector", predictionCol="cluster", weightCol="n_rows", k=n_clusters, initSteps=4)
     for attempt in range(_RESTARTS):
-        kmeans = KMeans(k=n_clusters, seed=seed + attempt, weightCol="n_rows", maxIter=_MAX_ITERATIONS, initSteps=4)
-        nearest = _nearest_centre(kmeans.fit(vectors).clusterCenters(), scaler)
-        profiles = collect_small(points.groupBy(nearest.alias("centre")).agg(*means), "clusters")
+        model = kmeans.setMaxIter(_MAX_ITERATIONS).setSeed(seed + attempt).fit(points)
+        profiles = collect_small(model.transform(points).groupBy("cluster").agg(*means), "clusters")
         if len(profiles) == n_clusters:
-            ranking = [p.centre for p in sorted(profiles, key=lambda p: (-p.monetary, -p.frequency, p.recency))]
-            numbers = array_literal((ranking.index(centre) for centre in range(n_clusters)), "int")
-            return measured.withColumn("cluster", numbers[nearest])
+            ranking = [p.cluster for p in sorted(profiles, key=lambda p: (-p.monetary, -p.frequency, p.recency))]
+            clustered = model.transform(measured.withColumn("_vector", vector))
+            return clustered.withColumn("cluster", code_of("cluster", ranking)).drop("_vector")
     raise RuntimeError(f"k-means left a cluster empty in each of {_RESTARTS} attempts")
-
-
-def _nearest_centre(centres: Sequence[np.ndarray], scaler: Scaler) -> Column:
-    """The place of the nearest centre, computed from the unscaled metrics."""
-    scaled = [scaler.scaled(metric, metric) for metric in METRICS]
-    distances = ", ".join(
-        " + ".join(f"pow({value} - {double_literal(at)}, 2)" for value, at in zip(scaled, centre)) for centre in centres
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")

@@ -40,6 +40,11 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(settled) if settled.isLocal() else settled
 
 
+def in_one_task_if_small(settled: DataFrame) -> DataFrame:
+    """Put a settled summary that proved small into one partition, so that further steps on it need no shuffle."""
+    return settled.coalesce(1) if settled.isLocal() else settled
+
+
 def collect_small(summary: DataFrame, what: str) -> list[Row]:
     """Collect fitted statistics. Fails, rather than cutting them short, if there are implausibly many."""
     head = summary.limit(SMALL_ROWS + 1).toArrow()
@@ -60,8 +65,8 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def small_table(spark: SparkSession, lines: Iterable[Sequence], schema: str) -> DataFrame:
-    """A short report that was worked out from fitted statistics, as a DataFrame with the DDL ``schema``."""
-    fields = StructType.fromDDL(schema)
+def small_table(spark: SparkSession, lines: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A short report that was worked out from fitted statistics, as a DataFrame with the given ``schema``."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, line, strict=True)) for line in lines]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

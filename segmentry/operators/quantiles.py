@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double_literal, finite_sql, quoted
-from segmentry.operators.materialize import settle
+from segmentry.operators.materialize import in_one_task_if_small, settle
 from segmentry.operators.reshape import melt
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -71,7 +71,7 @@ def order_statistics(
             )
         )
 
-    picked = wanted.selectExpr(*keys, "n_values", f"explode({ranks_inside}) AS rank", "low")
+    picked = in_one_task_if_small(wanted).selectExpr(*keys, "n_values", f"explode({ranks_inside}) AS rank", "low")
     return picked.groupBy(*keys, "n_values").agg(F.expr("map_from_entries(collect_list((rank, low))) AS by_rank"))
 
 

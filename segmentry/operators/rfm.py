@@ -117,6 +117,8 @@ def with_scores(
     require_columns(measured, by)
     if strict:
         _require_distinct_edges(measured, list(spec.ranked), by)
+    if not by:
+        return FrozenScorer.fit(rows, spec).transform(rows)
     if not spec.recency_by_quartile:
         measured = measured.withColumn("r_score", recency_score())
     return with_quartile_scores(measured, spec.ranked, by, rank_error)

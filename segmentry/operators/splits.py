@@ -66,10 +66,11 @@ def deal(rows: DataFrame, label: str, draw: Column, hands: Mapping[Hashable, Seq
     first_ranks = [list(accumulate(sizes[:-1])) for sizes in hands.values()]
     wanted = ", ".join("array(" + ", ".join(f"{rank}L" for rank in ranks) + ")" for ranks in first_ranks)
     draws = rows.select(stratum.alias("stratum"), draw.alias("value"))
-    found = sorted(collect_small(order_statistics(draws, ["stratum"], f"array({wanted})[stratum]"), "classes"))
+    picked = order_statistics(draws, ["stratum"], f"array({wanted})[stratum]")
+    found = {(row.stratum, rank): at for row in collect_small(picked, "classes") for rank, at in row.by_rank.items()}
 
     # A hand that starts past the end of its class has no first draw, and no row reaches it.
-    first_draws = [[row.by_rank.get(rank) for rank in ranks] for row, ranks in zip(found, first_ranks, strict=True)]
+    first_draws = [[found.get((code, rank)) for rank in ranks] for code, ranks in enumerate(first_ranks)]
     reached = (F.when(draw >= array_literal(cuts, "bigint")[stratum], 1).otherwise(0) for cuts in zip(*first_draws))
     return sum(reached, F.lit(0))
 

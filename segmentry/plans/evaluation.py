@@ -11,7 +11,7 @@ from segmentry.functions import decisions
 from segmentry.functions.numeric import is_finite, round_metric
 from segmentry.operators import metrics, thresholds
 from segmentry.operators.joins import one_per_key
-from segmentry.operators.materialize import broadcast_if_small, collect_small, settle
+from segmentry.operators.materialize import broadcast_if_small, collect_small, in_one_task_if_small, settle
 from segmentry.operators.ranking import top_per_group, with_place
 from segmentry.segments import (
     PROBABILITY_COLUMNS,
@@ -100,7 +100,7 @@ def experiment_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
     for row in collect_small(results, "stages"):
         extras = {"n_rows": row.n_rows, "n_positive": row.n_positive}
         write_summary(spark, folder, row.model_name, row.best_threshold, row.best_f1, extras)
-    write_csv(results.orderBy("model_name").coalesce(1), folder, "experiment_results")
+    write_csv(in_one_task_if_small(results).orderBy("model_name"), folder, "experiment_results")
     return read_summaries(spark, folder, results.schema)
 
 

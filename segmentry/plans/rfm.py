@@ -9,7 +9,7 @@ from segmentry.functions.categories import value_of
 from segmentry.functions.months import month_number
 from segmentry.operators import rfm
 from segmentry.operators.counts import count_by, crosstab, fill_categories, total_by, value_shares, with_share
-from segmentry.operators.materialize import freeze, settle
+from segmentry.operators.materialize import freeze, in_one_task_if_small, settle
 from segmentry.operators.reshape import select_columns
 from segmentry.operators.rfm import METRICS, SCORES, SIX_MONTHS, TENURE, TWELVE_MONTHS, RfmSpec
 from segmentry.operators.rules import LIFECYCLES, TENURE_TYPES, TIERS, RuleBook
@@ -95,7 +95,8 @@ def segment_score_counts(spend: DataFrame, members: DataFrame, spec: RfmSpec) ->
     Rows are scored before they meet their segment, so unlabelled customers count towards the quartiles.
     """
     scored = rfm.with_scores(select_columns(spend, SNAPSHOT_KEYS, spec.inputs), spec).select(*SNAPSHOT_KEYS, *SCORES)
-    return settle(count_by(with_member_columns(scored, members), "base_month", "segment", *SCORES))
+    counts = count_by(with_member_columns(scored, members), "base_month", "segment", *SCORES)
+    return in_one_task_if_small(settle(counts))
 
 
 def rule_report(counts: DataFrame, rules: RuleBook, name: str, totals: bool = False) -> DataFrame:

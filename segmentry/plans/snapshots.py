@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.functions.months import utc_month
 from segmentry.operators import snapshots
@@ -21,18 +22,21 @@ from segmentry.sources.tables import read_table, write_months, write_table
 _MONTH_PARTS = 65_536
 
 
-def merge_monthly_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def merge_monthly_files(
+    spark: SparkSession, input_dir: str, output_dir: str, expected: StructType | str | None = None
+) -> DataFrame:
     """Merge a folder of monthly deliveries into the table ``merged``, divided by month, and return it as stored.
 
     The month comes from the file's name, so late rows take the month they were delivered for. Parquet files
-    named after no month are rejected with a warning, and other files are skipped.
+    named after no month are rejected with a warning, and other files are skipped. ``expected`` lists columns
+    that the table has in any case.
     """
     listing = list_deliveries(spark, input_dir)
     if listing.rejected:
         log.warning("rejected, as their names start with no month: %s", ", ".join(listing.rejected))
     if listing.skipped:
         log.info("skipped, as they are not Parquet files: %s", ", ".join(listing.skipped))
-    table = write_months(read_deliveries(spark, input_dir, listing.accepted), output_dir, "merged")
+    table = write_months(read_deliveries(spark, input_dir, listing.accepted, expected), output_dir, "merged")
     log.info("merged %d files into %d rows of %d columns", len(listing.accepted), table.count(), len(table.columns))
     report("first rows", preview(table, ["base_month", table.columns[0]]))
     return table

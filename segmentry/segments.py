@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from segmentry.functions.categories import code_of, value_of
 
@@ -18,7 +19,14 @@ THRESHOLD_COLUMNS = tuple(f"t_{letter.lower()}" for letter in SEGMENTS)
 
 
 def in_segments(rows: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
-    """Keep the rows whose segment is exactly one of ``segments``; padded or lower-case letters are not."""
+    """Keep the rows whose segment is exactly one of ``segments``; padded or lower-case letters are not.
+
+    A table that has the segments as codes gets their letters.
+    """
+    if "segment" not in rows.columns:
+        raise ValueError("the table lacks the column segment")
+    if isinstance(rows.schema["segment"].dataType, IntegralType):
+        rows = rows.withColumn("segment", letter_of("segment"))
     return rows.where(F.col("segment").isin(*segments))
 
 

@@ -11,8 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.functions.months import MONTH_PATTERN, month_prefix
+from segmentry.operators.materialize import small_table
 from segmentry.operators.reshape import stack
 from segmentry.session import run_together
 from segmentry.sources import files
@@ -45,17 +47,23 @@ def list_deliveries(spark: SparkSession, folder: str) -> Listing:
     return Listing(tuple(accepted), tuple(rejected), tuple(skipped))
 
 
-def read_deliveries(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, folder: str, names: Sequence[str], expected: StructType | str | None = None
+) -> DataFrame:
     """Stack the named deliveries, each a Parquet file or a folder of parts, aligning columns by name.
 
-    ``file_name`` and ``base_month`` come from the delivery's name and replace what the rows state.
+    ``file_name`` and ``base_month`` come from the delivery's name and replace what the rows state. The columns
+    of an ``expected`` schema come first and are there even if no delivery has them.
     """
+    template = [small_table(spark, [], expected)] if expected else []
     if not names:
-        raise ValueError(f"{folder} holds no monthly deliveries")
+        if not template:
+            raise ValueError(f"{folder} holds no monthly deliveries")
+        return template[0]
     paths = [files.child(folder, files.literal_path(name)) for name in names]
     path_names = F.split(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?/", ""), "/")
     name = files.decode_name(path_names[files.depth(spark, folder)])
-    named = stack([scan.withColumn("file_name", name) for scan in _scans(spark, paths)])
+    named = stack(template + [scan.withColumn("file_name", name) for scan in _scans(spark, paths)])
     return named.withColumn("base_month", F.substring("file_name", 1, 6))
 
 

@@ -13,6 +13,7 @@ from segmentry.operators.imputation import Imputer
 from segmentry.operators.preparation import Preparation
 from segmentry.operators.scaling import Scaler
 from segmentry.plans import features
+from segmentry.segments import labelled
 from tests.rough_data import INFINITY, NAN
 from tests.support import frame, read_pandas, tuples
 
@@ -29,6 +30,11 @@ def test_feature_sets_have_their_sizes_and_follow_the_table(tiny_dir):
         feature_set("ab", [name for name in columns if name != "amt_lodging"])
 
 
+def test_segments_may_come_as_letters_or_as_codes():
+    letters, codes = frame("segment string", ("B",), ("b",), (None,)), frame("segment long", (1,), (5,), (None,))
+    assert tuples(labelled(letters)) == tuples(labelled(codes)) == [("B", 1)]
+
+
 def test_bands_skip_absent_columns_and_map_only_once():
     schema = "region string, band_spend string, band_pc_days_r6m string"
     rows = frame(schema, ("인천", "?", "80회 이상"), ("서울 ", "04.10만원+", "1회 이상"))

@@ -59,13 +59,13 @@ def test_models_are_chosen_by_name_with_overrides():
 
 def test_the_best_split_matches_an_exhaustive_search():
     random = np.random.default_rng(0)
-    bins, slots = random.integers(0, trees.N_BINS, (300, 4), np.uint8), random.integers(-1, 3, (1, 300))
-    derivatives = np.stack([random.integers(-8, 9, (1, 300)), random.integers(0, 5, (1, 300))]) / 8
-    sums = trees.histograms(bins, slots, derivatives, random.random(300), 3)
+    bins, slots = random.integers(0, trees.N_BINS, (300, 4), np.uint8), random.integers(0, 3, 300)
+    derivatives = np.stack([random.integers(-4, 5, 300), random.integers(0, 3, 300)]) / 4
+    sums = trees.histograms(bins, np.arange(300), slots, trees.coarse_steps(derivatives, random.random(300)), 3)
     found = trees.best_splits(sums, l2=1, min_child_weight=2)
 
     def merit(rows):
-        gradient, hessian = derivatives[:, 0, rows].sum(axis=1)
+        gradient, hessian = derivatives[:, rows].sum(axis=1)
         return gradient**2 / (hessian + 1) if hessian >= 2 else -np.inf
 
     for node, inside in enumerate(slots == np.arange(3)[:, None]):
@@ -77,12 +77,10 @@ def test_the_best_split_matches_an_exhaustive_search():
         assert found.gain[node] == gains[found.feature[node], found.cut[node]] == max(gains.values())
 
 
-def test_coarse_rounding_leaves_histograms_unbiased():
-    n_rows = 200_000
-    derivatives = np.tile([[[-0.01]], [[0.02]]], n_rows)
-    dither = np.random.default_rng(0).random(n_rows)
-    sums = trees.histograms(np.zeros((n_rows, 1), np.uint8), np.zeros((1, n_rows), int), derivatives, dither, 1)
-    assert sums[:, 0, 0, 0] == pytest.approx([-2_000, 4_000], rel=0.03)
+def test_coarse_rounding_is_unbiased():
+    dither = np.random.default_rng(0).random(200_000)
+    step_of_one, *small_steps = trees.coarse_steps(np.array([[1.0], [-0.01], [0.02]]), dither).mean(axis=1)
+    assert small_steps / step_of_one == pytest.approx([-0.01, 0.02], rel=0.03)
 
 
 def test_a_leaf_is_a_shrunken_newton_step(spark):

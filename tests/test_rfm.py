@@ -23,9 +23,10 @@ def test_recency_cut_offs():
     assert [row[0] for row in months.select(rfm.recency_score()).collect()] == [4, 3, 2, 2, 1, 1, 1, 1]
 
 
-def test_equal_values_share_a_score_as_in_pandas():
+@pytest.mark.parametrize("by", [["base_month"], []])
+def test_equal_values_share_a_score_as_in_pandas(by):
     values = [0, 1, 1, 1, 2, 2, 2, 3, 3, 5, 8, 9]
-    scored = rfm.with_scores(snapshots(values), SPEC, strict=True).orderBy("uses").toPandas()
+    scored = rfm.with_scores(snapshots(values), SPEC, by, strict=True).orderBy("uses").toPandas()
     assert scored.f_score.tolist() == scored.m_score.tolist() == list(pd.qcut(values, 4, labels=[1, 2, 3, 4]))
 
 

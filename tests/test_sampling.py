@@ -33,6 +33,12 @@ def test_a_split_ignores_row_order_and_needs_no_shuffle(spark):
     assert splits.with_split(rows.limit(0), "c").count() == 0
 
 
+def test_classes_of_a_single_row_are_dealt_too():
+    rows = frame("id int, c string", (1, "a"), (2, "b"))
+    assert tuples(splits.with_split(rows, "c"), "id") == [(1, "a", "validation"), (2, "b", "train")]
+    assert tuples(splits.with_folds(rows, "c", 3), "id") == [(1, "a", 0), (2, "b", 1)]
+
+
 def test_split_and_fold_jobs_hit_their_counts(spark, data_dir):
     segments = read_pandas(data_dir, "train_features").segment
     sizes = {letter: int(sum(segments == letter)) for letter in "ABCDE"}
