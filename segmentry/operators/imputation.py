@@ -10,15 +10,28 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double_literal, finite_sql
 from segmentry.operators.counts import count_by
-from segmentry.operators.materialize import collect_small
-from segmentry.operators.moments import column_moments
-from segmentry.operators.quantiles import exact_quantiles
+from segmentry.operators.materialize import collect_small, freeze
+from segmentry.operators.quantiles import interpolated_quantiles
 from segmentry.operators.reshape import melt, replace_columns
 from segmentry.sources import files
 
 STRATEGIES = ("mean", "median", "mode", "constant")
 
 
+def require_strategy(strategy: str) -> None:
+    """Fail on a name that is not one of ``STRATEGIES``."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
+
+
+def _fills(tallies: DataFrame, strategy: str) -> DataFrame:
+    """Each ``slot`` with its fill, from its values and their ``n_rows``."""
+    if strategy == "median":
+        return interpolated_quantiles(tallies, ["slot"], [0.5], weight="n_rows").selectExpr("slot", "quantiles[0]")
+    fill = "sum(value * n_rows) / sum(n_rows)" if strategy == "mean" else "min_by(value, (-n_rows, value))"
+    return tallies.groupBy("slot").agg(F.expr(fill))
+
+
 @dataclass(frozen=True)
 class Imputer:
     """Replaces null, NaN and infinite values. Columns become doubles, so the mean of 1 and 2 fills in 1.5."""
@@ -31,20 +44,24 @@ class Imputer:
 
         A column with no present value is filled with ``constant`` under every strategy.
         """
-        if strategy == "mean":
-            learned = {name: moments.mean for name, moments in column_moments(rows, columns).items()}
-        elif strategy == "median":
-            medians = collect_small(exact_quantiles(rows, columns, probabilities=[0.5]), "columns")
-            learned = {columns[row.slot]: row.quantiles[0] for row in medians}
-        elif strategy == "mode":
-            counts = count_by(melt(rows, columns).where("value IS NOT NULL"), "slot", "value")
-            modes = counts.groupBy("slot").agg(F.expr("min_by(value, (-n_rows, value))"))
-            learned = {columns[slot]: mode for slot, mode in collect_small(modes, "columns")}
-        elif strategy == "constant":
-            learned = {}
-        else:
-            raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
-        return cls({name: constant if learned.get(name) is None else learned[name] for name in columns})
+        return cls.fit_several(rows, columns, [strategy], constant)[strategy]
+
+    @classmethod
+    def fit_several(
+        cls, rows: DataFrame, columns: Sequence[str], strategies: Sequence[str] = STRATEGIES, constant: float = 0.0
+    ) -> dict[str, Imputer]:
+        """One imputer per strategy. The mode needs every value's count, which then serves the others too."""
+        for strategy in strategies:
+            require_strategy(strategy)
+        cells = melt(rows, columns).where("value IS NOT NULL")
+        counted = "mode" in strategies
+        tallies = freeze(count_by(cells, "slot", "value")) if counted else cells.withColumn("n_rows", F.lit(1))
+
+        def learn(strategy: str) -> Imputer:
+            found = {} if strategy == "constant" else dict(collect_small(_fills(tallies, strategy), "columns"))
+            return cls({name: found.get(slot, constant) for slot, name in enumerate(columns)})
+
+        return {strategy: learn(strategy) for strategy in strategies}
 
     def filled(self, name: str, value: str) -> str:
         """SQL for ``value``, itself SQL, with null replaced by the fill of column ``name``."""

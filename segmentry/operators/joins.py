@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from segmentry.functions.columns import as_column
 from segmentry.functions.draws import DEFAULT_SEED
@@ -74,8 +75,10 @@ def lookup_join(
     if not hot.isEmpty():
         facts, lookups = _salted(facts, lookups, keys, F.broadcast(hot))
         keys.append("_salt")
+    # Spark sizes an array as one element, and on that estimate could broadcast gigabytes of feature vectors.
+    has_arrays = any(isinstance(field.dataType, ArrayType) for table in (facts, *lookups) for field in table.schema)
     for table in lookups:
-        facts = facts.join(table, keys, how)
+        facts = facts.join(table.hint("merge") if has_arrays else table, keys, how)
     return facts.drop("_salt")
 
 

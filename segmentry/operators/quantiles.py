@@ -24,21 +24,22 @@ SORTABLE_ROWS = 250_000
 # The first slices are logarithmic, which needs no knowledge of the values' range.
 _FIRST_SLICE = ("value > 0", "floor(ln(abs(double(value))) * 16)")
 _EQUAL_WIDTH_SLICE = "floor((value - low) / (high - low) * 1024)"
-_SLICE_EXTENT = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+_SLICE_EXTENT = ("sum(weight) AS size", "min(value) AS low", "max(value) AS high")
 
 
 def order_statistics(
-    values: DataFrame, groups: Sequence[str], ranks: str, sortable_rows: int = SORTABLE_ROWS
+    values: DataFrame, groups: Sequence[str], ranks: str, weight: str = "1", sortable_rows: int = SORTABLE_ROWS
 ) -> DataFrame:
     """Pick the ``value`` at given 0-based ranks of each group.
 
     ``ranks`` is an SQL expression for an array of ranks; it may use ``n_values``, the group's size, and the
-    group columns. Values must be finite; null values and null groups are left out. Returns the groups with
-    ``n_values`` and ``by_rank``, a map from rank to value. A slice of at most ``sortable_rows`` values is
-    finished by sorting it in one task.
+    group columns. ``weight`` is SQL for how many values a row stands for. Values must be finite; null values
+    and null groups are left out. Returns the groups with ``n_values`` and ``by_rank``, a map from rank to
+    value. A slice of at most ``sortable_rows`` values is finished by sorting it in one task.
     """
     keys = [quoted(name) for name in groups]
-    values = values.selectExpr(*keys, "value").where(" AND ".join(f"{key} IS NOT NULL" for key in (*keys, "value")))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "value"))
+    values = values.selectExpr(*keys, "value", f"{weight} AS weight").where(complete)
     same_group = f"PARTITION BY {', '.join(keys)}"
     ranks_inside = f"array_distinct(filter({ranks}, rank -> rank >= before AND rank < before + size))"
     finer_slice = (
@@ -75,22 +76,29 @@ def order_statistics(
     return picked.groupBy(*keys, "n_values").agg(F.expr("map_from_entries(collect_list((rank, low))) AS by_rank"))
 
 
-def exact_quantiles(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), probabilities: Sequence[float] = QUARTILES
+def interpolated_quantiles(
+    values: DataFrame, groups: Sequence[str], probabilities: Sequence[float], weight: str = "1"
 ) -> DataFrame:
-    """Quantiles of each feature's present values, interpolated linearly at sorted position (n - 1) x p.
-
-    Returns ``by``, the feature's ``slot``, ``n_values`` and the array ``quantiles``. A group and feature
-    without values has no row.
-    """
+    """Per group, ``n_values`` and the array ``quantiles`` of ``value``, interpolated at sorted position (n - 1) x p."""
     positions = [f"((n_values - 1) * {double_literal(p)})" for p in probabilities]
     neighbours = ", ".join(f"floor({at}), ceil({at})" for at in positions)
     interpolated = ", ".join(
         f"by_rank[floor({at})] + (by_rank[ceil({at})] - by_rank[floor({at})]) * ({at} - floor({at}))"
         for at in positions
     )
-    picked = order_statistics(melt(rows, features, by), [*by, "slot"], f"array({neighbours})")
-    return picked.selectExpr(*map(quoted, by), "slot", "n_values", f"array({interpolated}) AS quantiles")
+    picked = order_statistics(values, groups, f"array({neighbours})", weight)
+    return picked.selectExpr(*map(quoted, groups), "n_values", f"array({interpolated}) AS quantiles")
+
+
+def exact_quantiles(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), probabilities: Sequence[float] = QUARTILES
+) -> DataFrame:
+    """The linearly interpolated quantiles of each feature's present values.
+
+    Returns ``by``, the feature's ``slot``, ``n_values`` and the array ``quantiles``. A group and feature
+    without values has no row.
+    """
+    return interpolated_quantiles(melt(rows, features, by), [*by, "slot"], probabilities)
 
 
 def sketched_quantiles(

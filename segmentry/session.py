@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from segmentry.sources import files, scratch
-
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
@@ -24,9 +22,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM never compiles longer methods, which makes a scan of fifty columns ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # These two cut the fixed cost of building expressions and of every Python task.
+    # Recording the call site of every column expression costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,20 +44,20 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application.
 
-    A package that was itself imported from an archive came through ``--py-files`` and is there already.
+    Spark serves the archive to every executor, also to those that join later. A package that was itself
+    imported from an archive came through ``--py-files`` and is there already.
     """
     package = Path(__file__).parent
     with _shipping:
         application = spark.sparkContext.applicationId
         if application in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        outbox = Path(SparkFiles.getRootDirectory()) / "outbox"
+        outbox.mkdir(exist_ok=True)
+        with zipfile.ZipFile(outbox / f"{package.name}-{uuid.uuid4().hex}.zip", "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.child(scratch.fresh_folder(spark, "code"), f"{package.name}-sources.zip")
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(archive.filename)
         _shipped_to.add(application)
 
 

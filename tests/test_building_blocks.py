@@ -90,6 +90,11 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how):
     assert tasks[tasks.k == 7].task.value_counts().max() <= 1_000
 
 
+def test_feature_vectors_are_never_broadcast_on_an_estimate(spark):
+    vectors = spark.range(9).selectExpr("id", "array_repeat(double(id), 200) AS features")
+    assert "Broadcast" not in plan_of(lookup_join(spark.range(9), [vectors], ["id"], "inner"))
+
+
 def test_lookups_must_not_bring_the_same_column():
     facts = frame("k int, amount int", (1, 2))
     with pytest.raises(ValueError, match="amount"):
