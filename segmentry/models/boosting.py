@@ -14,10 +14,11 @@ The loop runs on an RDD because its state is NumPy blocks and because planning a
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -147,7 +148,9 @@ def _run_pass(shards: RDD, orders: Mapping[int, _Orders], n_pieces: int) -> dict
         chosen = settings[key[0]]
         return key, sums if sums.ndim == 2 else best_splits(sums, chosen.l2, chosen.min_child_weight)
 
-    sums = shards.mapPartitions(partial(_sum_derivatives, orders, n_pieces))
+    # Sealed one by one, so that a task unpacks only the orders of the fits it serves.
+    sealed = {fit: pickle.dumps(order) for fit, order in orders.items()}
+    sums = shards.mapPartitions(partial(_sum_derivatives, sealed, n_pieces))
     if n_pieces > 1:
         sums = sums.reduceByKey(np.add, min(shards.getNumPartitions(), shards.context.defaultParallelism))
     findings = defaultdict(lambda: defaultdict(list))
@@ -156,18 +159,23 @@ def _run_pass(shards: RDD, orders: Mapping[int, _Orders], n_pieces: int) -> dict
     return findings
 
 
-def _sum_derivatives(orders: Mapping[int, _Orders], n_pieces: int, shards: Iterator[_Shard]) -> Iterator[tuple]:
+def _sum_derivatives(sealed_orders: Mapping[int, bytes], n_pieces: int, partition: Iterator[_Shard]) -> Iterator[tuple]:
     """A partition's sums per sapling, cut into runs of nodes so that many reducers share the adding up."""
-    shards = list(shards)
-    for fit in shards[0].margins.keys() & orders.keys() if shards else ():
-        order = orders[fit]
-        own = [sapling for sapling in order.saplings if sapling.number % shards[0].n_lanes == shards[0].lane]
-        derivatives = [loss_derivatives(order.current(s.margins[fit], s.block), s.block.labels) for s in shards if own]
-        for sapling in own:
-            parts = (_sapling_sums(sapling, order.settings, s.block, d) for s, d in zip(shards, derivatives))
-            total = sum(parts, next(parts))
-            pieces = np.array_split(total, min(n_pieces, total.shape[1]), axis=1)
-            yield from (((fit, sapling.number, place), piece) for place, piece in enumerate(pieces))
+    shards = list(partition)
+    if not shards:
+        return
+    _, served_fits, lane, n_lanes = shards[0]
+    for fit in served_fits.keys() & sealed_orders.keys():
+        orders = pickle.loads(sealed_orders[fit])
+        blocks = [
+            (block, loss_derivatives(orders.current(margins[fit], block), block.labels))
+            for block, margins, *_ in shards
+        ]
+        for sapling in orders.saplings:
+            if sapling.number % n_lanes == lane:
+                total = reduce(np.add, (_sapling_sums(sapling, orders.settings, *block) for block in blocks))
+                pieces = np.array_split(total, min(n_pieces, total.shape[1]), axis=1)
+                yield from (((fit, sapling.number, place), piece) for place, piece in enumerate(pieces))
 
 
 def _sapling_sums(sapling: _Sapling, settings: BoostedTrees, block: Block, derivatives: np.ndarray) -> np.ndarray:
