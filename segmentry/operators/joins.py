@@ -16,7 +16,6 @@ from segmentry.operators.reshape import require_columns, select_columns
 
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 2_000
-MAX_SALTS = 4_096
 _SAMPLED_PER_SALT = 50
 
 
@@ -42,7 +41,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER
     At most ``MAX_HOT_KEYS`` are listed, so a key left out holds less than that fraction of all rows.
     """
     fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS)).cast("int")
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int")
     sampled = rows.select(*keys).sample(fraction, DEFAULT_SEED).groupBy(*keys).agg(salts.alias("_salts"))
     return settle(sampled.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 

@@ -18,6 +18,7 @@ _DIALECT = {
 # The reader turns a field that equals its null marker into null, and bare empty fields too. With a marker
 # that no field equals, a quoted empty field stays empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -26,7 +27,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     Null is written as an empty field and empty text as a pair of quotes, so ``read_csv`` restores both.
     """
     path = files.child(folder, f"{name}.csv")
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TO_THE_MICROSECOND).csv(path)
     return path
 
 

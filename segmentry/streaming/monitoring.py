@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.functions.decisions import most_probable
 from segmentry.operators.counts import count_by, with_share
@@ -19,11 +20,8 @@ from segmentry.streaming.plumbing import FILES_PER_BATCH
 
 YARDSTICK_MONTH = "201807"
 
-
-def _keep_current(totals: DataFrame, output_dir: str, name: str, interval: str | None) -> DataFrame:
-    table = StoredTable(totals.sparkSession, files.child(output_dir, name), totals.schema)
-    plumbing.wait_for(plumbing.publish_totals(totals, table, output_dir, name, interval))
-    return table.read()
+_CELL = ["model", "segment", "predicted"]
+_CONFUSION_COUNTS = "model string, segment string, predicted string, n_rows bigint, last_batch bigint"
 
 
 def _yardstick(spark: SparkSession, input_dir: str, output_dir: str, month: str) -> FrozenScorer:
@@ -52,7 +50,9 @@ def count_arriving_tiers(
     totals = scored.groupBy("base_month", TIERS.label().alias("tier")).agg(
         F.count("*").alias("n_rows"), F.sum("monetary").alias("monetary")
     )
-    return _keep_current(totals, output_dir, "tier_counts", interval)
+    table = StoredTable(spark, files.child(output_dir, "tier_counts"), totals.schema)
+    plumbing.wait_for(plumbing.publish_totals(totals, table, output_dir, "tier_counts", interval))
+    return table.read()
 
 
 def count_arriving_confusions(
@@ -70,7 +70,16 @@ def count_arriving_confusions(
     arrivals = plumbing.read_arrivals(spark, input_dir, schemas.CLASS_SCORES, files_per_batch)
     scores = in_segments(complete_scores(arrivals))
     predicted = letter_of(most_probable(F.array(*PROBABILITY_COLUMNS))).alias("predicted")
-    once_each = scores.select("model", "id", "segment", predicted).dropDuplicates(["model", "id"])
-    totals = count_by(once_each, "model", "segment", "predicted")
-    counts = _keep_current(totals, output_dir, "confusion_counts", interval)
-    return with_share(counts, ["model", "segment"])
+    # An aggregation, unlike dropDuplicates, absorbs a flood of copies before the shuffle. A batch has one
+    # timestamp, even when it is replayed, so a customer is new if they were seen at no other.
+    sightings = scores.select("id", "model", "segment", predicted, F.current_timestamp().alias("seen_at"))
+    customers = sightings.groupBy("id", *_CELL).agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
+    table = StoredTable(spark, files.child(output_dir, "confusion_counts"), StructType.fromDDL(_CONFUSION_COUNTS))
+
+    def add_once(batch: DataFrame, number: int) -> None:
+        cells = count_by(batch.where("is_new"), *_CELL, output="n_new").join(table.read(), _CELL, "full")
+        total = f"coalesce(n_rows, 0) + if(last_batch <=> {number}, 0, coalesce(n_new, 0))"
+        table.replace(cells.selectExpr(*_CELL, f"{total} AS n_rows", f"{number}L AS last_batch"))
+
+    plumbing.wait_for(plumbing.for_each_batch(customers, add_once, output_dir, "confusion_counts", interval))
+    return with_share(table.read().drop("last_batch"), ["model", "segment"])

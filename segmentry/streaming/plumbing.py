@@ -40,10 +40,10 @@ def append_rows(
 
 
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame], None], output_dir: str, name: str, interval: str | None
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Pass each batch to ``handle``, which must do no harm when a restart passes it the last batch again."""
-    return _start(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)), output_dir, name, interval)
+    """Pass each batch's new or changed rows, and its number, to ``handle``. A restart may pass the last one again."""
+    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), output_dir, name, interval)
 
 
 def publish_totals(

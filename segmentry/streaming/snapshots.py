@@ -79,7 +79,7 @@ def track_latest_balances(
     """
     table = latest_balances(spark, output_dir)
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _number: int) -> None:
         table.merge(batch, keys=["id"], version=["base_month", "loaded_at"])
 
     arrivals = plumbing.read_arrivals(spark, input_dir, schemas.BALANCE, files_per_batch)

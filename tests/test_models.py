@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from segmentry.models import boosting, trees
+from segmentry.models import boosting, cached_state, trees
 from segmentry.models.boosting import BoostedTrees, boost_together
 from segmentry.models.bundle import Bundle
 from segmentry.models.ensembles import Stacking, Voting
@@ -114,6 +114,8 @@ def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples,
         return findings
 
     monkeypatch.setattr(boosting, "_run_pass", lose_the_cache_afterwards)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_REFRESH", 0)
+    monkeypatch.setattr(cached_state, "_VERSIONS_PER_CHECKPOINT", 2)
     before = set(checkpoints.iterdir())
     assert same_trees(QUICK.fit(examples, 3), model)
     assert set(checkpoints.iterdir()) <= before

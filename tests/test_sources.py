@@ -60,6 +60,7 @@ def test_writing_months_replaces_only_those(out):
 def test_csv_round_trip_keeps_every_value(spark, out):
     texts = [None, "", " padded ", 'say "hi", 서울', "back\\slash", "two\nlines", "nan", "#1"]
     table = frame("text string, id long, x double", *((text, n, n / 3 or None) for n, text in enumerate(texts)))
+    table = table.withColumn("at", F.timestamp_micros(F.col("id") + 1_546_300_800_000_001))
     write_csv(table.limit(1), out, "t")
     read_back = read_csv(spark, write_csv(table, out, "t"), table.schema, multiline=True)
     assert tuples(read_back, "id") == tuples(table, "id")
