@@ -21,7 +21,7 @@ from segmentry.operators.materialize import collect_small, task_count
 from segmentry.operators.splits import class_sizes
 
 # The fewest rows that are worth a partition of their own, and the most that a task should hold in memory.
-ROWS_PER_TASK = (64_000, 1_000_000)
+ROWS_PER_TASK = (32_000, 1_000_000)
 
 _ROWS_FOR_EDGES = 10_000
 

@@ -18,7 +18,8 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,16 @@ from segmentry.functions.draws import DEFAULT_SEED
 from segmentry.models.binning import ROWS_PER_TASK, BinnedRows, Block, bin_rows
 from segmentry.models.boosted_model import BoostedModel
 from segmentry.models.cached_state import CachedState
-from segmentry.models.trees import Splits, Trees, best_splits, coarse_steps, histograms, loss_derivatives, sums_by
+from segmentry.models.trees import (
+    Entries,
+    Splits,
+    Trees,
+    best_splits,
+    coarse_steps,
+    histograms,
+    loss_derivatives,
+    sums_by,
+)
 from segmentry.session import run_together, ship_package
 
 # The largest sum of learning rates that trees which finish in the same pass may have.
@@ -152,7 +162,7 @@ def _run_pass(shards: RDD, orders: Mapping[int, _Orders], n_pieces: int) -> dict
     sealed = {fit: pickle.dumps(order) for fit, order in orders.items()}
     sums = shards.mapPartitions(partial(_sum_derivatives, sealed, n_pieces))
     if n_pieces > 1:
-        sums = sums.reduceByKey(np.add, min(shards.getNumPartitions(), shards.context.defaultParallelism))
+        sums = sums.reduceByKey(_add_in_64_bits, min(shards.getNumPartitions(), shards.context.defaultParallelism))
     findings = defaultdict(lambda: defaultdict(list))
     for (fit, number, _), found in sorted(sums.map(conclude).collect(), key=lambda entry: entry[0]):
         findings[fit][number].append(found)
@@ -173,28 +183,48 @@ def _sum_derivatives(sealed_orders: Mapping[int, bytes], n_pieces: int, partitio
         ]
         for sapling in orders.saplings:
             if sapling.number % n_lanes == lane:
-                total = reduce(np.add, (_sapling_sums(sapling, orders.settings, *block) for block in blocks))
+                summarize = _leaf_sums if sapling.level == orders.settings.depth else _bud_histograms
+                total = summarize(sapling, orders.settings.row_sample, blocks)
                 pieces = np.array_split(total, min(n_pieces, total.shape[1]), axis=1)
                 yield from (((fit, sapling.number, place), piece) for place, piece in enumerate(pieces))
 
 
-def _sapling_sums(sapling: _Sapling, settings: BoostedTrees, block: Block, derivatives: np.ndarray) -> np.ndarray:
-    """Over the sapling's share of a block's rows: histograms for its buds, or at full depth the sums per node."""
-    trees, draws = sapling.trees, block.keys * sapling.row_multiplier
-    in_sample = draws >> np.uint64(40) < settings.row_sample * 2**24
-    if sapling.level == settings.depth:
-        rows = np.flatnonzero(in_sample)
+def _draw_rows(sapling: _Sapling, block: Block, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row is in the sapling's sample, and its dither, from different bits of a multiplicative hash."""
+    draws = block.keys * sapling.row_multiplier
+    return draws >> np.uint64(40) < share * 2**24, (draws >> np.uint64(24)).astype(np.uint16) / 2**16
+
+
+def _leaf_sums(sapling: _Sapling, share: float, blocks: Sequence[tuple[Block, np.ndarray]]) -> np.ndarray:
+    """The summed derivatives per node of a sapling at full depth."""
+    trees = sapling.trees
+    sums = np.zeros((2, len(trees.child)))
+    for block, derivatives in blocks:
+        rows = np.flatnonzero(_draw_rows(sapling, block, share)[0])
         leaves = trees.descend(block.bins, rows, trees.roots[:, None], sapling.level)
-        return sums_by(leaves, derivatives.take(rows, axis=2), len(trees.child))
+        sums += sums_by(leaves, derivatives.take(rows, axis=2), len(trees.child))
+    return sums
 
-    steps = coarse_steps(derivatives, dither=(draws >> np.uint64(24)).astype(np.uint16) / 2**16)
-    margins, rows = np.nonzero(steps.any(axis=0) & in_sample)
+
+def _bud_histograms(sapling: _Sapling, share: float, blocks: Sequence[tuple[Block, np.ndarray]]) -> np.ndarray:
+    """The histograms of a sapling's buds over its own features."""
+    trees = sapling.trees
     slot_of_node = np.full(len(trees.child), -1)
     slot_of_node[sapling.buds] = np.arange(len(sapling.buds))
-    slots = slot_of_node.take(trees.descend(block.bins, rows, trees.roots.take(margins), sapling.level))
-    margins, rows, slots = (values[slots >= 0] for values in (margins, rows, slots))
-    bins = block.bins.take(sapling.features, axis=1)
-    return histograms(bins, rows, slots, steps[:, margins, rows], len(sapling.buds))
+
+    def entries(block: Block, derivatives: np.ndarray) -> Entries:
+        in_sample, dither = _draw_rows(sapling, block, share)
+        steps = coarse_steps(derivatives, dither)
+        margins, rows = np.nonzero(steps.any(axis=0) & in_sample)
+        slots = slot_of_node.take(trees.descend(block.bins, rows, trees.roots.take(margins), sapling.level))
+        margins, rows, slots = (values[slots >= 0] for values in (margins, rows, slots))
+        return Entries(block.bins.take(sapling.features, axis=1), rows, slots, steps[:, margins, rows])
+
+    return histograms(starmap(entries, blocks), len(sapling.buds), len(sapling.features))
+
+
+def _add_in_64_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.add(first, second, dtype=np.result_type(first, np.int64))
 
 
 def _absorb(orders: Mapping[int, _Orders], shard: _Shard) -> _Shard:

@@ -6,7 +6,7 @@ loss (Chen and Guestrin, 2016).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +73,15 @@ class Trees(NamedTuple):
         return totals
 
 
+class Entries(NamedTuple):
+    """What one block adds to histograms: pairs of ``coarse_steps``, each with its row of ``bins`` and node slot."""
+
+    bins: np.ndarray
+    rows: np.ndarray
+    slots: np.ndarray
+    steps: np.ndarray
+
+
 class Splits(NamedTuple):
     """The best split of some nodes. ``gain`` is 0 where none is worth making."""
 
@@ -112,18 +121,18 @@ def sums_by(groups: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.nd
     return np.stack([np.bincount(groups.ravel(), part.ravel(), n_groups) for part in derivatives])
 
 
-def histograms(bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, steps: np.ndarray, n_slots: int) -> np.ndarray:
-    """The summed ``coarse_steps`` per node slot, feature and bin, given each pair's row of ``bins`` and its slot."""
-    n_features = bins.shape[1]
-    # Both steps share one 64-bit number, so that a single scatter adds them up.
-    pairs = (steps[0].astype(np.int64) << _HALF_WORD) + steps[1]
-    cells_of_row = bins + np.arange(n_features, dtype=np.int32) * N_BINS
-    first_cells = slots[:, None] * (n_features * N_BINS)
+def histograms(parts: Iterable[Entries], n_slots: int, n_features: int) -> np.ndarray:
+    """The summed steps per node slot, feature and bin, in 32 bits, which is enough for 500 million rows."""
     sums = np.zeros((n_slots, n_features, N_BINS), np.int64)
-    for some in _stretches(len(rows), n_features):
-        cells = cells_of_row.take(rows[some], axis=0) + first_cells[some]
-        np.add.at(sums.ravel(), cells.ravel(), pairs[some].repeat(n_features))
-    return np.stack([sums >> _HALF_WORD, sums & (2**_HALF_WORD - 1)])
+    for bins, rows, slots, steps in parts:
+        # Both steps share one 64-bit number, so that a single scatter adds them up.
+        pairs = (steps[0].astype(np.int64) << _HALF_WORD) + steps[1]
+        cells_of_row = bins + np.arange(n_features, dtype=np.int32) * N_BINS
+        first_cells = slots[:, None] * (n_features * N_BINS)
+        for some in _stretches(len(rows), n_features):
+            cells = cells_of_row.take(rows[some], axis=0) + first_cells[some]
+            np.add.at(sums.ravel(), cells.ravel(), pairs[some].repeat(n_features))
+    return np.stack([sums >> _HALF_WORD, sums], dtype=np.int32, casting="unsafe")
 
 
 def best_splits(steps: np.ndarray, l2: float, min_child_weight: float) -> Splits:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions import decisions
+from segmentry.functions.categories import code_of
 from segmentry.functions.numeric import is_finite, round_metric
 from segmentry.operators import metrics, thresholds
 from segmentry.operators.joins import one_per_key
@@ -33,7 +35,7 @@ SEGMENT_THRESHOLDS = (0.25, 0.25, 0.375, 0.5, 0.75)
 
 def complete_scores(class_scores: DataFrame) -> DataFrame:
     """The logged rows whose five probabilities are all finite."""
-    return class_scores.where(" AND ".join(f"abs({name}) < double('infinity')" for name in PROBABILITY_COLUMNS))
+    return reduce(DataFrame.where, map(is_finite, PROBABILITY_COLUMNS), class_scores)
 
 
 def _once_each(class_scores: DataFrame, *columns: str) -> DataFrame:
@@ -112,7 +114,7 @@ def vote_scores(spark: SparkSession, data_dir: str, weights: Mapping[str, float]
     weights = weights or MODEL_WEIGHTS
     members, votes, n_classes = [f"member{i}" for i in range(len(weights))], list(weights.values()), len(SEGMENTS)
     scores = complete_scores(read_table(spark, data_dir, "class_scores")).where(F.col("model").isin(*weights))
-    numbered = scores.withColumn("member", F.array_position(F.lit(list(weights)), F.col("model")) - 1)
+    numbered = scores.withColumn("member", code_of("model", list(weights)))
 
     def probabilities_of(place: int) -> str:
         return ", ".join(f"max(if(member = {place}, {name}, NULL))" for name in PROBABILITY_COLUMNS)

@@ -61,7 +61,9 @@ def test_the_best_split_matches_an_exhaustive_search():
     random = np.random.default_rng(0)
     bins, slots = random.integers(0, trees.N_BINS, (300, 4), np.uint8), random.integers(0, 3, 300)
     derivatives = np.stack([random.integers(-4, 5, 300), random.integers(0, 3, 300)]) / 4
-    sums = trees.histograms(bins, np.arange(300), slots, trees.coarse_steps(derivatives, random.random(300)), 3)
+    steps = trees.coarse_steps(derivatives, random.random(300))
+    halves = (trees.Entries(bins, rows, slots[rows], steps[:, rows]) for rows in np.split(np.arange(300), 2))
+    sums = trees.histograms(halves, n_slots=3, n_features=4)
     found = trees.best_splits(sums, l2=1, min_child_weight=2)
 
     def merit(rows):
