@@ -14,16 +14,16 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.draws import DEFAULT_SEED, random_fraction
-from segmentry.models.trees import N_BINS
+from segmentry.functions.columns import array_literal, double_literal
 from segmentry.operators.batches import as_matrix
 from segmentry.operators.materialize import collect_small, task_count
 from segmentry.operators.splits import class_sizes
 
 # The fewest rows that are worth a partition of their own, and the most that a task should hold in memory.
 ROWS_PER_TASK = (32_000, 1_000_000)
+MAX_BINS = 256
 
-_ROWS_FOR_EDGES = 10_000
+_QUANTILES_PER_BIN = 8
 
 
 class Block(NamedTuple):
@@ -43,8 +43,10 @@ class BinnedRows:
     class_sizes: np.ndarray
 
 
-def bin_rows(examples: DataFrame, n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK) -> BinnedRows:
-    """Bin every row. As in MLlib, the bin edges alone are taken from a sample: its quantiles."""
+def bin_rows(
+    examples: DataFrame, n_classes: int, n_bins: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK
+) -> BinnedRows:
+    """Bin every row."""
     sizes = class_sizes(examples, "label")
     if not sizes:
         raise ValueError("there are no training rows")
@@ -54,23 +56,48 @@ def bin_rows(examples: DataFrame, n_classes: int, rows_per_task: tuple[int, int]
     identity = [name for name in ("id", "label", "draw") if name in examples.columns]
     keyed = examples.select("features", "label", F.xxhash64(*identity).alias("key"))
 
-    sample = keyed.where(random_fraction(DEFAULT_SEED, "edges", "key") < _ROWS_FOR_EDGES / n_rows)
-    columns = sample.selectExpr("posexplode(features) AS (slot, value)").groupBy("slot")
-    quantiles = columns.agg(F.expr("sort_array(collect_list(value)) AS sorted")).selectExpr(
-        "slot", f"transform(sequence(1, {N_BINS - 1}), step -> sorted[(size(sorted) - 1) * step DIV {N_BINS}])"
-    )
-    found = collect_small(quantiles, "features")
-    edges = np.full((len(found), N_BINS), np.inf)
-    for slot, values in found:
-        distinct = np.unique(values)
-        edges[slot, : len(distinct)] = distinct
-
+    edges = bin_edges(examples, n_bins)
     evened = keyed.repartition(task_count(examples.sparkSession, n_rows, *rows_per_task), "key")
     packed = evened.mapInArrow(partial(_pack, edges), "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
     return BinnedRows(blocks, edges, np.array([sizes.get(label, 0) for label in range(n_classes)]))
 
 
+def bin_edges(examples: DataFrame, n_bins: int) -> np.ndarray:
+    """The edges of each feature, padded with infinity, from two sketches of all rows.
+
+    The first finds the heavy values, such as the zeros of a sparse amount. Each gets a bin to itself, so however
+    rare its neighbours are, they stay apart from it. The second spreads the remaining bins over the other values.
+    """
+
+    def quantiles(values: DataFrame, shares: np.ndarray) -> dict[int, np.ndarray]:
+        sketch = F.expr(f"percentile_approx(value, array({', '.join(map(double_literal, shares))})) AS points")
+        return {slot: np.array(found) for slot, found in collect_small(values.groupBy("slot").agg(sketch), "features")}
+
+    values = examples.selectExpr("posexplode(features) AS (slot, value)")
+    coarse = quantiles(values, np.arange(1, n_bins) / n_bins)
+    heavy = [np.unique(points[1:][np.diff(points) == 0]) for _, points in sorted(coarse.items())]
+    heavy_values = array_literal([own.tolist() for own in heavy], "array<double>")[F.col("slot")]
+    others = values.where(~F.array_contains(heavy_values, F.col("value")))
+    fine = quantiles(others, np.linspace(0, 1, _QUANTILES_PER_BIN * n_bins + 1))
+
+    edges = np.full((len(heavy), n_bins), np.inf)
+    for slot, own in enumerate(heavy):
+        chosen = _edges_around(own, np.unique(fine.get(slot, [])), n_bins)
+        edges[slot, : len(chosen)] = chosen
+    return edges
+
+
+def _edges_around(heavy: np.ndarray, others: np.ndarray, n_bins: int) -> np.ndarray:
+    known = np.union1d(heavy, others)
+    after_another = np.intersect1d(heavy, known[1:][np.isin(known[:-1], others)])
+    fences = np.union1d(heavy[heavy < known[-1]], np.nextafter(after_another, -np.inf))
+    between_others = known[:-1][np.isin(known[:-1], others) & np.isin(known[1:], others)]
+    n_spare = min(n_bins - 1 - len(fences), len(between_others))
+    evenly = np.arange(1, n_spare + 1) * (len(between_others) + 1) // (n_spare + 1) - 1
+    return np.union1d(fences, between_others[evenly])
+
+
 def _pack(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = as_matrix(batch["features"]).T

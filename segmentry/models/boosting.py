@@ -1,13 +1,12 @@
 """Gradient-boosted trees for any number of classes, fitted by distributed histogram aggregation.
 
-MLlib boosts two classes only, and runs a Spark job for every level of every tree: 9,000 jobs for five classes
-of 300 trees of depth 6. Here the same fit takes between 56 and 306:
+MLlib boosts two classes only. Here each round adds a tree per class, and is finished before the next one starts:
 
-- In each pass, tasks sum the loss derivatives of their cached rows into histograms, ``reduceByKey`` adds these
-  up and picks the splits on the executors, and only the splits are collected.
-- Trees overlap. Every pass starts new ones and deepens all unfinished ones by a level. A tree's splits are
-  thus chosen a few passes ahead of its turn, but its leaf values are exact Newton steps taken in its last.
-- Several fits, such as the folds of a cross-validation, share the same passes.
+- A pass over the cached rows deepens the round's trees by one level. Tasks sum the loss derivatives into
+  histograms, and ``reduceByKey`` adds these up and picks the splits on the executors.
+- Of the children of a large node only the smaller is summed; the other is what that leaves of their parent.
+  Nodes too light to split are not summed at all, and leaf values come out of their parent's split.
+- All classes share the passes, and so do several fits, such as the folds of a cross-validation.
 
 The loop runs on an RDD because its state is NumPy blocks and because planning a query would cost more than a pass.
 """
@@ -19,45 +18,38 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from segmentry.functions.draws import DEFAULT_SEED
-from segmentry.models.binning import ROWS_PER_TASK, BinnedRows, Block, bin_rows
+from segmentry.models.binning import MAX_BINS, ROWS_PER_TASK, BinnedRows, Block, bin_rows
 from segmentry.models.boosted_model import BoostedModel
 from segmentry.models.cached_state import CachedState
 from segmentry.models.trees import (
+    GRADIENT,
+    HESSIAN,
+    N_ROWS,
     Entries,
     Splits,
     Trees,
     best_splits,
-    coarse_steps,
     histograms,
     loss_derivatives,
-    sums_by,
 )
 from segmentry.session import run_together, ship_package
 
-# The largest sum of learning rates that trees which finish in the same pass may have.
-MAX_RATE_PER_PASS = 0.3
-
-_ROUNDS_PER_REFRESH = 8
-# Histogram updates per pass below which one more task costs more than it saves.
-_WORK_PER_TASK = 2_000_000
+_ROUNDS_PER_REFRESH = 4
+# A node's histogram is collected for its children if that is cheaper than summing its rows again, and if the node
+# has this share of all rows, which bounds the number of such histograms.
+_LARGE_NODE_ROWS, _LARGE_NODE_SHARE = 1_500, 1 / 64
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings for boosting. Each of the ``rounds`` adds a tree per class, on its own share of rows and features.
-
-    Trees that finish in the same pass do not see each other's corrections. By default as many do as keep their
-    summed rate within ``MAX_RATE_PER_PASS``, provided that sampling makes them differ. ``rounds_per_pass=1``
-    makes boosting strictly sequential.
-    """
+    """Settings for boosting. Each of the ``rounds`` adds a tree per class, on its own share of rows and features."""
 
     rounds: int = 300
     rate: float = 0.05
@@ -66,45 +58,36 @@ class BoostedTrees:
     feature_sample: float = 1.0
     l2: float = 1.0
     min_child_weight: float = 1.0
-    rounds_per_pass: int | None = None
+    bins: int = 32
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
         if not all(0 < share <= 1 for share in (self.rate, self.row_sample, self.feature_sample)):
             raise ValueError("rate, row_sample and feature_sample must be above 0 and at most 1")
-        if min(self.rounds, self.depth, self.stride) < 1 or self.l2 <= 0:
-            raise ValueError("rounds, depth and rounds_per_pass must be at least 1, and l2 above 0")
-
-    @property
-    def stride(self) -> int:
-        """``rounds_per_pass``, or its default for these settings."""
-        if self.rounds_per_pass is not None:
-            return self.rounds_per_pass
-        sampled = min(self.row_sample, self.feature_sample) < 1
-        return max(1, int(round(MAX_RATE_PER_PASS / self.rate, 6))) if sampled else 1
+        if min(self.rounds, self.depth) < 1 or self.l2 <= 0 or not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"rounds and depth must be at least 1, l2 above 0 and bins from 2 to {MAX_BINS}")
 
     def fit(self, examples: DataFrame, n_classes: int) -> BoostedModel:
         """Fit on rows with an ``id``, a class code ``label`` and an array ``features``."""
         return boost_together([(self, examples)], n_classes)[0]
 
 
-class _Sapling(NamedTuple):
-    """The unfinished trees, one per margin, of one boosting step. ``buds`` are the leaves that may split next."""
-
-    number: int
-    features: np.ndarray
-    row_multiplier: np.uint64
-    trees: Trees
-    buds: np.ndarray
-    level: int = 0
+Fits = Sequence[tuple[BoostedTrees, DataFrame]]
 
 
 class _Orders(NamedTuple):
-    """What tasks need for one fit and pass. ``recent`` holds finished trees that the cached margins still lack."""
+    """What tasks need for one fit and pass: the growing ``trees``, their sample, and the ``buds`` to sum.
+
+    ``recent`` holds the finished trees that the cached margins still lack.
+    """
 
     settings: BoostedTrees
     recent: Trees | None
-    saplings: Sequence[_Sapling]
+    features: np.ndarray
+    row_multiplier: np.uint64
+    trees: Trees
+    buds: np.ndarray
+    level: int = 0
 
     def current(self, margins: np.ndarray, block: Block) -> np.ndarray:
         """A block's cached margins, brought up to date."""
@@ -112,177 +95,182 @@ class _Orders(NamedTuple):
             return margins
         return margins + self.recent.margins(block.bins, self.settings.depth, len(margins))
 
+    def entries(self, margins: np.ndarray, block: Block) -> Entries:
+        """The derivatives of a block's sampled rows, wherever they have reached a bud."""
+        slot_of_node = np.full(len(self.trees.child), -1)
+        slot_of_node[self.buds] = np.arange(len(self.buds))
+        sample = np.flatnonzero(block.keys * self.row_multiplier >> np.uint64(40) < self.settings.row_sample * 2**24)
+        roots = self.trees.roots[:, None].repeat(len(sample), axis=1)
+        slots = slot_of_node.take(self.trees.descend(block.bins, sample, roots, self.level))
+        classes, places = np.nonzero(slots >= 0)
+        derivatives = loss_derivatives(self.current(margins, block), block.labels)[:, classes, sample[places]]
+        return Entries(block.bins.take(self.features, axis=1), sample[places], slots[classes, places], derivatives)
+
+
+class _Findings(NamedTuple):
+    """The ``splits`` of some ``nodes``, and the histograms of the ``large`` ones among them."""
+
+    nodes: np.ndarray
+    splits: Splits
+    large: Mapping[int, np.ndarray]
+
 
 class _Shard(NamedTuple):
-    """A cached block with its margins per fit. It serves the saplings whose number is ``lane`` modulo ``n_lanes``."""
+    """A cached block with its margins per fit."""
 
     block: Block
     margins: Mapping[int, np.ndarray]
-    lane: int
-    n_lanes: int
 
 
-def boost_together(
-    fits: Sequence[tuple[BoostedTrees, DataFrame]], n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK
-) -> list[BoostedModel]:
-    """Fit each setting on its training rows, all in the same passes. A model is the same as if fitted alone.
+def boost_together(fits: Fits, n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK) -> list[BoostedModel]:
+    """Fit each setting on its training rows, all in the same passes. A model is the same as if fitted alone."""
+    models = dict(boost_as_finished(fits, n_classes, rows_per_task))
+    return [models[fit] for fit in range(len(fits))]
+
+
+def boost_as_finished(
+    fits: Fits, n_classes: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK
+) -> Iterator[tuple[int, BoostedModel]]:
+    """Like ``boost_together``, but yield each model with its place in ``fits`` as soon as it is finished.
 
-    Fits that are given the very same DataFrame also share its cached blocks.
+    Fits that are given the very same DataFrame and number of bins also share its cached blocks.
     """
     spark = fits[0][1].sparkSession
     ship_package(spark)
-    tables = {id(examples): examples for _, examples in fits}
-    jobs = [partial(bin_rows, examples, n_classes, rows_per_task) for examples in tables.values()]
-    binned = dict(zip(tables, run_together(spark, jobs)))
-    growers = [_Grower(settings, binned[id(examples)]) for settings, examples in fits]
+    jobs = {
+        (id(examples), settings.bins): partial(bin_rows, examples, n_classes, settings.bins, rows_per_task)
+        for settings, examples in fits
+    }
+    binned = dict(zip(jobs, run_together(spark, list(jobs.values()))))
+    ongoing = {fit: _Grower(chosen, binned[id(examples), chosen.bins]) for fit, (chosen, examples) in enumerate(fits)}
     n_pieces = max(rows.blocks.getNumPartitions() for rows in binned.values())
 
-    with CachedState(spark, _first_shards(spark, growers)) as state:
-        while ongoing := {fit: grower for fit, grower in enumerate(growers) if not grower.is_done}:
-            if max(grower.n_recent for grower in ongoing.values()) >= _ROUNDS_PER_REFRESH:
+    def first_shards(rows: BinnedRows) -> RDD:
+        priors = {fit: grower.prior for fit, grower in ongoing.items() if grower.rows is rows}
+        return rows.blocks.map(partial(_first_shard, priors))
+
+    with CachedState(spark, spark.sparkContext.union([first_shards(rows) for rows in binned.values()])) as state:
+        while ongoing:
+            if sum(grower.n_recent for grower in ongoing.values()) >= _ROUNDS_PER_REFRESH * len(ongoing):
                 state.advance(partial(_absorb, {fit: grower.hand_over_recent() for fit, grower in ongoing.items()}))
-            orders = {fit: grower.next_orders() for fit, grower in ongoing.items()}
-            findings = _run_pass(state.current, orders, n_pieces)
+            findings = _run_pass(state.current, ongoing, n_pieces)
             state.release_earlier()
-            for fit, grower in ongoing.items():
-                grower.grow(findings[fit])
-    return [grower.model() for grower in growers]
+            for fit, found in findings.items():
+                ongoing[fit].grow(found)
+                if ongoing[fit].is_done:
+                    yield fit, ongoing.pop(fit).model()
 
 
-def _run_pass(shards: RDD, orders: Mapping[int, _Orders], n_pieces: int) -> dict[int, dict[int, list]]:
-    """One Spark job. Returns per fit and sapling, in pieces, its buds' splits or at full depth its leaves' sums."""
-    settings = {fit: order.settings for fit, order in orders.items()}
+def _first_shard(priors: Mapping[int, np.ndarray], block: Block) -> _Shard:
+    return _Shard(block, {fit: np.tile(prior[:, None], len(block.labels)) for fit, prior in priors.items()})
 
-    def conclude(entry: tuple) -> tuple:
-        key, sums = entry
-        chosen = settings[key[0]]
-        return key, sums if sums.ndim == 2 else best_splits(sums, chosen.l2, chosen.min_child_weight)
 
+def _absorb(orders: Mapping[int, _Orders], shard: _Shard) -> _Shard:
+    ongoing = shard.margins.keys() & orders.keys()
+    return shard._replace(margins={fit: orders[fit].current(shard.margins[fit], shard.block) for fit in ongoing})
+
+
+def _run_pass(shards: RDD, growers: Mapping[int, _Grower], n_pieces: int) -> dict[int, list[_Findings]]:
+    """One Spark job, which finds the next level of splits for every fit."""
     # Sealed one by one, so that a task unpacks only the orders of the fits it serves.
-    sealed = {fit: pickle.dumps(order) for fit, order in orders.items()}
+    sealed = {fit: pickle.dumps(grower.orders) for fit, grower in growers.items()}
+    families = {fit: (grower.settings, grower.siblings) for fit, grower in growers.items()}
+    large_rows = {fit: grower.large_node_rows for fit, grower in growers.items()}
+
     sums = shards.mapPartitions(partial(_sum_derivatives, sealed, n_pieces))
     if n_pieces > 1:
-        sums = sums.reduceByKey(_add_in_64_bits, min(shards.getNumPartitions(), shards.context.defaultParallelism))
-    findings = defaultdict(lambda: defaultdict(list))
-    for (fit, number, _), found in sorted(sums.map(conclude).collect(), key=lambda entry: entry[0]):
-        findings[fit][number].append(found)
+        sums = sums.reduceByKey(np.add, min(shards.getNumPartitions(), shards.context.defaultParallelism))
+    findings = defaultdict(list)
+    for fit, found in sums.map(partial(_choose_splits, families, large_rows)).collect():
+        findings[fit].append(found)
     return findings
 
 
 def _sum_derivatives(sealed_orders: Mapping[int, bytes], n_pieces: int, partition: Iterator[_Shard]) -> Iterator[tuple]:
-    """A partition's sums per sapling, cut into runs of nodes so that many reducers share the adding up."""
+    """A partition's histograms per fit, cut into runs of buds so that many reducers share the adding up."""
     shards = list(partition)
-    if not shards:
-        return
-    _, served_fits, lane, n_lanes = shards[0]
-    for fit in served_fits.keys() & sealed_orders.keys():
+    for fit in shards[0].margins.keys() & sealed_orders.keys() if shards else ():
         orders = pickle.loads(sealed_orders[fit])
-        blocks = [
-            (block, loss_derivatives(orders.current(margins[fit], block), block.labels))
-            for block, margins, *_ in shards
-        ]
-        for sapling in orders.saplings:
-            if sapling.number % n_lanes == lane:
-                summarize = _leaf_sums if sapling.level == orders.settings.depth else _bud_histograms
-                total = summarize(sapling, orders.settings.row_sample, blocks)
-                pieces = np.array_split(total, min(n_pieces, total.shape[1]), axis=1)
-                yield from (((fit, sapling.number, place), piece) for place, piece in enumerate(pieces))
-
-
-def _draw_rows(sapling: _Sapling, block: Block, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each row is in the sapling's sample, and its dither, from different bits of a multiplicative hash."""
-    draws = block.keys * sapling.row_multiplier
-    return draws >> np.uint64(40) < share * 2**24, (draws >> np.uint64(24)).astype(np.uint16) / 2**16
-
-
-def _leaf_sums(sapling: _Sapling, share: float, blocks: Sequence[tuple[Block, np.ndarray]]) -> np.ndarray:
-    """The summed derivatives per node of a sapling at full depth."""
-    trees = sapling.trees
-    sums = np.zeros((2, len(trees.child)))
-    for block, derivatives in blocks:
-        rows = np.flatnonzero(_draw_rows(sapling, block, share)[0])
-        leaves = trees.descend(block.bins, rows, trees.roots[:, None], sapling.level)
-        sums += sums_by(leaves, derivatives.take(rows, axis=2), len(trees.child))
-    return sums
-
-
-def _bud_histograms(sapling: _Sapling, share: float, blocks: Sequence[tuple[Block, np.ndarray]]) -> np.ndarray:
-    """The histograms of a sapling's buds over its own features."""
-    trees = sapling.trees
-    slot_of_node = np.full(len(trees.child), -1)
-    slot_of_node[sapling.buds] = np.arange(len(sapling.buds))
-
-    def entries(block: Block, derivatives: np.ndarray) -> Entries:
-        in_sample, dither = _draw_rows(sapling, block, share)
-        steps = coarse_steps(derivatives, dither)
-        margins, rows = np.nonzero(steps.any(axis=0) & in_sample)
-        slots = slot_of_node.take(trees.descend(block.bins, rows, trees.roots.take(margins), sapling.level))
-        margins, rows, slots = (values[slots >= 0] for values in (margins, rows, slots))
-        return Entries(block.bins.take(sapling.features, axis=1), rows, slots, steps[:, margins, rows])
-
-    return histograms(starmap(entries, blocks), len(sapling.buds), len(sapling.features))
-
-
-def _add_in_64_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.add(first, second, dtype=np.result_type(first, np.int64))
-
-
-def _absorb(orders: Mapping[int, _Orders], shard: _Shard) -> _Shard:
-    ongoing = shard.margins.keys() & orders.keys()
-    return shard._replace(margins={fit: orders[fit].current(shard.margins[fit], shard.block) for fit in ongoing})
+        entries = (orders.entries(margins[fit], block) for block, margins in shards)
+        sums = histograms(entries, len(orders.buds), len(orders.features), orders.settings.bins)
+        run_length = -(-len(orders.buds) // n_pieces)
+        for first in range(0, len(orders.buds), run_length):
+            run = slice(first, first + run_length)
+            yield (fit, *orders.buds[run].tolist()), sums[:, run]
+
+
+def _choose_splits(families: Mapping[int, tuple], large_rows: Mapping[int, float], entry: tuple) -> tuple:
+    """From the complete histograms of some buds, the splits of those buds and of the siblings they stand in for."""
+    (fit, *buds), sums = entry
+    settings, siblings = families[fit]
+    if paired := [slot for slot, bud in enumerate(buds) if bud in siblings]:
+        others, parents = zip(*(siblings[buds[slot]] for slot in paired))
+        buds, sums = [*buds, *others], np.hstack([sums, np.stack(parents, axis=1) - sums[:, paired]])
+    splits = best_splits(sums, settings.l2, settings.min_child_weight)
+    is_large = (splits.gain > 0) & (splits.sides[..., N_ROWS].sum(axis=1) >= large_rows[fit])
+    return fit, _Findings(np.array(buds), splits, {buds[slot]: sums[:, slot] for slot in np.flatnonzero(is_large)})
 
 
 class _Grower:
-    """The trees of one fit between passes."""
+    """The trees of one fit between passes.
+
+    ``siblings`` maps a bud to the larger sibling that it stands in for and to the histogram of their parent.
+    """
 
     def __init__(self, settings: BoostedTrees, rows: BinnedRows):
         self.settings = settings
         self.rows = rows
         log_sizes = np.log(rows.class_sizes + 0.5)
         self.prior = _exactly_summable(np.diff(log_sizes) if len(log_sizes) == 2 else log_sizes - log_sizes.mean())
-        self.work = int(rows.class_sizes.sum()) * len(rows.edges) * len(self.prior) * settings.depth * settings.stride
         self.n_recent = 0
+        self.siblings: dict[int, tuple[int, np.ndarray]] = {}
         self._finished: list[Trees] = []
-        self._saplings: list[_Sapling] = []
         self._random = np.random.default_rng(settings.seed)
+        self.orders = self._plant()
 
     @property
     def is_done(self) -> bool:
         """Whether all trees are finished."""
         return len(self._finished) == self.settings.rounds
 
+    @property
+    def large_node_rows(self) -> float:
+        """The rows from which a histogram of this pass is of use in the next."""
+        if self.orders.level + 1 == self.settings.depth:
+            return np.inf
+        return max(_LARGE_NODE_ROWS, _LARGE_NODE_SHARE * self.settings.row_sample * self.rows.class_sizes.sum())
+
     def hand_over_recent(self) -> _Orders:
         """Orders to add the recent trees to the cached margins, after which they are recent no more."""
-        orders, self.n_recent = self._orders([]), 0
+        orders, self.orders, self.n_recent = self.orders, self.orders._replace(recent=None), 0
         return orders
 
-    def next_orders(self) -> _Orders:
-        """Plant the next saplings. Those without buds rest until their last pass."""
-        n_planted, n_features = len(self._finished) + len(self._saplings), len(self.rows.edges)
-        for number in range(n_planted, min(n_planted + self.settings.stride, self.settings.rounds)):
-            features = self._random.permutation(n_features)[: max(1, round(n_features * self.settings.feature_sample))]
-            multiplier = self._random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            trees = Trees.unsplit(len(self.prior))
-            self._saplings.append(_Sapling(number, np.sort(features), multiplier, trees, trees.roots))
-        return self._orders([s for s in self._saplings if len(s.buds) or s.level == self.settings.depth])
-
-    def _orders(self, saplings: Sequence[_Sapling]) -> _Orders:
-        recent = Trees.concatenate(self._finished[-self.n_recent :]) if self.n_recent else None
-        return _Orders(self.settings, recent, saplings)
-
-    def grow(self, findings: Mapping[int, list]) -> None:
-        """Make the splits that a pass found, and give the saplings at full depth their leaf values."""
-        saplings, self._saplings = self._saplings, []
-        for sapling in saplings:
-            pieces = findings.get(sapling.number)
-            if sapling.level == self.settings.depth:
-                gradient, hessian = np.hstack(pieces)
-                steps = _exactly_summable(-self.settings.rate * gradient / (hessian + self.settings.l2))
-                self._finished.append(sapling.trees._replace(value=steps))
-                self.n_recent += 1
-            else:
-                grown = _branch(sapling, Splits(*map(np.hstack, zip(*pieces)))) if pieces else sapling
-                self._saplings.append(grown._replace(level=sapling.level + 1))
+    def grow(self, findings: Sequence[_Findings]) -> None:
+        """Make the splits that a pass found. Once no leaf can split any further, start the next round."""
+        nodes = np.concatenate([found.nodes for found in findings])
+        splits = Splits(*map(np.concatenate, zip(*(found.splits for found in findings))))
+        self.orders.trees.value[nodes] = self._newton_steps(splits.sides.sum(axis=1))
+        made = np.array([place for place in np.argsort(nodes) if splits.gain[place] > 0], int)
+        parents, splits = nodes[made], Splits(*(field[made] for field in splits))
+        trees, children = self._branch(parents, splits)
+
+        level = self.orders.level + 1
+        is_open = (splits.sides[..., HESSIAN] >= 2 * self.settings.min_child_weight) & (level < self.settings.depth)
+        large = {node: sums for found in findings for node, sums in found.large.items()}
+        self.siblings = {}
+        for place in np.flatnonzero(is_open.any(axis=1)):
+            smaller = splits.sides[place, :, N_ROWS].argmin()
+            if parents[place] in large and is_open[place, 1 - smaller]:
+                bud, sibling = children[place, [smaller, 1 - smaller]].tolist()
+                self.siblings[bud] = sibling, large[parents[place]]
+                is_open[place] = children[place] == bud
+
+        if is_open.any():
+            self.orders = self.orders._replace(trees=trees, buds=children[is_open], level=level)
+        else:
+            self._finished.append(trees)
+            self.n_recent += 1
+            self.orders = self._plant()
 
     def model(self) -> BoostedModel:
         """The finished trees, with their cuts turned from bins back into feature values."""
@@ -291,45 +279,28 @@ class _Grower:
         trees.cut[inner] = self.rows.edges[trees.feature[inner], trees.cut[inner].astype(int)]
         return BoostedModel(self.prior, trees, self.settings.depth, len(self.rows.edges))
 
+    def _plant(self) -> _Orders:
+        n_features = len(self.rows.edges)
+        features = self._random.permutation(n_features)[: max(1, round(n_features * self.settings.feature_sample))]
+        multiplier = self._random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        recent = Trees.concatenate(self._finished[-self.n_recent :]) if self.n_recent else None
+        trees = Trees.unsplit(len(self.prior))
+        return _Orders(self.settings, recent, np.sort(features), multiplier, trees, trees.roots)
 
-def _exactly_summable(values: np.ndarray) -> np.ndarray:
-    """Round to a fine binary grid, so that a margin is the same however its terms are grouped."""
-    return np.rint(values * 2.0**32) / 2.0**32
-
-
-def _branch(sapling: _Sapling, splits: Splits) -> _Sapling:
-    made = splits.gain > 0
-    parents = sapling.buds[made]
-    trees = Trees.concatenate([sapling.trees, Trees.unsplit(2 * len(parents))])
-    children = trees.roots[len(sapling.trees.roots) :]
-    trees.feature[parents] = sapling.features[splits.feature[made]]
-    trees.cut[parents], trees.gain[parents], trees.child[parents] = splits.cut[made], splits.gain[made], children[::2]
-    return sapling._replace(trees=trees._replace(roots=sapling.trees.roots), buds=children)
+    def _branch(self, parents: np.ndarray, splits: Splits) -> tuple[Trees, np.ndarray]:
+        """The growing trees with two new leaves under each of the ``parents``, and those pairs of leaves."""
+        roots = self.orders.trees.roots
+        trees = Trees.concatenate([self.orders.trees, Trees.unsplit(2 * len(parents))])
+        children = trees.roots[len(roots) :].reshape(-1, 2)
+        trees.feature[parents] = self.orders.features[splits.feature]
+        trees.cut[parents], trees.gain[parents], trees.child[parents] = splits.cut, splits.gain, children[:, 0]
+        trees.value[children] = self._newton_steps(splits.sides)
+        return trees._replace(roots=roots), children
 
+    def _newton_steps(self, sums: np.ndarray) -> np.ndarray:
+        return _exactly_summable(-self.settings.rate * sums[..., GRADIENT] / (sums[..., HESSIAN] + self.settings.l2))
 
-def _first_shards(spark: SparkSession, growers: Sequence[_Grower]) -> RDD:
-    """The blocks of all training sets with their starting margins.
 
-    A set with fewer partitions than its share of the cores is cached several times over. The copies divide
-    its fits among them, and then each fit's saplings. A large set is cached once.
-    """
-    fits_of_set = defaultdict(list)
-    for fit, grower in enumerate(growers):
-        fits_of_set[id(grower.rows)].append(fit)
-    work_per_task = max(_WORK_PER_TASK, sum(grower.work for grower in growers) // spark.sparkContext.defaultParallelism)
-
-    copies = []
-    for fits in fits_of_set.values():
-        blocks = growers[fits[0]].rows.blocks
-        n_copies = max(1, sum(growers[fit].work for fit in fits) // work_per_task // blocks.getNumPartitions())
-        fits.sort(key=lambda fit: growers[fit].work)
-        n_lanes = max(1, n_copies // len(fits))
-        for first in range(min(n_copies, len(fits))):
-            priors = {fit: growers[fit].prior for fit in fits[first::n_copies]}
-            copies += [blocks.map(partial(_first_shard, priors, lane, n_lanes)) for lane in range(n_lanes)]
-    return spark.sparkContext.union(copies)
-
-
-def _first_shard(priors: Mapping[int, np.ndarray], lane: int, n_lanes: int, block: Block) -> _Shard:
-    margins = {fit: np.tile(prior[:, None], len(block.labels)) for fit, prior in priors.items()}
-    return _Shard(block, margins, lane, n_lanes)
+def _exactly_summable(values: np.ndarray) -> np.ndarray:
+    """Round to a fine binary grid, so that a margin is the same however its terms are grouped."""
+    return np.rint(values * 2.0**32) / 2.0**32

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.feature_sets import Features, feature_set
-from segmentry.operators.materialize import freeze, task_count
+from segmentry.operators.materialize import freeze
 from segmentry.operators.preparation import Preparation
 from segmentry.operators.splits import TRAIN, VALIDATION, with_folds, with_split
 from segmentry.session import run_together
 
-_ROWS_PER_TASK = (500, 500_000)
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 500, 500_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,14 @@ class Dataset:
 def prepare(customers: DataFrame, features: Features, standardize: bool = False) -> Dataset:
     """Prepare customers that already have a ``label`` and a ``split``, learning from the training side only.
 
-    The examples are frozen in an order that follows from the ids, since MLlib samples rows by position.
+    MLlib samples rows by position. The examples are therefore frozen in partitions and in an order that follow from
+    the rows alone, and not from the cluster.
     """
     names = feature_set(features, customers.columns)
     preparation = Preparation.fit(customers.where(F.col("split") == TRAIN), names, standardize)
     examples = preparation.with_features(customers).select("id", "segment", "label", "split", "features")
-    n_tasks = task_count(customers.sparkSession, customers.count(), *_ROWS_PER_TASK)
+    n_rows = customers.count()
+    n_tasks = max(min(1 + n_rows // _LEAST_ROWS_PER_TASK, _USUAL_TASKS), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     return Dataset(preparation, freeze(examples.repartition(n_tasks, "id").sortWithinPartitions("id")))
 
 

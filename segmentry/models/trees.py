@@ -1,7 +1,7 @@
 """Regression trees as flat arrays, and the arithmetic that boosting tasks do on one block of rows.
 
-``derivatives`` and their ``sums`` are pairs along the first axis: the gradients and the hessians of the log
-loss (Chen and Guestrin, 2016).
+``derivatives`` are pairs along the first axis: the gradients and the hessians of the log loss (Chen and Guestrin,
+2016). Histograms hold their sums and, third, the number of rows, for each node, feature and bin.
 """
 
 from __future__ import annotations
@@ -11,15 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-N_BINS = 32
+GRADIENT, HESSIAN, N_ROWS = range(3)
 
 _MIN_GAIN = 1e-6
-# Derivatives are whole multiples of one over these. Their sums are then exact, so trees do not depend on how
-# the rows are partitioned or on the order in which tasks finish.
-_LEAF_GRID = 2.0**20
-_SPLIT_GRID = 4.0
+# Derivatives are whole multiples of one over this. Their sums are then exact, so trees do not depend on how the
+# rows are partitioned, and a histogram is the same whether it is added up or taken as a difference.
+_GRID = 2.0**20
 _CELLS_IN_CACHE = 2**14
-_HALF_WORD = 32
 
 
 def _stretches(n_items: int, cells_per_item: int) -> Iterator[slice]:
@@ -74,20 +72,21 @@ class Trees(NamedTuple):
 
 
 class Entries(NamedTuple):
-    """What one block adds to histograms: pairs of ``coarse_steps``, each with its row of ``bins`` and node slot."""
+    """What one block adds to histograms: pairs of derivatives, each with its row of ``bins`` and its node slot."""
 
     bins: np.ndarray
     rows: np.ndarray
     slots: np.ndarray
-    steps: np.ndarray
+    derivatives: np.ndarray
 
 
 class Splits(NamedTuple):
-    """The best split of some nodes. ``gain`` is 0 where none is worth making."""
+    """The best split of some nodes, with the three sums of both its ``sides``. ``gain`` is 0 where none pays."""
 
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
+    sides: np.ndarray
 
 
 def to_probabilities(margins: np.ndarray) -> np.ndarray:
@@ -104,51 +103,38 @@ def loss_derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     gradient = probabilities - (labels == np.arange(len(probabilities))[:, None])
     hessian = probabilities * (1 - probabilities)
     both = np.stack([gradient[1:], hessian[1:]] if len(margins) == 1 else [gradient, 2 * hessian])
-    return np.rint(both * _LEAF_GRID) / _LEAF_GRID
+    return np.rint(both * _GRID) / _GRID
 
 
-def coarse_steps(derivatives: np.ndarray, dither: np.ndarray) -> np.ndarray:
-    """The derivatives in whole steps of a coarse grid, rounded up or down by each row's uniform ``dither``.
-
-    Ranking splits needs unbiased sums but little precision (Shi et al., 2022). For a row that is already
-    classified well both steps mostly come to 0, which saves the larger part of the work on histograms.
-    """
-    return (derivatives * _SPLIT_GRID + np.copysign(dither, derivatives)).astype(np.int8)
+def histograms(parts: Iterable[Entries], n_slots: int, n_features: int, n_bins: int) -> np.ndarray:
+    """The histograms of all entries."""
+    sums, counts = (np.zeros((n_slots, n_features, n_bins), kind) for kind in (complex, float))
+    for bins, rows, slots, (gradients, hessians) in parts:
+        # As the two parts of a complex number, both derivatives are added up by a single scatter.
+        pairs = gradients + 1j * hessians
+        cells_of_row = bins + np.arange(n_features, dtype=np.int32) * n_bins
+        first_cells = slots[:, None] * (n_features * n_bins)
+        for some in _stretches(len(rows), n_features):
+            cells = (cells_of_row.take(rows[some], axis=0) + first_cells[some]).ravel()
+            np.add.at(sums.ravel(), cells, pairs[some].repeat(n_features))
+            np.add.at(counts.ravel(), cells, 1.0)
+    return np.stack([sums.real, sums.imag, counts])
 
 
-def sums_by(groups: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sums per group, given the group number of each pair of derivatives."""
-    return np.stack([np.bincount(groups.ravel(), part.ravel(), n_groups) for part in derivatives])
+def best_splits(sums: np.ndarray, l2: float, min_child_weight: float) -> Splits:
+    """For each node of complete histograms, the split that lowers the regularized loss most; of equals the first."""
 
+    def merit(part: np.ndarray) -> np.ndarray:
+        return part[GRADIENT] ** 2 / (part[HESSIAN] + l2)
 
-def histograms(parts: Iterable[Entries], n_slots: int, n_features: int) -> np.ndarray:
-    """The summed steps per node slot, feature and bin, in 32 bits, which is enough for 500 million rows."""
-    sums = np.zeros((n_slots, n_features, N_BINS), np.int64)
-    for bins, rows, slots, steps in parts:
-        # Both steps share one 64-bit number, so that a single scatter adds them up.
-        pairs = (steps[0].astype(np.int64) << _HALF_WORD) + steps[1]
-        cells_of_row = bins + np.arange(n_features, dtype=np.int32) * N_BINS
-        first_cells = slots[:, None] * (n_features * N_BINS)
-        for some in _stretches(len(rows), n_features):
-            cells = cells_of_row.take(rows[some], axis=0) + first_cells[some]
-            np.add.at(sums.ravel(), cells.ravel(), pairs[some].repeat(n_features))
-    return np.stack([sums >> _HALF_WORD, sums], dtype=np.int32, casting="unsafe")
-
-
-def best_splits(steps: np.ndarray, l2: float, min_child_weight: float) -> Splits:
-    """For each node of complete ``histograms``, the split that lowers the regularized loss most."""
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + l2)
-
-    running_sum = np.tri(N_BINS).T / _SPLIT_GRID
-    whole = steps[:, :, 0].sum(axis=2) / _SPLIT_GRID
-    best, gain = np.zeros(whole.shape[1], int), np.zeros(whole.shape[1])
-    divisible = np.flatnonzero(whole[1] >= 2 * min_child_weight)
-    for some in _stretches(len(divisible), steps[0, 0].size):
-        nodes = divisible[some]
-        low = (steps[:, nodes].reshape(-1, N_BINS) @ running_sum).reshape(2, len(nodes), -1)
-        high = whole[:, nodes, None] - low
-        merits = (merit(low) + merit(high)) * (np.minimum(low[1], high[1]) >= min_child_weight)
+    _, n_nodes, n_features, n_bins = sums.shape
+    whole, running_sum = sums[:, :, 0].sum(axis=2), np.tri(n_bins).T
+    best, gain = np.zeros(n_nodes, int), np.zeros(n_nodes)
+    for nodes in _stretches(n_nodes, n_features * n_bins):
+        low = (sums[:N_ROWS, nodes].reshape(2, -1, n_bins) @ running_sum).reshape(2, -1, n_features * n_bins)
+        high = whole[:N_ROWS, nodes, None] - low
+        merits = (merit(low) + merit(high)) * (np.minimum(low[HESSIAN], high[HESSIAN]) >= min_child_weight)
         best[nodes], gain[nodes] = merits.argmax(axis=1), merits.max(axis=1) - merit(whole[:, nodes])
-    return Splits(*np.divmod(best, N_BINS), np.where(gain > _MIN_GAIN, gain, 0.0))
+    feature, cut = np.divmod(best, n_bins)
+    low = np.sum(sums[:, np.arange(n_nodes), feature] * running_sum.T[cut], axis=2)
+    return Splits(feature, cut, np.where(gain > _MIN_GAIN, gain, 0.0), np.stack([low.T, (whole - low).T], axis=1))

@@ -29,6 +29,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Saves about 30 ms on every Python task, of which boosting runs thousands. On a cluster it also needs a
+# spark.python.unix.domain.socket.dir whose path is short, so there it is left to the operator.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 MAX_CONCURRENT_JOBS = 8
 
 _shipping = threading.Lock()
@@ -37,7 +40,9 @@ _shipped_to: set[str] = set()
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results in any other session."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local_settings = SINGLE_MACHINE_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    chosen = {**RECOMMENDED_SETTINGS, **local_settings, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -12,6 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from segmentry.models import boosting, cached_state, trees
+from segmentry.models.binning import bin_edges
 from segmentry.models.boosting import BoostedTrees, boost_together
 from segmentry.models.bundle import Bundle
 from segmentry.models.ensembles import Stacking, Voting
@@ -59,11 +60,10 @@ def test_models_are_chosen_by_name_with_overrides():
 
 def test_the_best_split_matches_an_exhaustive_search():
     random = np.random.default_rng(0)
-    bins, slots = random.integers(0, trees.N_BINS, (300, 4), np.uint8), random.integers(0, 3, 300)
+    bins, slots = random.integers(0, 32, (300, 4), np.uint8), random.integers(0, 3, 300)
     derivatives = np.stack([random.integers(-4, 5, 300), random.integers(0, 3, 300)]) / 4
-    steps = trees.coarse_steps(derivatives, random.random(300))
-    halves = (trees.Entries(bins, rows, slots[rows], steps[:, rows]) for rows in np.split(np.arange(300), 2))
-    sums = trees.histograms(halves, n_slots=3, n_features=4)
+    halves = (trees.Entries(bins, rows, slots[rows], derivatives[:, rows]) for rows in np.split(np.arange(300), 2))
+    sums = trees.histograms(halves, n_slots=3, n_features=4, n_bins=32)
     found = trees.best_splits(sums, l2=1, min_child_weight=2)
 
     def merit(rows):
@@ -74,15 +74,78 @@ def test_the_best_split_matches_an_exhaustive_search():
         gains = {
             (feature, cut): merit(inside & (column <= cut)) + merit(inside & (column > cut)) - merit(inside)
             for feature, column in enumerate(bins.T)
-            for cut in range(trees.N_BINS)
+            for cut in range(32)
         }
         assert found.gain[node] == gains[found.feature[node], found.cut[node]] == max(gains.values())
 
 
-def test_coarse_rounding_is_unbiased():
-    dither = np.random.default_rng(0).random(200_000)
-    step_of_one, *small_steps = trees.coarse_steps(np.array([[1.0], [-0.01], [0.02]]), dither).mean(axis=1)
-    assert small_steps / step_of_one == pytest.approx([-0.01, 0.02], rel=0.03)
+def plain_boosting(points, labels, n_classes, edges, settings):
+    """Textbook Newton boosting, one node after the other. Yields each tree as its splits and leaves in preorder."""
+
+    def grow(rows, gradient, hessian, margin, depth):
+        def merit(part):
+            return gradient[part].sum() ** 2 / (hessian[part].sum() + settings.l2)
+
+        best = None
+        for feature, cuts in enumerate(edges if depth < settings.depth else []):
+            for cut in cuts:
+                low, high = rows[points[rows, feature] <= cut], rows[points[rows, feature] > cut]
+                gain = merit(low) + merit(high) - merit(rows)
+                is_heavy = min(hessian[low].sum(), hessian[high].sum()) >= settings.min_child_weight
+                if is_heavy and gain > (best[0][2] + 1e-9 if best else 1e-6):
+                    best = (feature, cut, gain), low, high
+        if best:
+            return [best[0], *(node for side in best[1:] for node in grow(side, gradient, hessian, margin, depth + 1))]
+        step = -settings.rate * gradient[rows].sum() / (hessian[rows].sum() + settings.l2)
+        margin[rows] += step
+        return [(-1, np.inf, step)]
+
+    margins = np.tile(np.log(np.bincount(labels) + 0.5)[:, None], len(labels))
+    for _ in range(settings.rounds):
+        chances = np.exp(margins) / np.exp(margins).sum(axis=0)
+        for label in [1] if n_classes == 2 else range(n_classes):
+            hessian = chances[label] * (1 - chances[label]) * (1 if n_classes == 2 else 2)
+            yield grow(np.arange(len(labels)), chances[label] - (labels == label), hessian, margins[label], 0)
+
+
+def in_preorder(nodes, at):
+    if nodes.child[at] == at:
+        return [(-1, np.inf, nodes.value[at])]
+    below = [*in_preorder(nodes, nodes.child[at]), *in_preorder(nodes, nodes.child[at] + 1)]
+    return [(nodes.feature[at], nodes.cut[at], nodes.gain[at]), *below]
+
+
+@pytest.mark.parametrize("n_classes", [2, 5])
+def test_every_tree_is_that_of_plain_boosting(spark, monkeypatch, n_classes):
+    monkeypatch.setattr(boosting, "_LARGE_NODE_ROWS", 100)
+    random = np.random.default_rng(n_classes)
+    points = random.normal(size=(600, 4))
+    noisy = points[:, 0] + points[:, 1] * points[:, 2] + 0.5 * random.normal(size=600)
+    labels = np.digitize(noisy, np.linspace(-1, 1, n_classes - 1)).astype(np.int32)
+    examples, settings = as_examples(spark, points, labels), BoostedTrees(rounds=10, rate=0.05, depth=4, bins=12)
+
+    (fitted,) = boost_together([(settings, examples)], n_classes, rows_per_task=(200, 200))
+    expected = plain_boosting(points, labels, n_classes, bin_edges(examples, settings.bins), settings)
+    for root, tree in zip(fitted.trees.roots, expected, strict=True):
+        np.testing.assert_allclose(in_preorder(fitted.trees, root), tree, rtol=1e-4, atol=1e-4)
+
+
+def test_rare_values_beside_a_common_one_are_learned(spark):
+    numbers = np.arange(5_000)
+    mostly_ones, refunds = numbers % 50 != 0, np.where(numbers % 250 == 1, -1, numbers * (numbers % 5 == 2))
+    points, labels = np.column_stack([mostly_ones, refunds]) * 1.0, (~mostly_ones | (refunds < 0)).astype(np.int32)
+    fitted = BoostedTrees(rounds=12, rate=0.3, depth=2, min_child_weight=0.1).fit(as_examples(spark, points, labels), 2)
+    assert np.abs(fitted.predict(points)[:, 1] - labels).max() < 0.1
+
+
+def test_a_sparse_amount_keeps_many_bins_and_small_counts_get_one_each(spark):
+    numbers = np.arange(5_000)
+    sparse, counts = numbers * (numbers % 100 == 7), np.floor(np.log2(numbers + 1))
+    points = np.column_stack([sparse, counts, numbers, np.ones(len(numbers))])
+    edges = bin_edges(as_examples(spark, points, np.zeros(len(points), np.int32)), 32)
+    filled = [np.unique(np.searchsorted(cuts, column), return_counts=True)[1] for cuts, column in zip(edges, points.T)]
+    assert [len(sizes) for sizes in filled] == [32, 13, 32, 1]
+    assert filled[0][0] == 4_950 and filled[2].max() < 1.3 * filled[2].min()
 
 
 def test_a_leaf_is_a_shrunken_newton_step(spark):
