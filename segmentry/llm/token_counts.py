@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from segmentry.llm.vocabularies import share_vocabulary
 # The pre-tokenization pattern that goes with GPT-2 style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CROSSING_RULES = ("first", "last", "proportional")
+_VAST_BLANK = 2**18
 _RESULTS = "n_tokens long, sections array<struct<start: long, end: long, tokens: double, n_crossing: int>>"
 
 
@@ -37,6 +39,13 @@ def _encoder(rank_file: bytes, pattern: str) -> tuple[tiktoken.Encoding, np.ndar
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), widths
 
 
+def _encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a whole text. Only a vast run of white space is cut, as it would overflow the encoder's stack."""
+    cuts = [end for end in range(_VAST_BLANK, len(text), _VAST_BLANK) if text[end - _VAST_BLANK : end].isspace()]
+    parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+    return np.concatenate([encoder.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+
 def tokens_before(text: str, token_widths: np.ndarray, borders: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """For each character offset in ``borders``: the tokens allotted to the text before it, and the token it cuts.
 
@@ -85,7 +94,7 @@ def count_tokens(
         encoder, widths = _encoder(vocabulary.value, pattern)
         totals, found = [], []
         for own_spans, text in zip(spans.to_pylist(), texts.to_pylist()):
-            tokens = encoder.encode_to_numpy(text, disallowed_special=())
+            tokens = _encode(encoder, text)
             borders = _borders(text, unit, own_spans)
             totals.append(len(tokens))
             found.append((borders, *tokens_before(text, widths[tokens], borders, rule)))

@@ -65,6 +65,11 @@ def test_odd_sections_are_cut_to_the_text():
     assert [[section.tokens for section in row.sections] for row in rows] == [[2, 0, 0, 1], [], [0]]
 
 
+def test_millions_of_letters_or_spaces_in_a_row_are_counted():
+    counted = count_tokens(numbered("a" * 2_000_000, " " * 2_000_000 + "a"), vocabulary_path(RANK_FILE))
+    assert [row.n_tokens for row in counted.orderBy("doc_id").collect()] == [500_000, 2_000_000]
+
+
 def test_unknown_rules_and_units_are_rejected():
     for options in ({"rule": "coin"}, {"sections": "chapter"}):
         with pytest.raises(ValueError):
