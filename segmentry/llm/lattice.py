@@ -12,7 +12,6 @@ which is 0 on a best path. Losses are therefore all that the backward A* search
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -23,8 +22,7 @@ import pyarrow.compute as pc
 from segmentry.llm.batches import offsets_of, spans
 from segmentry.llm.piece_model import PieceModel
 
-Arrivals = list[list[tuple[int, int, float]]]
-"""For each byte of a word the edges that end after it, shortest first: their start, piece and loss."""
+_SPARE_HYPOTHESES = 256
 
 
 @dataclass(frozen=True)
@@ -75,20 +73,14 @@ class Lattice:
         lengths = np.diff(self.path_offsets)[words]
         return self.path[spans(self.path_offsets[words], lengths)], offsets_of(lengths)
 
-    def arrivals(self, words: np.ndarray) -> dict[int, Arrivals]:
-        """The edges of some distinct words, with positions counted within each word."""
-        firsts, lengths = self.word_offsets[words], np.diff(self.word_offsets)[words]
-        word_at = np.full(self.word_offsets[-1], -1)
-        word_at[spans(firsts, lengths)] = np.repeat(words, lengths)
-        edges = np.flatnonzero(word_at[self.starts] >= 0)
-        owners = word_at[self.starts[edges]]
-        starts, ends = (positions[edges] - self.word_offsets[owners] for positions in (self.starts, self.ends))
-
-        found = {word: [[] for _ in range(length)] for word, length in zip(words.tolist(), lengths.tolist())}
-        columns = (owners, starts, ends, self.pieces[edges], self.losses[edges])
-        for word, start, end, piece, loss in zip(*(column.tolist() for column in columns)):
-            found[word][end - 1].append((start, piece, loss))
-        return found
+    def backward_search(self, words: np.ndarray) -> BackwardSearch:
+        """Index the edges of some distinct words by their ends."""
+        is_wanted = np.zeros(self.word_offsets[-1], bool)
+        is_wanted[spans(self.word_offsets[words], np.diff(self.word_offsets)[words])] = True
+        chosen = np.flatnonzero(is_wanted[self.starts])
+        chosen = chosen[np.argsort(self.ends[chosen], kind="stable")]
+        edges = np.asarray(np.rec.fromarrays([self.starts[chosen], self.pieces[chosen], self.losses[chosen]]))
+        return BackwardSearch(self.word_offsets, edges, np.cumsum(np.bincount(self.ends[chosen])))
 
 
 def _losses(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
@@ -105,23 +97,41 @@ def _losses(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, is_cut: np
     return forward[ends] - (forward[origins] + scores)
 
 
-def best_paths(words: Sequence[Arrivals]) -> Iterator[tuple[float, list[list[int]]]]:
-    """Backward A*: all paths through a sequence of words, best first, as their loss and each word's pieces.
-
-    Of equally ranked hypotheses the latest is taken, so that ties do not widen the search.
-    """
-    turns = count(0, -1)
-    agenda = [(0.0, next(turns), len(words), 0, None)]
-    while agenda:
-        loss, _, word, position, taken = heapq.heappop(agenda)
-        if word == position == 0:
-            path = [[] for _ in words]
-            while taken:
-                word, piece, taken = taken
-                path[word].append(piece)
-            yield loss, path
-            continue
-        if position == 0:
-            word, position = word - 1, len(words[word - 1])
-        for start, piece, edge_loss in words[word][position - 1]:
-            heapq.heappush(agenda, (loss + edge_loss, next(turns), word, start, (word, piece, taken)))
+@dataclass(frozen=True)
+class BackwardSearch:
+    """``edges`` hold a start, a piece and a loss, ordered by end and length. ``n_ended`` counts them by position."""
+
+    word_offsets: np.ndarray
+    edges: np.ndarray
+    n_ended: np.ndarray
+
+    def best_paths(self, words: np.ndarray, n_best: int) -> list[tuple[float, list[list[int]]]]:
+        """A*: the best paths through a sequence of words, best first, as their loss and the pieces of each word.
+
+        Of equally ranked hypotheses the latest is taken, so that ties do not widen the search. Since ranks are
+        exact, a hypothesis outside the best ``n_best`` can be dropped without losing a result.
+        """
+        firsts, stops = self.word_offsets[words].tolist(), self.word_offsets[words + 1].tolist()
+        turns, found = count(0, -1), []
+        agenda = [(0.0, next(turns), len(words), None, None)]
+        while agenda and len(found) < n_best:
+            loss, _, word, position, taken = heapq.heappop(agenda)
+            if position is None or position == firsts[word]:
+                if word == 0:
+                    found.append((loss, _pieces_per_word(taken, len(words))))
+                    continue
+                word, position = word - 1, stops[word - 1]
+            for start, piece, edge_loss in self.edges[self.n_ended[position - 1] : self.n_ended[position]].tolist():
+                heapq.heappush(agenda, (loss + edge_loss, next(turns), word, start, (word, piece, taken)))
+            if len(agenda) > n_best + _SPARE_HYPOTHESES:
+                agenda = heapq.nsmallest(n_best, agenda)
+        return found
+
+
+def _pieces_per_word(taken: tuple | None, n_words: int) -> list[list[int]]:
+    """Unroll a hypothesis, which is a chain of a word's place, a piece and the rest of the chain."""
+    path = [[] for _ in range(n_words)]
+    while taken:
+        word, piece, taken = taken
+        path[word].append(piece)
+    return path

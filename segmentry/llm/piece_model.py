@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ class PieceModel:
     scores: np.ndarray
     byte_pieces: np.ndarray
     adds_space: bool
+    is_seam: np.ndarray
+    """At ``256 * first + second``, whether no piece holds these two bytes side by side."""
     branches: pd.Index
     """``256 * node + byte`` for every node of the trie but the root, node 0, in the order of their numbers."""
     node_pieces: np.ndarray
@@ -51,7 +54,7 @@ class PieceModel:
 
 @lru_cache(maxsize=2)
 def load_piece_model(model_file: bytes) -> PieceModel:
-    """Read a unigram or BPE model that has byte fallback and whose pieces stay within words."""
+    """Read a unigram or BPE model that has byte fallback."""
     source = SentencePieceProcessor(model_proto=model_file)
     spellings, ordinary, byte_pieces = [], [], np.full(256, -1, np.int32)
     for piece in range(source.get_piece_size()):
@@ -64,10 +67,11 @@ def load_piece_model(model_file: bytes) -> PieceModel:
         else:
             spellings.append(name.replace(SPACE_MARK, " ").encode())
             ordinary.append(piece)
-    if byte_pieces.min() < 0 or any(b" " in spellings[piece].lstrip(b" ") for piece in ordinary):
-        raise ValueError("the model must have byte fallback, and no piece may span two words")
+    if byte_pieces.min() < 0:
+        raise ValueError("the model has no byte fallback, so not every text could be decoded again")
 
-    branches, node_pieces = {}, {}
+    branches, node_pieces, is_seam = {}, {}, np.ones(256 * 256, bool)
+    is_seam[[256 * first + second for piece in ordinary for first, second in pairwise(spellings[piece])]] = False
     for piece in ordinary:
         node = 0
         for byte in spellings[piece]:
@@ -84,6 +88,7 @@ def load_piece_model(model_file: bytes) -> PieceModel:
         scores=np.round(scores / _SCORE_STEP) * _SCORE_STEP,
         byte_pieces=byte_pieces,
         adds_space=source.normalize("a").startswith(SPACE_MARK),
+        is_seam=is_seam,
         branches=pd.Index(list(branches)),
         node_pieces=np.array([node_pieces.get(node, -1) for node in range(len(branches) + 1)], np.int32),
     )

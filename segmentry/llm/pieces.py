@@ -1,14 +1,15 @@
 """SentencePiece encoding with N-best segmentation, and decoding.
 
-No piece spans two words, so the lattice of a text is a chain of word lattices, and each distinct word of a slice of
-texts is worked out once. The n best paths through a text can leave the best one only in the n - 1 words with the
-cheapest detours, so the backward search needs to visit just those, however long the text is.
+A text is cut into words wherever no piece could reach across: before a space, and around most punctuation, digits
+and Chinese characters. Its lattice is the chain of their lattices, and each distinct word of a slice of texts is
+worked out once. The n best paths through a text can leave the best one only in the n - 1 words with the cheapest
+detours, so the backward search needs to visit just those, however long the text is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from segmentry.functions.columns import as_column
 from segmentry.llm.batches import as_lists, map_rows, offsets_of
 from segmentry.llm.columns import whole_text
-from segmentry.llm.lattice import Lattice, best_paths
+from segmentry.llm.lattice import Lattice
 from segmentry.llm.piece_model import PieceModel, load_piece_model
 from segmentry.llm.vocabularies import share_vocabulary
 
 _EDIT = "struct<start: int, length: int, piece_ids: array<int>>"
-_ENCODED = f"piece_ids array<int>, segmentations array<struct<score: double, edits: array<{_EDIT}>>>"
+_SEGMENTATION = f"struct<score: double, edits: array<{_EDIT}>>"
+_ENCODED = f"piece_ids array<int>, segmentations array<{_SEGMENTATION}>, round_trips boolean"
 
 
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -36,15 +38,21 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, keep: Seque
     one that merging would reach, but it decodes to the same text.
 
     Texts are not normalised and unknown characters become byte pieces, so decoding gives back every text exactly.
+    Each row is decoded on the spot, and ``round_trips`` records that this held.
+
     A null or empty text has one segmentation, without pieces. Rows are encoded one by one, without a shuffle, so
     null ids and repeats make no difference, and ties always fall the same way. No start or end piece is added.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     vocabulary = share_vocabulary(docs.sparkSession, model_file)
-    return map_rows(
-        docs, keep, [whole_text()], _ENCODED, lambda texts: encode(texts, load_piece_model(vocabulary.value), n_best)
-    )
+
+    def encode_and_verify(texts: pa.Array) -> tuple:
+        model = load_piece_model(vocabulary.value)
+        ids, ranked = encode(texts, model, n_best)
+        return ids, ranked, pc.equal(texts, pa.array(decode(ids, model), texts.type))
+
+    return map_rows(docs, keep, [whole_text()], _ENCODED, encode_and_verify)
 
 
 def segmentation(rank: Column | int) -> Column:
@@ -80,24 +88,23 @@ def encode(texts: pa.Array, model: PieceModel, n_best: int) -> tuple[pa.Array, l
     detours, varied = lattice.least_detour[words], []
     for first, stop in pairwise(text_offsets):
         varied.append(first + np.sort(np.argsort(detours[first:stop], kind="stable")[: n_best - 1]))
-    arrivals = lattice.arrivals(np.unique(words[np.concatenate(varied)]))
+    search = lattice.backward_search(np.unique(words[np.concatenate(varied)]))
 
     ranked = []
     for places, (first_id, stop_id) in zip(varied, pairwise(id_offsets[text_offsets].tolist())):
         score, starts = model.scores[ids[first_id:stop_id]].sum(), (id_offsets[places] - first_id).tolist()
-        paths = list(islice(best_paths([arrivals[word] for word in words[places].tolist()]), n_best))
+        paths = search.best_paths(words[places], n_best)
         ranked.append([(score - loss, _edits(starts, paths[0][1], path)) for loss, path in paths])
     return as_lists(np.diff(id_offsets[text_offsets]), ids), ranked
 
 
 def _words(texts: pa.Array, model: PieceModel) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and at which word each text starts."""
+    """The words of all texts, and at which word each text starts."""
     prefix = b" " if model.adds_space else b""
     spaced = [text and prefix + text for text in texts.cast(pa.binary()).to_pylist()]
     data, text_starts = b"".join(spaced), offsets_of([len(text) for text in spaced])
-    is_space = np.frombuffer(data, np.uint8) == ord(" ")
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = is_space[1:] & ~is_space[:-1]
+    codes, is_border = np.frombuffer(data, np.uint8).astype(np.uint16), np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = model.is_seam.take(256 * codes[:-1] + codes[1:])
     is_border[text_starts] = True
     borders = np.flatnonzero(is_border)
     buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.llm import settings
-from segmentry.llm.columns import whole_text
+from segmentry.llm.columns import identity, whole_text
 from segmentry.llm.context_mixing import ContextMixingModel
 from segmentry.llm.embedding_dedup import embedding_groups
 from segmentry.llm.license_rules import RULES
@@ -20,6 +20,7 @@ from segmentry.llm.substring_dedup import remove_repeats
 from segmentry.llm.token_counts import count_tokens
 from segmentry.llm.unigrams import UnigramModel
 from segmentry.llm.vocabularies import vocabulary_path
+from segmentry.operators.joins import lookup_join, one_per_key
 from segmentry.operators.materialize import spread
 from segmentry.sources.tables import read_table
 
@@ -81,11 +82,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under context mixing and under unigrams, both fitted on four fifths."""
     is_held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
-    docs = spread(_documents(spark, data_dir)).withColumn("held_out", is_held_out)
+    key = identity()
+    docs = spread(_documents(spark, data_dir)).withColumns({"held_out": is_held_out, **key})
     training = docs.where(~F.col("held_out"))
     unigrams = UnigramModel.fit(training)
-    mixed = ContextMixingModel.fit(training).score(docs, keep=docs.columns)
-    return unigrams.score(mixed, keep=["doc_id", "held_out", "log10_probability", "bits_per_byte"]).select(
+    mixed = one_per_key(ContextMixingModel.fit(training).score(docs, keep=key), key)
+    return lookup_join(unigrams.score(docs, keep=["doc_id", "held_out", *key]), [mixed], key).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -145,12 +147,6 @@ def piece_segmentations(
 ) -> DataFrame:
     """Each document's best segmentations into pieces, and whether the best decodes to its text again."""
     model_file = vocabulary_path(settings.PIECE_MODEL, tokenizer_dir)
-    docs = spread(_documents(spark, data_dir)).withColumn("text_hash", F.xxhash64(whole_text()))
-    encoded = encode_pieces(docs, model_file, n_best, keep=["doc_id", "text_hash"])
-    return decode_pieces(encoded, model_file, keep=encoded.columns).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trips"),
-        "piece_ids",
-        "segmentations",
-    )
+    encoded = encode_pieces(spread(_documents(spark, data_dir)), model_file, n_best)
+    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "round_trips", "piece_ids", "segmentations")

@@ -74,7 +74,8 @@ def test_alternatives_of_long_texts_decode_with_the_sentencepiece_library(model_
 
 def test_plain_english_gets_the_pieces_of_the_library(model_bytes, model):
     text = "The quick brown fox jumps over the extraordinarily lazy dog."
-    assert encode(pa.array([text]), model, 1)[0][0].as_py() == SentencePieceProcessor(model_proto=model_bytes).encode(text)
+    ids, _ = encode(pa.array([text]), model, 1)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=model_bytes).encode([text])
 
 
 def test_decoding_odd_lists():
