@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lie between the file system's root and ``path``, its own included."""
     system, location = _locate(spark, path)

@@ -20,6 +20,8 @@ from segmentry.operators.materialize import collect_small
 from segmentry.operators.reshape import select_columns
 from segmentry.sources import files
 
+MAX_LAYERS = 16
+
 _MANIFESTS = "manifests"
 
 
@@ -109,3 +111,36 @@ class StoredTable:
         for name in self._written_here - before.needs() - after.needs():
             files.discard(self._spark, files.child(self._path, name))
             self._written_here.remove(name)
+
+
+class LayeredTable(StoredTable):
+    """One row per key, for frequent small changes that are scattered over the whole table.
+
+    A change is written as a layer of its own, and readers keep the greatest ``version`` of each key. Only when there
+    are ``MAX_LAYERS`` are the newest merged, as far back as it takes for each layer to outweigh all newer ones
+    together. Old rows are thus rewritten only after about as many new ones have come.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self._keys = keys
+        self._version = version
+
+    def read(self) -> DataFrame:
+        """The latest row of each key as of the last finished change."""
+        return latest_per_key(super().read(), self._keys, self._version)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows. The outcome is the same whatever the order of changes and however often one is repeated."""
+        before = self._current()
+        layers = list(before.parts.values())
+        n_untouched = self._n_untouched(layers)
+        rows = select_columns(rows, self._schema.names).unionByName(self._scan(layers[n_untouched:]))
+        layers[n_untouched:] = self._write(latest_per_key(rows, self._keys, self._version)).values()
+        self._commit(before, {str(age): folder for age, folder in enumerate(layers)}, before.applied)
+
+    def _n_untouched(self, layers: Sequence[str]) -> int:
+        if len(layers) < MAX_LAYERS:
+            return len(layers)
+        sizes = [files.size(self._spark, files.child(self._path, folder)) for folder in layers]
+        return next((age for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :])), len(layers) - 1)
