@@ -24,11 +24,11 @@ _CELL = ["model", "segment", "predicted"]
 _CONFUSION_COUNTS = "model string, segment string, predicted string, n_rows bigint, last_batch bigint"
 
 
-def _yardstick(spark: SparkSession, input_dir: str, output_dir: str, month: str) -> FrozenScorer:
-    """The month's quartiles as of the job's first start. Rows of that month that come later do not move them."""
+def _yardstick(spark: SparkSession, snapshots: str, output_dir: str, month: str) -> FrozenScorer:
+    """The month's quartiles, computed at the job's first start and kept for all later ones."""
     path = files.child(output_dir, "frozen_quartiles.json")
     if not files.exists(spark, path):
-        population = of_month(spark.read.schema(schemas.SPEND).parquet(input_dir), month)
+        population = of_month(spark.read.parquet(snapshots), month)
         files.write_json(spark, path, FrozenScorer.fit(population, SIX_MONTHS, empty_edge=0.0).to_document())
     return FrozenScorer.from_document(files.read_json(spark, path))
 
@@ -37,15 +37,17 @@ def count_arriving_tiers(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
+    yardstick: str,
     month: str = YARDSTICK_MONTH,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the rows and spending per month and tier, scoring against the frozen quartiles of ``month``.
 
-    Against its own quartiles every month would look alike; against a fixed yardstick a drift shows.
+    Against its own quartiles every month would look alike; against a fixed yardstick a drift shows. ``yardstick``
+    is the path of a finished spend table that covers the month, so the order of arrivals makes no difference.
     """
-    scorer = _yardstick(spark, input_dir, output_dir, month)
+    scorer = _yardstick(spark, yardstick, output_dir, month)
     scored = scorer.transform(plumbing.read_arrivals(spark, input_dir, schemas.SPEND, files_per_batch))
     totals = scored.groupBy("base_month", TIERS.label().alias("tier")).agg(
         F.count("*").alias("n_rows"), F.sum("monetary").alias("monetary")
