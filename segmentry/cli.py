@@ -10,12 +10,14 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.plans import (
+    cascade_study,
     classifiers,
     clusters,
     cohorts,
@@ -46,6 +48,7 @@ _JOB_MODULES = (
     screening,
     sampling,
     stages,
+    cascade_study,
     classifiers,
     experiments,
     explanations,
@@ -56,7 +59,7 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that starts from a session and returns a table."""
 
     def is_job(name: str, function: Callable) -> bool:
@@ -66,7 +69,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and is_job(name, function)
     }
@@ -76,10 +79,10 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="segmentry", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
         for option in _options_of(job):
@@ -99,14 +102,14 @@ def _value(spark: SparkSession, option: inspect.Parameter, text: str) -> Any:
     try:
         return json.loads(text)
     except json.JSONDecodeError as error:
-        if {"str", "Features"} & set(option.annotation.split(" | ")):
+        if {"str", "Features", "Contender"} & set(option.annotation.split(" | ")):
             return text
         raise ValueError(f"--{option.name.replace('_', '-')} takes JSON, not {text!r}") from error
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def run(spark: SparkSession, job: Callable[..., DataFrame], arguments: argparse.Namespace) -> None:
     """Run the chosen job, save its result if asked to, and print the first rows."""
-    job, given = jobs()[arguments.job], vars(arguments)
+    given = vars(arguments)
     chosen = [option for option in _options_of(job) if given[option.name] is not None]
     result = job(spark, **{option.name: _value(spark, option, given[option.name]) for option in chosen})
     if arguments.save:
@@ -115,9 +118,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(arguments.show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run the job, with its reports logged to standard error."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Parse the command line and run one of the jobs of ``modules``, with its reports logged to standard error."""
+    offered = jobs(modules)
+    arguments = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    run(SparkSession.getActiveSession() or build_session(f"segmentry {arguments.job}"), arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"segmentry {arguments.job}")
+    run(spark, offered[arguments.job], arguments)

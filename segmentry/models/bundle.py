@@ -27,7 +27,8 @@ class Bundle:
     """A model with its feature preparation and the ``labels`` of its classes, in code order.
 
     A two-class model has a ``threshold`` that the second class must exceed; any model may have
-    ``class_thresholds``. ``rfm`` supplies the features that are RFM scores.
+    ``class_thresholds``. ``rfm`` supplies the features that are RFM scores. ``origin`` names the settings and the
+    data that the model came from.
     """
 
     preparation: Preparation
@@ -36,6 +37,7 @@ class Bundle:
     threshold: float | None = None
     class_thresholds: Sequence[float] | None = None
     rfm: FrozenScorer | None = None
+    origin: str | None = None
 
     def score(self, customers: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the class probabilities. A row's answer depends on that row alone, so this works on streams too."""
@@ -66,13 +68,15 @@ class Bundle:
             "threshold": self.threshold,
             "class_thresholds": self.class_thresholds,
             "rfm": self.rfm and self.rfm.to_document(),
+            "origin": self.origin,
         }
         files.write_json(spark, files.child(folder, _MANIFEST), manifest)
 
     @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether ``folder`` holds a finished bundle."""
-        return files.exists(spark, files.child(folder, _MANIFEST))
+    def is_saved(spark: SparkSession, folder: str, origin: str | None = None) -> bool:
+        """Whether ``folder`` holds a finished bundle and, if an ``origin`` is asked for, one of that origin."""
+        manifest = files.child(folder, _MANIFEST)
+        return files.exists(spark, manifest) and origin in (None, files.read_json(spark, manifest).get("origin"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Bundle:
@@ -86,9 +90,15 @@ class Bundle:
             manifest["threshold"],
             manifest["class_thresholds"],
             manifest["rfm"] and FrozenScorer.from_document(manifest["rfm"]),
+            manifest.get("origin"),
         )
 
 
+def origin_of(data_fingerprint: str, *settings: object) -> str:
+    """What must be unchanged for a saved model to stand in for training a new one."""
+    return f"{', '.join(map(repr, settings))} on {data_fingerprint}"
+
+
 def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
     """Write a model and return the description that ``_load_model`` needs."""
     description = {"kind": type(model).__name__}

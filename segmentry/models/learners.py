@@ -7,10 +7,11 @@ from dataclasses import fields, replace
 from functools import partial
 from typing import Any, Protocol
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from segmentry.models.boosting import BoostedTrees, boost_together
-from segmentry.models.mllib import Logistic, RandomForest
+from segmentry.models.mllib import Logistic, MllibLearner, RandomForest
 from segmentry.session import run_together
 
 Overrides = Mapping[str, Any]
@@ -30,6 +31,9 @@ class Learner(Protocol):
         """Fit on rows with an ``id``, a class code ``label`` and an array ``features``."""
 
 
+Contender = str | tuple[str, Learner | Estimator]
+"""The name of a preset, or a name of the caller's choice with a learner or an MLlib classifier."""
+
 LEARNERS: dict[str, Learner] = {
     "boosted_sampled": BoostedTrees(rounds=300, rate=0.05, depth=6, row_sample=0.8, feature_sample=0.8),
     "boosted_plain": BoostedTrees(rounds=300, rate=0.05, depth=6),
@@ -53,12 +57,24 @@ def learner(name: str, overrides: Overrides | None = None) -> Learner:
     return replace(LEARNERS[full_name], **(overrides or {}))
 
 
-def learners(names: Sequence[str], overrides: Mapping[str, Overrides] | None = None) -> list[Learner]:
-    """Several classifiers; ``overrides`` holds the changed settings under the names as they are given."""
-    unused = [name for name in overrides or {} if name not in names]
+def name_of(contender: Contender) -> str:
+    """The name under which a classifier is listed."""
+    return contender if isinstance(contender, str) else contender[0]
+
+
+def learners(contenders: Sequence[Contender], overrides: Mapping[str, Overrides] | None = None) -> list[Learner]:
+    """Several classifiers; ``overrides`` holds the changed settings of presets under the names as they are given."""
+    presets = [contender for contender in contenders if isinstance(contender, str)]
+    unused = [name for name in overrides or {} if name not in presets]
     if unused:
-        raise ValueError(f"there are overrides for {', '.join(unused)}, but the models are {', '.join(names)}")
-    return [learner(name, (overrides or {}).get(name)) for name in names]
+        raise ValueError(f"there are overrides for {', '.join(unused)}, but the presets are {', '.join(presets)}")
+
+    def build(contender: Contender) -> Learner:
+        if isinstance(contender, str):
+            return learner(contender, (overrides or {}).get(contender))
+        return MllibLearner(contender[1]) if isinstance(contender[1], Estimator) else contender[1]
+
+    return [build(contender) for contender in contenders]
 
 
 def fit_all(fits: Sequence[tuple[Learner, DataFrame]], n_classes: int) -> list[Model]:

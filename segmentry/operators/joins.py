@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -52,13 +53,15 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    most_per_key: float = math.inf,
 ) -> DataFrame:
     """Add to ``facts`` the columns of tables that hold one row per key.
 
     ``how`` is "left" to keep facts without a match, or "inner". Fails if two tables bring a column of the
     same name. The facts of a hot key, such as a pooled company account, are salted over several tasks, and
     only that key's lookup rows are copied to them. Adaptive execution cannot do this by itself, because it
-    does not split a join whose other side comes straight out of an aggregation.
+    does not split a join whose other side comes straight out of an aggregation. A caller who knows the
+    ``most_per_key`` facts saves the scan for hot keys where there can be none.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
@@ -70,8 +73,7 @@ def lookup_join(
     if clashes:
         raise ValueError(f"more than one table brings the columns {', '.join(clashes)}")
 
-    hot = hot_keys(facts, keys, rows_per_salt)
-    if not hot.isEmpty():
+    if most_per_key > rows_per_salt and not (hot := hot_keys(facts, keys, rows_per_salt)).isEmpty():
         facts, lookups = _salted(facts, lookups, keys, F.broadcast(hot))
         keys.append("_salt")
     # Spark sizes an array as one element, and on that estimate could broadcast gigabytes of feature vectors.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.categories import value_of
 from segmentry.operators.counts import count_by
+from segmentry.operators.materialize import in_one_task_if_small, settle
 from segmentry.reporting import report
 
 
@@ -64,9 +65,8 @@ def fold_averages(confusion: DataFrame, n_classes: int, by: Sequence[str] = ())
     )
 
 
-def report_quality(name: str, predictions: DataFrame, labels: Sequence[str]) -> None:
-    """Log a model's precision, recall and F1 per class and its F1 averages, from ``label`` and ``prediction``."""
-    confusion = confusion_counts(predictions)
-    per_class = class_metrics(confusion).orderBy("label").withColumn("label", value_of("label", labels))
-    report(f"{name}: quality per class", per_class)
-    report(f"{name}: F1 averages", f1_averages(confusion))
+def report_quality(predictions: DataFrame, labels: Sequence[str], output_dir: str) -> None:
+    """From ``label`` and ``prediction``, write the reports ``class_quality`` and ``f1_averages``."""
+    confusion = in_one_task_if_small(settle(confusion_counts(predictions)))
+    report(class_metrics(confusion).withColumn("label", value_of("label", labels)), output_dir, "class_quality")
+    report(f1_averages(confusion), output_dir, "f1_averages")

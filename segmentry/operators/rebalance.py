@@ -4,38 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.draws import DEFAULT_SEED, random_fraction, random_index
 from segmentry.operators.joins import lookup_join
 from segmentry.operators.materialize import freeze, task_count
-from segmentry.operators.neighbours import CELL_ROWS, nearest_neighbours
+from segmentry.operators.neighbours import CELL_ROWS, nearest_neighbours, spot
 from segmentry.operators.ranking import number_rows
 from segmentry.operators.reshape import select_columns, stack
 from segmentry.operators.splits import Sizes, class_sizes
-from segmentry.reporting import log
 
 N_NEIGHBOURS = 5
-APPROXIMATE_SLACK = 1.5
+APPROXIMATE_VISITS = 3
 
 _DRAWS_PER_TASK = (100_000, 2_000_000)
 
 
-def _draws(spark: SparkSession, label: str, sizes: Sizes, deficits: Sizes, seed: int) -> DataFrame:
-    """One row per missing row of each class: the class, a running ``draw`` and the ``number`` of a random row."""
+def oversampling_deficits(sizes: Sizes, targets: Sizes) -> Sizes:
+    """The rows that ``oversample`` adds to each class that gets any."""
+    return {name: targets[name] - size for name, size in sizes.items() if targets.get(name, 0) > size}
+
+
+def smote_deficits(sizes: Sizes) -> Sizes:
+    """The rows that ``smote`` adds to each class that gets any."""
+    largest = max(sizes.values(), default=0)
+    return {name: largest - size for name, size in sizes.items() if 2 <= size < largest}
+
+
+def _draw_rows(numbered: DataFrame, label: str, sizes: Sizes, deficits: Sizes, seed: int) -> DataFrame:
+    """For each missing row of each class a random one of its ``numbered`` rows, with a running ``draw``."""
+    spark = numbered.sparkSession
 
     def of_class(name: Hashable, deficit: int) -> DataFrame:
         running = spark.range(deficit, numPartitions=task_count(spark, deficit, *_DRAWS_PER_TASK))
         number = random_index(F.lit(sizes[name]), seed, f"row of {name}", "id")
         return running.select(F.lit(name).alias(label), F.col("id").alias("draw"), number.alias("number"))
 
-    return stack([of_class(name, deficit) for name, deficit in deficits.items()])
-
-
-def _log_growth(method: str, sizes: Sizes, deficits: Sizes) -> None:
-    after = {name: size + deficits.get(name, 0) for name, size in sizes.items()}
-    log.info("%s: %d rows %s before, %d rows %s after", method, sum(sizes.values()), sizes, sum(after.values()), after)
+    draws = stack([of_class(name, deficit) for name, deficit in deficits.items()])
+    draws_per_row = max(deficit / sizes[name] for name, deficit in deficits.items())
+    return lookup_join(draws, [numbered], [label, "number"], "inner", most_per_key=draws_per_row)
 
 
 def oversample(
@@ -47,21 +55,19 @@ def oversample(
     already large enough gets none.
     """
     sizes = class_sizes(rows, label)
-    deficits = {name: targets[name] - size for name, size in sizes.items() if targets.get(name, 0) > size}
-    _log_growth("oversampling", sizes, deficits)
+    deficits = oversampling_deficits(sizes, targets)
     originals = rows.selectExpr("*", "false AS is_copy", "bigint(NULL) AS draw")
     if not deficits:
         return originals
     numbered = number_rows(rows.where(F.col(label).isin(*deficits)), [label], [key], "number")
-    draws = _draws(rows.sparkSession, label, sizes, deficits, seed)
-    copies = lookup_join(draws, [numbered], [label, "number"], "inner")
+    copies = _draw_rows(numbered, label, sizes, deficits, seed)
     return originals.unionByName(select_columns(copies.withColumn("is_copy", F.lit(True)), originals.columns))
 
 
 def smote(
     examples: DataFrame,
     n_neighbours: int = N_NEIGHBOURS,
-    slack: float = 1.0,
+    max_visits: int | None = None,
     seed: int = DEFAULT_SEED,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
@@ -70,13 +76,11 @@ def smote(
     ``examples`` has a unique ``id``, a class code ``label`` and an array ``features`` without gaps. Each added
     row takes the ``id`` of a random row x and the ``neighbour_id`` of a random one, z, of x's nearest
     neighbours in the class, and lies at x + ``gap`` * (z - x). ``synthetic`` marks the added rows and ``draw``
-    numbers them within their class. Neighbours are exact, or at most ``slack`` times too far away.
+    numbers them within their class. Neighbours are exact unless ``max_visits`` bounds the search for them.
     """
     examples = select_columns(examples, ["id", "label", "features"])
     sizes = class_sizes(examples, "label")
-    largest = max(sizes.values(), default=0)
-    deficits = {label: largest - size for label, size in sizes.items() if 2 <= size < largest}
-    _log_growth("SMOTE", sizes, deficits)
+    deficits = smote_deficits(sizes)
     originals = examples.selectExpr(
         "*", "false AS synthetic", "nullif(id, id) AS neighbour_id", "double(NULL) AS gap", "bigint(NULL) AS draw"
     )
@@ -84,15 +88,14 @@ def smote(
         return originals
 
     numbered = number_rows(examples.where(F.col("label").isin(*deficits)), ["label"], ["id"], "number")
-    draws = _draws(examples.sparkSession, "label", sizes, deficits, seed)
-    starts = freeze(lookup_join(draws, [numbered], ["label", "number"], "inner"))
+    starts = freeze(_draw_rows(numbered, "label", sizes, deficits, seed).select("*", spot()))
 
     # One more than needed, because a row finds itself.
     grown_sizes = {label: sizes[label] for label in deficits}
-    nearest = nearest_neighbours(starts, numbered, grown_sizes, n_neighbours + 1, slack, cell_rows)
+    nearest = nearest_neighbours(starts, numbered, grown_sizes, n_neighbours + 1, max_visits, cell_rows)
     others = F.expr(f"slice(array_remove(nearest.number, number), 1, {n_neighbours})")
     chosen = others[random_index(F.size(others), seed, "neighbour", "label", "draw")]
-    pairs = lookup_join(starts, [nearest], ["label", "features"], "inner").withColumn("number", chosen).drop("nearest")
+    pairs = lookup_join(starts, [nearest], ["label", "spot"], "inner").withColumn("number", chosen).drop("nearest")
 
     ends = numbered.selectExpr("label", "number", "id AS neighbour_id", "features AS ends")
     between = lookup_join(freeze(pairs), [ends], ["label", "number"], "inner").withColumns(

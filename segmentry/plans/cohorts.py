@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.feature_sets import LISTED_SETS
 from segmentry.operators import rfm
 from segmentry.operators.clustering import N_CLUSTERS, SPEND_WEIGHTS, ScorePoints
-from segmentry.operators.counts import count_by, fill_categories, value_shares, with_share
+from segmentry.operators.counts import count_by, fill_categories, with_share
 from segmentry.operators.joins import lookup_join, one_per_key
-from segmentry.operators.materialize import freeze
+from segmentry.operators.materialize import freeze, in_one_task_if_small, settle
 from segmentry.operators.profile import box_stats, with_empty_boxes
 from segmentry.operators.ratios import MEMBER_RATIOS, with_member_ratios
 from segmentry.operators.reshape import select_columns
@@ -52,16 +52,17 @@ def _spend_clusters(spark: SparkSession, data_dir: str, month: str) -> DataFrame
 def vip_cohort_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str = ANALYSIS_MONTH
 ) -> DataFrame:
-    """Find the VIP cohort and write it as ``vip_cohort.csv``. Returns the month's rows, marking the exported ones."""
-    clustered = _spend_clusters(spark, data_dir, month)
-    cohort = clustered.where(IS_VIP)
-    path = write_csv(cohort, output_folder(spark, output_dir, "vip"), "vip_cohort")
-    log.info("wrote the VIP cohort to %s", path)
+    """Find the VIP cohort and write it as ``vip_cohort.csv``. Returns the month's rows, marking the exported ones.
 
-    counts = count_by(in_segments(clustered), "segment", "cluster")
+    Reports each segment's ``cluster_shares`` and the ``cohort_segments``.
+    """
+    clustered, folder = _spend_clusters(spark, data_dir, month), output_folder(spark, output_dir, "vip")
+    log.info("wrote the VIP cohort to %s", write_csv(clustered.where(IS_VIP), folder, "vip_cohort"))
+
+    counts = in_one_task_if_small(settle(count_by(in_segments(clustered), "segment", "cluster")))
     per_cluster = fill_categories(counts, ["segment"], "cluster", range(N_CLUSTERS)).drop("cluster_order")
-    report("each segment's shares per cluster", with_share(per_cluster, ["segment"]).orderBy("segment", "cluster"))
-    report("segments of the VIP cohort", value_shares(in_segments(cohort), "segment"))
+    report(with_share(per_cluster, ["segment"]), folder, "cluster_shares")
+    report(with_share(counts.where(IS_VIP), ["cluster"]).drop("cluster"), folder, "cohort_segments")
     return clustered.selectExpr("id", "segment", *rfm.METRICS, *rfm.SCORES, "cluster", f"{IS_VIP} AS exported")
 
 
@@ -94,13 +95,18 @@ def profile_members(cohort: DataFrame, members: DataFrame, month: str) -> DataFr
     return profile_cohort(cohort, one_per_key(traits, ["id"]), MEMBER_TRAITS)
 
 
-def profile_cohort_files(spark: SparkSession, cohort_csv: str, features_csv: str, feature_set: str) -> DataFrame:
-    """Box plots per segment from two CSV hand-overs: a cohort, and the features of a set such as ab or cde."""
+def profile_cohort_files(
+    spark: SparkSession, cohort_csv: str, features_csv: str, feature_set: str, multiline: bool = False
+) -> DataFrame:
+    """Box plots per segment from two CSV hand-overs: a cohort, and the features of a set such as ab or cde.
+
+    Many tasks share a file, unless ``multiline`` says that its fields may hold line breaks.
+    """
     if feature_set not in LISTED_SETS:
         raise ValueError(f"unknown feature set {feature_set!r}; choose from {', '.join(LISTED_SETS)}")
     features = LISTED_SETS[feature_set]
-    cohort = read_csv(spark, cohort_csv, schemas.ROSTER, multiline=True)
-    return profile_cohort(cohort, read_csv(spark, features_csv, schemas.feature_file(features)), features)
+    cohort = read_csv(spark, cohort_csv, schemas.ROSTER, multiline)
+    return profile_cohort(cohort, read_csv(spark, features_csv, schemas.feature_file(features), multiline), features)
 
 
 def cohort_balance_profile(spark: SparkSession, data_dir: str, month: str = ANALYSIS_MONTH) -> DataFrame:

@@ -17,6 +17,7 @@ from segmentry.operators.snapshots import with_member_columns
 from segmentry.reporting import report
 from segmentry.segments import in_segments
 from segmentry.sources.schemas import SNAPSHOT_KEYS
+from segmentry.sources.scratch import output_folder
 from segmentry.sources.tables import read_table
 
 SKETCH_RANK_ERROR = 0.001
@@ -99,32 +100,38 @@ def segment_score_counts(spend: DataFrame, members: DataFrame, spec: RfmSpec) ->
     return in_one_task_if_small(settle(counts))
 
 
-def rule_report(counts: DataFrame, rules: RuleBook, name: str, totals: bool = False) -> DataFrame:
-    """Per month, cross segments A to E with the labels that ``rules`` give to ``segment_score_counts``."""
-    counts = counts.withColumn(name, rules.label())
-    report("rows per score", total_by(score_histograms(counts), "metric", "score").orderBy("metric", "score"))
-    report(f"rows per {name}", total_by(counts, name).orderBy(F.desc("n_rows")))
+def rule_report(
+    counts: DataFrame, rules: RuleBook, name: str, output_dir: str | None = None, totals: bool = False
+) -> DataFrame:
+    """Per month, cross segments A to E with the labels that ``rules`` give to ``segment_score_counts``.
+
+    The reports ``rows_per_score`` and ``rows_per_<name>`` count all rows, unlabelled customers included.
+    """
+    counts, folder = counts.withColumn(name, rules.label()), output_folder(counts.sparkSession, output_dir, name)
+    report(total_by(score_histograms(counts), "metric", "score"), folder, "rows_per_score")
+    report(total_by(counts, name), folder, f"rows_per_{name}")
     return crosstab(in_segments(counts), "segment", name, rules.labels, ["base_month"], totals)
 
 
-def tier_report(spend: DataFrame, members: DataFrame) -> DataFrame:
+def tier_report(spend: DataFrame, members: DataFrame, output_dir: str | None = None) -> DataFrame:
     """For each month and segment, the rows and their share in each six-month tier."""
-    return rule_report(segment_score_counts(spend, members, SIX_MONTHS), TIERS, "tier")
+    return rule_report(segment_score_counts(spend, members, SIX_MONTHS), TIERS, "tier", output_dir)
 
 
-def lifecycle_report(spend: DataFrame, members: DataFrame) -> DataFrame:
+def lifecycle_report(spend: DataFrame, members: DataFrame, output_dir: str | None = None) -> DataFrame:
     """For each month and segment, the rows and their share in each twelve-month lifecycle class, with totals."""
-    return rule_report(segment_score_counts(spend, members, TWELVE_MONTHS), LIFECYCLES, "lifecycle", totals=True)
+    counts = segment_score_counts(spend, members, TWELVE_MONTHS)
+    return rule_report(counts, LIFECYCLES, "lifecycle", output_dir, totals=True)
 
 
-def rfm_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_tier_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How each segment's customers spread over the six-month RFM tiers."""
-    return tier_report(_spend(spark, data_dir), _members(spark, data_dir))
+    return tier_report(_spend(spark, data_dir), _members(spark, data_dir), output_dir)
 
 
-def rfm_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_lifecycle_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How each segment's customers spread over the twelve-month lifecycle classes."""
-    return lifecycle_report(_spend(spark, data_dir), _members(spark, data_dir))
+    return lifecycle_report(_spend(spark, data_dir), _members(spark, data_dir), output_dir)
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +169,7 @@ def rfm_tenure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure_scores(_spend(spark, data_dir), _members(spark, data_dir)).drop("segment")
 
 
-def rfm_tenure_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_tenure_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How each segment's customers spread over the six customer types of the membership-based scores."""
     scored = tenure_scores(_spend(spark, data_dir), _members(spark, data_dir))
-    return rule_report(count_by(scored, "base_month", "segment", *SCORES), TENURE_TYPES, "customer_type")
+    return rule_report(count_by(scored, "base_month", "segment", *SCORES), TENURE_TYPES, "customer_type", output_dir)

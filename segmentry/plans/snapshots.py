@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from segmentry.functions.months import utc_month
 from segmentry.operators import snapshots
 from segmentry.operators.counts import count_by
-from segmentry.operators.materialize import collect_small
+from segmentry.operators.materialize import collect_small, small_table
 from segmentry.operators.reshape import preview, select_columns, stack
 from segmentry.reporting import log, report
 from segmentry.sources import extracts, files, schemas
@@ -29,16 +29,20 @@ def merge_monthly_files(
 
     The month comes from the file's name, so late rows take the month they were delivered for. Parquet files
     named after no month are rejected with a warning, and other files are skipped. ``expected`` lists columns
-    that the table has in any case.
+    that the table has in any case. A rerun replaces the whole table, so a withdrawn file leaves no rows behind.
+    Reports the ``deliveries``, the table's ``shape`` and a ``preview``.
     """
     listing = list_deliveries(spark, input_dir)
     if listing.rejected:
         log.warning("rejected, as their names start with no month: %s", ", ".join(listing.rejected))
-    if listing.skipped:
-        log.info("skipped, as they are not Parquet files: %s", ", ".join(listing.skipped))
-    table = write_months(read_deliveries(spark, input_dir, listing.accepted, expected), output_dir, "merged")
-    log.info("merged %d files into %d rows of %d columns", len(listing.accepted), table.count(), len(table.columns))
-    report("first rows", preview(table, ["base_month", table.columns[0]]))
+    rows = read_deliveries(spark, input_dir, listing.accepted, expected)
+    table = write_months(rows, output_dir, "merged", keep_other_months=False)
+
+    fates = [(name, fate) for fate in ("accepted", "rejected", "skipped") for name in getattr(listing, fate)]
+    shape = [(table.count(), len(table.columns))]
+    report(small_table(spark, fates, "file_name string, fate string"), output_dir, "deliveries")
+    report(small_table(spark, shape, "n_rows bigint, n_columns int"), output_dir, "shape")
+    report(preview(table, ["base_month", table.columns[0]]), output_dir, "preview")
     return table
 
 
@@ -50,7 +54,7 @@ def load_extract_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     parsed = extracts.parse_lines(lines, schemas.EXTRACT)
     good = write_table(parsed.where("valid").drop("valid", "bad_line"), output_dir, "extract")
     bad = write_table(parsed.where("NOT valid").select("file_name", "bad_line"), output_dir, "malformed_lines")
-    report("malformed lines per file", count_by(bad, "file_name"))
+    report(count_by(bad, "file_name"), output_dir, "malformed_per_file")
     both = stack([good.withColumn("valid", F.lit(True)), bad.withColumn("valid", F.lit(False))])
     return select_columns(both, parsed.columns)
 

@@ -1,20 +1,29 @@
-"""Progress reports. They go to the ``segmentry`` logger and cost nothing while it is below INFO."""
+"""Reports: the summaries that a job makes beside its result, such as row counts or precision per segment."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from segmentry.sources import files
+from segmentry.sources.tables import read_table, write_table
 
 log = logging.getLogger("segmentry")
 
-MAX_LOGGED_ROWS = 200
+MAX_LOGGED_ROWS = 50
+_FOLDER = "reports"
+
+
+def report(table: DataFrame, output_dir: str, name: str) -> None:
+    """Write a report, whole, into the job's output folder. At INFO its path and first rows are also logged."""
+    folder = files.child(output_dir, _FOLDER)
+    stored = write_table(table, folder, name)
+    if log.isEnabledFor(logging.INFO):
+        first_rows = stored.orderBy(*stored.columns[:2]).limit(MAX_LOGGED_ROWS).toPandas()
+        log.info("wrote %s to %s; it starts:\n%s", name, folder, first_rows.to_string(index=False))
 
 
-def report(title: str, table: DataFrame) -> None:
-    """Log a summary table, saying so if it is too long to show in full."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    shown = table.limit(MAX_LOGGED_ROWS + 1).toPandas()
-    note = f" (first {MAX_LOGGED_ROWS} rows)" if len(shown) > MAX_LOGGED_ROWS else ""
-    log.info("%s%s\n%s", title, note, shown.head(MAX_LOGGED_ROWS).to_string(index=False))
+def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The report ``name`` of the job that last wrote into ``output_dir``."""
+    return read_table(spark, files.child(output_dir, _FOLDER), name)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segmentry.operators.reshape import require_columns, select_columns
+from segmentry.functions.columns import as_column
+from segmentry.operators.reshape import require_columns, select_columns, text_columns
 from segmentry.sources import files
 
 # Spark's writer trims fields by default, which would turn the unknown segment "D " into D.
@@ -31,6 +33,11 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether the table, once written, must be read with ``multiline``."""
+    return not rows.where(F.concat_ws("", *map(as_column, text_columns(rows))).rlike(r"[\r\n]")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
     """Read the columns of ``schema``, by name, from CSV with or without a byte order mark.
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from segmentry.operators.reshape import select_columns
+from segmentry.operators.reshape import cast_columns, require_columns, select_columns
 from segmentry.sources import files
 from segmentry.sources.csv_files import read_csv
 
@@ -15,16 +15,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
-def read_by_extension(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_by_extension(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+) -> DataFrame:
     """Read a ".parquet" or ".csv" path. A CSV file without a ``schema`` takes an extra pass to infer one."""
     name = str(path).rstrip("/")
     if name.endswith(".parquet"):
         return (spark.read.schema(schema) if schema else spark.read).parquet(name)
     if name.endswith(".csv"):
-        return read_csv(spark, name, schema)
+        return read_csv(spark, name, schema, multiline)
     raise ValueError(f"{path} is neither a .parquet nor a .csv path")
 
 
+def read_customer_file(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
+) -> DataFrame:
+    """Customers from a ".parquet" or ".csv" path. Ids are widened, so both forms get the same seeded draws."""
+    rows = read_by_extension(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema, multiline)
+    require_columns(rows, ["id"], path)
+    return cast_columns(rows, {"id": "bigint"}) if isinstance(rows.schema["id"].dataType, IntegralType) else rows
+
+
+def read_customers(spark: SparkSession, source: str, name: str = "train_features") -> DataFrame:
+    """The table ``name`` of a data folder, or the customers of a ".parquet" or ".csv" path given in its place."""
+    if str(source).rstrip("/").endswith((".parquet", ".csv")):
+        return read_customer_file(spark, source)
+    return read_table(spark, source, name)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest that changes with any value of the table, but not with the order of its rows."""
+    return rows.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(*) AS DECIMAL(28))))").first()[0]
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table ``name`` into a data folder, in place of an earlier one, and return it as stored."""
     path = files.child(folder, f"{name}.parquet")
@@ -32,14 +55,14 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_months(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_months(rows: DataFrame, folder: str, name: str, keep_other_months: bool = True) -> DataFrame:
     """Write a table divided by ``base_month`` and return all of it as stored.
 
-    Only the months among ``rows`` are replaced, and only once every task has succeeded. Running the same
+    The months among ``rows`` are replaced, or without ``keep_other_months`` the whole table. Running the same
     write again, whether or not the first one finished, therefore neither loses nor doubles rows.
     """
-    path = files.child(folder, f"{name}.parquet")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("base_month").parquet(path)
+    path, scope = files.child(folder, f"{name}.parquet"), "dynamic" if keep_other_months else "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy("base_month").parquet(path)
     return read_months(rows.sparkSession, path, rows.schema)
 
 

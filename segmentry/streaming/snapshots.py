@@ -10,13 +10,12 @@ from segmentry.operators.counts import count_by
 from segmentry.reporting import report
 from segmentry.sources import files, schemas
 from segmentry.sources.deliveries import delivery_month
-from segmentry.sources.stored_table import StoredTable, hashed_parts
+from segmentry.sources.stored_table import LayeredTable, StoredTable
 from segmentry.sources.tables import read_months
 from segmentry.streaming import plumbing
 from segmentry.streaming.plumbing import FILES_PER_BATCH
 
 MERGED_SPEND = StructType([*schemas.SPEND, StructField("stated_month", StringType())])
-CUSTOMER_PARTS = 16
 
 
 def merged_spend(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def merge_arriving_spend(
         plumbing.append_rows(accepted, output_dir, "merged_spend", interval, divided_by=["base_month"]),
         plumbing.publish_totals(refused_counts, refused, output_dir, "refused_files", interval),
     )
-    report("files that were not accepted", refused.read().orderBy("file_name"))
+    report(refused.read(), output_dir, "refused_files")
     return merged_spend(spark, output_dir).groupBy("base_month").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT file_name) AS n_files"),
@@ -60,10 +59,10 @@ def merge_arriving_spend(
     )
 
 
-def latest_balances(spark: SparkSession, output_dir: str) -> StoredTable:
+def latest_balances(spark: SparkSession, output_dir: str) -> LayeredTable:
     """The stored table with each customer's most recent balance."""
     path = files.child(output_dir, "latest_balances")
-    return StoredTable(spark, path, schemas.BALANCE, hashed_parts("id", CUSTOMER_PARTS))
+    return LayeredTable(spark, path, schemas.BALANCE, keys=["id"], version=["base_month", "loaded_at"])
 
 
 def track_latest_balances(
@@ -76,11 +75,12 @@ def track_latest_balances(
     """Keep each customer's latest month, in its latest version, from snapshots and corrections in any order.
 
     The stored table is the only state, so nothing per customer is held in executor memory between batches.
+    A batch costs in proportion to its own rows, not to the table's.
     """
     table = latest_balances(spark, output_dir)
 
     def merge(batch: DataFrame, _number: int) -> None:
-        table.merge(batch, keys=["id"], version=["base_month", "loaded_at"])
+        table.upsert(batch)
 
     arrivals = plumbing.read_arrivals(spark, input_dir, schemas.BALANCE, files_per_batch)
     plumbing.wait_for(plumbing.for_each_batch(arrivals, merge, output_dir, "latest_balances", interval))

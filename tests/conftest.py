@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import pytest
 
 from segmentry.session import build_session
@@ -39,10 +37,3 @@ def data_dir(tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
-
-
-@pytest.fixture
-def reports(caplog):
-    """Turns the jobs' reports on and captures them."""
-    caplog.set_level(logging.INFO, logger="segmentry")
-    return caplog

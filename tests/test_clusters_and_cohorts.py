@@ -3,11 +3,14 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from segmentry.feature_sets import LISTED_SETS
 from segmentry.operators.clustering import ScorePoints, with_metric_clusters
 from segmentry.operators.rfm import METRICS, SCORES
 from segmentry.plans import clusters, cohorts
-from tests.support import frame, read_pandas, tuples
+from segmentry.reporting import read_report
+from tests.support import frame, read_pandas, session_setting, tuples
 
 COUNTS = "r_score int, f_score int, m_score int, n_rows long"
 
@@ -102,8 +105,12 @@ def test_the_cluster_report_adds_up(spark, data_dir):
 class TestVipCohort:
     @pytest.fixture(scope="class")
     @classmethod
-    def export(cls, spark, data_dir, tmp_path_factory):
-        folder = tmp_path_factory.mktemp("vip")
+    def folder(cls, tmp_path_factory):
+        return tmp_path_factory.mktemp("vip")
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def export(cls, spark, data_dir, folder):
         month = cohorts.vip_cohort_export(spark, data_dir, str(folder)).toPandas()
         return month, pd.concat(map(pd.read_csv, folder.glob("vip_cohort.csv/*.csv")))
 
@@ -115,6 +122,14 @@ class TestVipCohort:
         assert sorted(zip(written.id, written.monetary)) == sorted(zip(chosen.id, chosen.monetary))
         assert chosen.m_score.min() == 4 and written.segment.isna().any()
 
+    def test_the_reports_give_the_shares_of_clusters_and_segments(self, spark, folder, export):
+        known = export[0][export[0].segment.isin(list("ABCDE"))]
+        per_cluster = read_report(spark, str(folder), "cluster_shares").toPandas()
+        expected = pd.crosstab(known.segment, known.cluster, normalize="index")
+        np.testing.assert_allclose(per_cluster.pivot(index="segment", columns="cluster", values="share"), expected)
+        in_cohort = dict(tuples(read_report(spark, str(folder), "cohort_segments").select("segment", "share")))
+        assert in_cohort == pytest.approx(known[known.exported].segment.value_counts(normalize=True).to_dict())
+
     def test_the_spend_profile_describes_the_exported_rows(self, spark, data_dir, export):
         profile = cohorts.vip_spend_profile(spark, data_dir).toPandas()
         assert len(profile) == 35
@@ -134,3 +149,13 @@ class TestVipCohort:
             expected = export[1].merge(current, on="id").groupby("segment")[feature].median()
             found = job(spark, data_dir).toPandas().query("feature == @feature").set_index("segment")["median"]
             assert found.to_dict() == pytest.approx(expected.to_dict(), nan_ok=True)
+
+
+def test_a_large_cohort_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "cohort.csv").write_text("id,segment\n" + "".join(f"{number},A\n" for number in range(20_000)))
+    (tmp_path / "features.csv").write_text(",".join(["id", *LISTED_SETS["ab"]]) + "\n")
+    monkeypatch.setattr(cohorts, "profile_cohort", lambda cohort, *_: cohort)
+    with session_setting("spark.sql.files.maxPartitionBytes", "40k"):
+        cohort = cohorts.profile_cohort_files(spark, f"{tmp_path}/cohort.csv", f"{tmp_path}/features.csv", "ab")
+        per_task = [n_rows for _, n_rows in tuples(cohort.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) > 2 and sum(per_task) == 20_000

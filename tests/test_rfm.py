@@ -8,6 +8,7 @@ import pytest
 from segmentry.operators import rfm
 from segmentry.operators.rules import LIFECYCLES, TENURE_TYPES, TIERS
 from segmentry.plans import rfm as jobs
+from segmentry.reporting import read_report
 from tests.support import frame, plan_of, tuples
 
 SPEC = rfm.RfmSpec(["months"], ["uses"], ["paid", "refunded"])
@@ -65,9 +66,14 @@ def test_reports_name_the_columns_they_miss(spark, tiny_dir):
         jobs.tier_report(spend, spend)
 
 
-def test_the_tier_report_logs_its_counts(spark, tiny_dir, reports):
-    jobs.rfm_tier_report(spark, tiny_dir)
-    assert "rows per score" in reports.text and "needs_attention" in reports.text
+def test_the_reports_count_all_rows_per_score_and_class(spark, tiny_dir, out):
+    labels = jobs.rfm_labels(spark, tiny_dir).toPandas()
+    for job, name, scores in ((jobs.rfm_tier_report, "tier", "6m"), (jobs.rfm_lifecycle_report, "lifecycle", "12m")):
+        job(spark, tiny_dir, out)
+        assert dict(tuples(read_report(spark, out, f"rows_per_{name}"))) == labels[name].value_counts().to_dict()
+        per_score = Counter(pair for triple in labels[f"scores_{scores}"] for pair in zip("rfm", map(int, triple)))
+        found = {(metric, score): n_rows for metric, score, n_rows in tuples(read_report(spark, out, "rows_per_score"))}
+        assert len(found) == 12 and Counter(found) == per_score
 
 
 def test_sketched_scores_stay_within_the_rank_error(spark, data_dir):

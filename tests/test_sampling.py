@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.operators import cells, splits
-from segmentry.operators.neighbours import nearest_neighbours
-from segmentry.operators.rebalance import oversample, smote
+from segmentry.operators.neighbours import nearest_neighbours, spot
+from segmentry.operators.rebalance import APPROXIMATE_VISITS, oversample, smote
 from segmentry.plans import sampling
+from segmentry.reporting import read_report
 from tests.support import frame, plan_of, read_pandas, session_setting, tuples
 
 
@@ -61,13 +62,18 @@ def test_split_and_fold_jobs_hit_their_counts(spark, data_dir):
     assert pd.crosstab(folds.fold, folds.segment).to_dict("list") == splits.fold_quotas(sizes, 3)
 
 
-def test_oversampling_reaches_its_targets_with_copies(spark, data_dir, reports):
-    rows = sampling.random_oversample(spark, data_dir).toPandas()
+def assert_growth_is_reported(spark, out, before, after):
+    expected = [(segment, sum(before.segment == segment), sum(after.segment == segment)) for segment in "ABCDE"]
+    assert tuples(read_report(spark, out, "segment_sizes"), "segment") == expected
+
+
+def test_oversampling_reaches_its_targets_with_copies(spark, data_dir, out):
+    rows = sampling.random_oversample(spark, data_dir, output_dir=out).toPandas()
     originals, copies = (rows[rows.is_copy == flag].drop(columns="is_copy") for flag in (False, True))
     assert rows.segment.value_counts()[["A", "B"]].tolist() == [1_500, 3_000]
     assert originals.id.is_unique and len(copies.merge(originals)) == len(copies)
     assert set(copies.id) == set(originals[originals.segment.isin(["A", "B"])].id)
-    assert "'B': 3000" in reports.text
+    assert_growth_is_reported(spark, out, originals, rows)
 
 
 def test_oversampling_leaves_large_and_absent_classes_alone():
@@ -84,21 +90,47 @@ def awkward_points():
     return points, np.append(random.integers(0, 2, len(points) - 3), [2, 2, 2]).astype(np.int32)
 
 
-@pytest.mark.parametrize("slack", [1.0, 1.5])
-def test_neighbours_across_many_cells_match_brute_force(spark, monkeypatch, slack):
+def as_rows(spark, points, labels):
+    table = pa.table({"label": labels, "number": np.arange(len(points)), "features": points.tolist()})
+    return spark.createDataFrame(table)
+
+
+def neighbours_of_all(rows, **options):
+    found = nearest_neighbours(rows, rows, splits.class_sizes(rows, "label"), 6, **options)
+    return rows.select("label", spot(), "features").distinct().join(found, ["label", "spot"]).drop("spot").collect()
+
+
+def test_neighbours_across_many_cells_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(cells, "_SAMPLE_ROWS", 12)
     points, labels = awkward_points()
-    table = pa.table({"label": labels, "number": np.arange(len(points)), "features": points.tolist()})
-    rows = spark.createDataFrame(table)
     with session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
-        found = nearest_neighbours(rows, rows, splits.class_sizes(rows, "label"), 6, slack, cell_rows=20).collect()
+        found = neighbours_of_all(as_rows(spark, points, labels), cell_rows=20)
     assert len(found) == len(np.unique(np.column_stack([labels, points]), axis=0))
     for label, features, nearest in found:
         distances = np.where(labels == label, np.linalg.norm(points - features, axis=1), np.inf)
         true = np.sort(distances)[: min(6, sum(labels == label))]
-        returned = distances[[hit.number for hit in nearest]]
         assert len({hit.number for hit in nearest}) == len(true)
-        assert np.array_equal(returned, true) if slack == 1 else returned.max() <= slack * true.max()
+        assert np.array_equal(distances[[hit.number for hit in nearest]], true)
+
+
+@pytest.mark.parametrize("n_rows", [400, 6_400])
+def test_approximate_candidates_stay_flat_and_close_as_a_class_grows(spark, n_rows):
+    random = np.random.default_rng(4)
+    points = random.lognormal(8, 1, (n_rows, 1)) * random.lognormal(0, 0.5, (n_rows, 20))
+    labels = np.zeros(n_rows, np.int32)
+    rows = as_rows(spark, points, labels)
+
+    tree = cells.build_cells(rows, {0: n_rows}, cell_rows=50, least_rows=6)
+    sizes = dict(tuples(rows.groupBy(tree.home_cell()).count()))
+    visited, visitors = tree.nearest_other_cells(labels, points, np.full(n_rows, np.inf), APPROXIMATE_VISITS)
+    assert len(sizes) == n_rows // 50 and max(sizes.values()) == 50
+    assert set(np.bincount(visitors, [sizes[cell] for cell in visited])) == {APPROXIMATE_VISITS * 50}
+
+    close = [
+        nearest[-1].squared_distance <= 1.5**2 * np.partition(((points - features) ** 2).sum(axis=1), 5)[5]
+        for _, features, nearest in neighbours_of_all(rows, max_visits=APPROXIMATE_VISITS, cell_rows=50)
+    ]
+    assert len(close) == n_rows and np.mean(close) >= 0.9
 
 
 def test_smote_with_tiny_classes_and_any_partitioning():
@@ -112,8 +144,9 @@ def test_smote_with_tiny_classes_and_any_partitioning():
 
 
 @pytest.mark.parametrize(("job", "slack"), [(sampling.smote, 1.0), (sampling.smote_approx, 1.5)])
-def test_synthetic_customers_lie_between_near_neighbours(spark, data_dir, job, slack):
-    rows = job(spark, data_dir).toPandas()
+def test_synthetic_customers_lie_between_near_neighbours(spark, data_dir, out, job, slack):
+    rows = job(spark, data_dir, output_dir=out).toPandas()
+    assert_growth_is_reported(spark, out, rows[~rows.synthetic], rows)
     features = rows.columns[5:]
     raw = read_pandas(data_dir, "train_features").query("segment in ['A', 'B', 'C', 'D', 'E']").set_index("id")
     filled = raw[features].fillna(raw[features].mean())

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segmentry.plans import snapshots
-from segmentry.sources import files, scratch
+from segmentry.reporting import read_report
+from segmentry.sources import files, scratch, stored_table
 from segmentry.sources.csv_files import read_csv, write_csv
-from segmentry.sources.deliveries import list_deliveries
-from segmentry.sources.stored_table import StoredTable
+from segmentry.sources.stored_table import LayeredTable, StoredTable
 from segmentry.sources.summaries import read_summaries, write_summary
 from segmentry.sources.tables import read_by_extension, write_months
 from tests.support import frame, tuples
@@ -21,7 +21,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @pytest.mark.parametrize("later_amount", [4, 4.5])
-def test_monthly_files_merge_by_name(spark, tmp_path, out, reports, later_amount):
+def test_monthly_files_merge_by_name(spark, tmp_path, out, later_amount):
     inbox = tmp_path / "in box"
     (inbox / "201809_parts.parquet").mkdir(parents=True)
     deliveries = {
@@ -41,9 +41,13 @@ def test_monthly_files_merge_by_name(spark, tmp_path, out, reports, later_amount
             (2, "201808", "201808.parquet", later_amount, "x"),
             (3, "201809", "201809_parts.parquet", None, None),
         ]
-    listing = list_deliveries(spark, str(inbox))
-    assert (listing.rejected, listing.skipped) == (("201813.parquet",), ("201807.parquet.tmp",))
-    assert "201813.parquet" in reports.text and "4 rows of 5 columns" in reports.text
+    names, fates = [Path(name).parts[0] for name in deliveries], ["accepted"] * 3 + ["rejected", "skipped"]
+    assert dict(tuples(read_report(spark, out, "deliveries"))) == dict(zip(names, fates))
+    assert tuples(read_report(spark, out, "shape")) == [(4, 5)]
+    assert tuples(read_report(spark, out, "preview"), "id") == tuples(merged, "id")
+
+    (inbox / "201808.parquet").unlink()
+    assert tuples(snapshots.merge_monthly_files(spark, str(inbox), out).select("id"), "id") == [(1,), (1,), (3,)]
 
 
 def test_a_folder_without_deliveries_is_an_error(spark, tmp_path, out):
@@ -150,6 +154,22 @@ class TestStoredTable:
         assert earlier <= set(Path(out).rglob("*"))
 
 
+def test_small_layers_are_merged_without_touching_the_large_one(spark, out, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", 3)
+    base = spark.range(20_000).selectExpr("id", "0 AS version")
+    table = LayeredTable(spark, out, base.schema, ["id"], ["version"])
+    assert table.read().isEmpty()
+    table.upsert(base)
+    stored = set(table.read().inputFiles())
+    for version in (3, 1, 5, 5, 2):
+        table.upsert(spark.range(100 * version).selectExpr("id", f"{version} AS version").where(f"id % 5 < {version}"))
+    table.upsert(base.limit(0))
+
+    assert stored < set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+    assert tuples(table.read().groupBy("version").count(), "version") == [(0, 19_500), (5, 500)]
+
+
 def test_a_restarted_balance_load_skips_finished_deliveries(spark, tiny_dir, out, monkeypatch):
     merge, merged = snapshots.merge_balance_delivery, []
 

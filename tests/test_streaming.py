@@ -59,12 +59,35 @@ def test_balances_end_at_each_customers_latest_version(data_dir, run_with_crash)
     assert found.equals(balances.drop_duplicates("id", keep="last").reset_index(drop=True))
 
 
-def test_tiers_are_counted_against_the_quartiles_of_the_first_start(spark, data_dir, inbox, run_with_crash):
-    counts = run_with_crash(monitoring.count_arriving_tiers, "spend_monthly")
-    scorer = FrozenScorer.fit(spark.read.parquet(f"{inbox}/early-*").where("base_month = '201807'"), SIX_MONTHS)
-    scored = scorer.transform(read_table(spark, data_dir, "spend_monthly"))
-    expected = scored.groupBy("base_month", TIERS.label()).agg(F.count("*"), F.sum("monetary"))
-    assert sorted(tuples(counts)) == sorted(tuples(expected))
+def test_a_small_batch_of_balances_leaves_the_stored_files_alone(spark, data_dir, inbox, out):
+    balances = pq.read_table(f"{data_dir}/balance_monthly.parquet")
+    pq.write_table(balances[100:], inbox / "history.parquet")
+    stored = set(snapshots.track_latest_balances(spark, str(inbox), out).inputFiles())
+    pq.write_table(balances[:100], inbox / "news.parquet")
+    now = set(snapshots.track_latest_balances(spark, str(inbox), out).inputFiles())
+    assert stored < now and spark.read.parquet(*(now - stored)).count() <= 100
+
+
+@pytest.fixture
+def tier_counts(spark, data_dir):
+    spend = read_table(spark, data_dir, "spend_monthly")
+    scored = FrozenScorer.fit(spend.where("base_month = '201807'"), SIX_MONTHS).transform(spend)
+    return sorted(tuples(scored.groupBy("base_month", TIERS.label()).agg(F.count("*"), F.sum("monetary"))))
+
+
+def test_tiers_are_counted_against_the_whole_yardstick_month(data_dir, run_with_crash, tier_counts):
+    yardstick = f"{data_dir}/spend_monthly.parquet"
+    counts = run_with_crash(monitoring.count_arriving_tiers, "spend_monthly", yardstick=yardstick)
+    assert sorted(tuples(counts)) == tier_counts
+
+
+def test_the_yardstick_month_may_arrive_last_and_a_restart_keeps_it(spark, data_dir, inbox, out, tier_counts):
+    path = f"{data_dir}/spend_monthly.parquet"
+    with session_setting("spark.sql.shuffle.partitions", "2"):
+        for name, comparison, yardstick in (("others", "!=", path), ("july", "=", "no longer there")):
+            pq.write_table(pq.read_table(path, filters=[("base_month", comparison, "201807")]), inbox / name)
+            counts = monitoring.count_arriving_tiers(spark, str(inbox), out, yardstick)
+    assert sorted(tuples(counts)) == tier_counts
 
 
 def test_copies_in_different_batches_count_once(data_dir, run_with_crash):
