@@ -1,18 +1,13 @@
-import inspect
-
 import pytest
 
+from segmentry import cli
 from segmentry.llm import queries
 from tests.support import plan_of
 
-JOBS = [
-    job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
-]
+JOBS = cli.jobs([queries])
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", list(JOBS.values()))
 def test_an_empty_table_gives_an_empty_result(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
