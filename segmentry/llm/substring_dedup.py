@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
+import zlib
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -17,6 +19,8 @@ from segmentry.llm.columns import WORD, carry, identity, release, whole_text
 from segmentry.llm.units import require_unit, unit_bounds
 from segmentry.operators.joins import lookup_join
 
+_LONG_SENTENCE_WORDS, _WORDS_PER_CUT = 30, 6
+_INNER_GAP = re.compile(r"(?<=\S)\s++(?=\S)")
 _REMOVED = "array<struct<start: long, end: long>>"
 
 
@@ -25,12 +29,26 @@ def normalize(unit_text: str) -> str:
     return " ".join(unicodedata.normalize("NFC", unit_text).casefold().split())
 
 
+def hashed_bounds(text: str, unit: str) -> list[int]:
+    """Where the units that are hashed start, and the length of the text.
+
+    Text without punctuation would be one endless sentence. A long one is therefore cut further, after words that
+    are chosen by their hash, so that a passage is cut at the same words wherever it stands.
+    """
+    bounds, cuts = unit_bounds(text, unit), []
+    for start, end in pairwise(bounds if unit == "sentence" else []):
+        if end - start > 2 * _LONG_SENTENCE_WORDS and len(text[start:end].split()) > _LONG_SENTENCE_WORDS:
+            gaps = zip(normalize(text[start:end]).split(), _INNER_GAP.finditer(text, start, end))
+            cuts += [gap.end() for word, gap in gaps if zlib.crc32(word.encode()) % _WORDS_PER_CUT == 0]
+    return sorted(bounds + cuts)
+
+
 def _digests(texts: pa.Array, unit: str) -> list[pa.Array]:
     """For each text the 128-bit digests of its units, as two halves."""
     per_text = [
         b"".join(
             xxhash.xxh3_128_digest(normalize(text[start:end]).encode())
-            for start, end in pairwise(unit_bounds(text, unit))
+            for start, end in pairwise(hashed_bounds(text, unit))
         )
         for text in texts.to_pylist()
     ]
@@ -57,7 +75,7 @@ def _first_units(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
 
 def repeated_spans(text: str, first_places: Iterable[int], unit: str, min_words: int) -> list[tuple[int, int]]:
     """The runs of units between those at ``first_places`` that have at least ``min_words`` words."""
-    bounds, found = unit_bounds(text, unit), []
+    bounds, found = hashed_bounds(text, unit), []
     for before, after in pairwise([-1, *sorted(first_places), len(bounds) - 1]):
         start, end = bounds[before + 1], bounds[after]
         if start < end and len(text[start:end].split(maxsplit=min_words)) >= min_words:

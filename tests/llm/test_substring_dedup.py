@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from segmentry.llm.queries import repeated_passages
 from segmentry.llm.settings import MIN_REPEAT_WORDS, REPEAT_UNIT
-from segmentry.llm.substring_dedup import normalize, remove_repeats, without_repeats
-from segmentry.llm.units import UNIT_ENDS, unit_bounds
+from segmentry.llm.substring_dedup import hashed_bounds, normalize, remove_repeats, without_repeats
+from segmentry.llm.units import UNIT_ENDS
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 from tests.support import read_pandas, scale_folder, tuples
 
@@ -19,9 +19,10 @@ def texts_of(docs):
     return [row.text for row in docs.orderBy("doc_id").collect()]
 
 
-@given(st.text("ab.!。 \n", max_size=30), st.sampled_from(list(UNIT_ENDS)))
-def test_units_make_up_the_whole_text(text, unit):
-    bounds = unit_bounds(text, unit)
+@given(st.text("abc.!。 \n", max_size=30), st.integers(1, 40), st.sampled_from(list(UNIT_ENDS)))
+def test_units_make_up_the_whole_text(part, times, unit):
+    text = part * times
+    bounds = hashed_bounds(text, unit)
     assert bounds[0] == 0 and bounds[-1] == len(text) and all(start < end for start, end in pairwise(bounds))
 
 
@@ -46,6 +47,14 @@ def test_a_passage_pasted_into_a_line_goes_and_short_phrases_stay():
     assert texts_of(remove_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS)) == expected
 
 
+def test_most_of_a_passage_goes_even_without_punctuation():
+    hosts, passage = [prose(seed).replace(".", "") for seed in range(4)], prose(9, 60).replace(".", "")
+    texts = [f"{hosts[0]} {passage} {hosts[1]}", f"{hosts[2]} {passage.upper()} {hosts[3]}"]
+    first, second = texts_of(remove_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS))
+    assert first == texts[0] and second.startswith(hosts[2]) and second.endswith(hosts[3])
+    assert len(texts[1].split()) - len(second.split()) >= 40
+
+
 def test_odd_rows_ties_and_clashing_columns():
     docs = corpus(*ODD_ROWS, (None, "one"), (1, "tie\na"), (1, "tie\nb"), *((n, "crowd") for n in range(2, 300)))
     docs = docs.withColumns({name: F.lit("mine") for name in ("rank", "row", "removed")})
@@ -64,7 +73,7 @@ def test_the_job_matches_reading_the_corpus_in_order(spark):
     originals = read_pandas(folder, "documents").sort_values("doc_id").text.tolist()
     for text in originals:
         flagged = []
-        for start, end in pairwise(unit_bounds(text, REPEAT_UNIT)):
+        for start, end in pairwise(hashed_bounds(text, REPEAT_UNIT)):
             flagged.append((normalize(text[start:end]) in seen, text[start:end]))
             seen.add(normalize(text[start:end]))
         remains = ""
