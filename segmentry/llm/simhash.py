@@ -150,8 +150,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the smallest id, nulls last. Hashes of the text and the row settle ties.
     """
     key = list(identity())
-    leaders = _leaders(freeze(fingerprints(docs, shingle_words)), max_distance).select("leader.*").select(*key)
+    leaders = _leaders(freeze(fingerprints(docs, shingle_words)), max_distance).select("leader.*")
     place = F.row_number().over(Window.partitionBy(*key).orderBy("tie"))
     # Spark applies a limit on a row number before the shuffle too, so a much repeated row does not crowd a task.
     once = carry(docs, **identity(), tie=row_hash()).withColumn("place", place).where(F.col("place") == 1)
-    return release(once.join(leaders, key, "left_semi"))
+    return release(once.join(leaders.select(*key).distinct(), key, "left_semi"))
