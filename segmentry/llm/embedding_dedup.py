@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from segmentry.llm.small_world import SmallWorld
 from segmentry.operators.batches import as_matrix
 from segmentry.operators.joins import lookup_join
 from segmentry.operators.materialize import broadcast_if_small, freeze
+from segmentry.operators.reshape import stack
 from segmentry.session import ship_package
 
 _DIGEST = ("digest", "digest_2")
@@ -39,6 +41,8 @@ class GraphSettings:
     shard_values: int = 2**23
     """The most vector components in a shard, which bounds a task's memory. Raise it as far as that allows:
     every vector is searched for in every shard."""
+    shards_per_wave: int = 8
+    """The shards that are searched in one job. Its shuffle holds the vectors twice this many times."""
     degree: int = 16
     """The links that a new node makes in each of its layers."""
     build_beam: int = 32
@@ -78,7 +82,7 @@ def embedding_groups(
     copies = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST, "vector")
     nodes = copies.agg(F.count("*").alias("copies"), F.min("id").alias("component_id"))
     nodes = freeze(nodes.withColumn("node", F.monotonically_increasing_id()))
-    findings = freeze(_search_every_shard(_shard_graphs(nodes, settings), threshold, settings))
+    findings = _search_every_shard(_shard_graphs(nodes, settings), threshold, settings)
 
     groups = with_component_minimum(freeze(_with_link_counts(nodes, findings)), findings, "component_id")
     answered = lookup_join(rows.drop("vector"), [groups], _DIGEST)
@@ -133,12 +137,22 @@ def _search_every_shard(graphs: DataFrame, threshold: float, settings: GraphSett
             found += [np.stack(np.broadcast_arrays(*columns)) for columns in findings]
         return pa.table(list(np.hstack(found)), names=["node", "other", "shard", "weight"])
 
-    every_shard, task = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)), ("length", "asked", "asking")
-    columns = ("length", "shard", "place", "node", "copies", "vector")
-    asked = graphs.select(*columns, "neighbours", F.col("shard").alias("asked"), every_shard.alias("asking"))
-    asking = graphs.select(*(F.col(name).alias(name) for name in (*columns, "n_shards")))
-    asking = asking.select(*columns, every_shard.alias("asked"), F.col("shard").alias("asking"))
-    return _one_task_each(asked, *task).cogroup(_one_task_each(asking, *task)).applyInArrow(search, _FINDINGS)
+    def search_wave(shards: tuple[int, ...]) -> DataFrame:
+        task, columns = ("length", "asked", "asking"), ("length", "shard", "place", "node", "copies", "vector")
+        asked = graphs.where(F.col("shard").isin(*shards)).selectExpr(
+            *columns, "neighbours", "shard AS asked", "explode(sequence(0, n_shards - 1)) AS asking"
+        )
+        # The two sides of a cogroup must not share columns, hence the aliases.
+        asking = graphs.where(F.col("n_shards") > shards[0]).selectExpr(
+            *(f"{name} AS {name}" for name in columns),
+            f"explode(sequence({shards[0]}, least({shards[-1]}, n_shards - 1))) AS asked",
+            "shard AS asking",
+        )
+        paired = _one_task_each(asked, *task).cogroup(_one_task_each(asking, *task))
+        return freeze(paired.applyInArrow(search, _FINDINGS))
+
+    n_shards = graphs.agg(F.max("n_shards")).first()[0] or 1
+    return stack([search_wave(shards) for shards in batched(range(n_shards), settings.shards_per_wave)])
 
 
 def _findings(members: pa.Table, block: pa.Table, threshold: float, settings: GraphSettings) -> Iterator[tuple]:
