@@ -110,7 +110,7 @@ CLAUSES = _tier(
     90,
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
-    ("isc", "hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or"),
+    ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
     ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining"),
     ("ofl-1.1", "font", "free of charge to any person obtaining a copy of the font software"),
     ("ofl-1.1", "font", "with reserved font names?"),

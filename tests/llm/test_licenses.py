@@ -1,6 +1,8 @@
 import random
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from segmentry.llm import queries_sql
@@ -72,6 +74,17 @@ def test_there_are_hundreds_of_distinct_well_formed_rules():
         assert rule.keywords and all(re.fullmatch(LICENSE_WORD, keyword) for keyword in rule.keywords)
 
 
+def test_every_match_of_a_rule_holds_one_of_its_keywords():
+    for rule in RULES:
+
+        @settings(max_examples=20, deadline=None, database=None, derandomize=True)
+        @given(st.just(rule), st.from_regex(re.compile(rule.pattern.replace(r"\S+", "any"), re.ASCII), fullmatch=True))
+        def holds_a_keyword(rule, match):
+            assert set(match.split()) & set(rule.keywords) and match.split() == re.findall(LICENSE_WORD, match)
+
+        holds_a_keyword()
+
+
 def test_a_very_long_text_full_of_notices_is_scanned_to_its_end():
     row = scan_licenses(numbered("under the MIT license, " * 20_000 + "all rights reserved")).first()
     assert len(row.detections) == 60_001 and row.detections[-1].first_word == 80_000
