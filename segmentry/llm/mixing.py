@@ -54,7 +54,8 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Add the ``target`` words to a summary with one ``source`` and ``source_size`` per row.
 
     Sources fill up in the order of their cap per unit of weight. Supposing that all before some source are full
-    gives a level of words per weight for the others, and the highest of those levels is the true one.
+    gives a level of words per weight for the others, and the highest of those levels is the true one. The windows
+    here see one row per source, never the documents.
     """
     weight, cap, everything = F.col("weight"), F.col("source_size") * float(mixture.max_epochs), Window.partitionBy()
     order = [F.try_divide(cap, weight).asc_nulls_last(), F.col("source")]

@@ -100,7 +100,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = settings.MIN_COSINE) -> DataFrame:
-    """The links, the component and the verdict of each vector in ``embeddings``."""
+    """The links and the component of each vector in ``embeddings``, and whether it is the one to keep."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold)
 
 

@@ -45,7 +45,7 @@ def test_the_report_matches_its_sql(spark, corpus_dir):
     assert_same_table(quality_report(spark, corpus_dir).toArrow(), run_sql(queries_sql.QUALITY_REPORT, corpus_dir))
 
 
-def test_the_verdicts_agree_with_the_quality_labels(spark):
+def test_the_rules_agree_with_the_quality_labels(spark):
     folder = scale_folder("sf0.01")
     judged = quality_report(spark, folder).where("n_words >= 50").toPandas().merge(read_pandas(folder, "labels"))
     assert judged[judged.quality == 1].kept.mean() > 0.99
