@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read back, so a lost
 executor costs part of one stage at most, and every intermediate corpus can be inspected.
+
+Every stage reads whole texts, takes nulls in any column, turns an empty table into an empty one, and passes extra
+columns on unchanged whatever their names. Only the last replaces columns that are named like its results.
 """
 
 from __future__ import annotations
@@ -26,12 +29,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that with the smallest id, null ids last."""
+    """Keep one row of each group of copies and near copies: that with the smallest id, null ids last.
+
+    Repeated rows are copies too, all wordless texts form one group, and hashes settle ties between equal ids.
+    """
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, drop the documents that this empties, and bring ``n_chars`` up to date."""
+    """Cut out repeated passages, drop the documents that this empties, and bring ``n_chars`` up to date.
+
+    A passage stays in the document with the smallest id, null ids last, and a hash settles ties. Null and empty
+    texts pass unchanged, and rows with the same id and text count as one document.
+    """
     cleaned = without_repeats(docs, settings.REPEAT_UNIT, settings.MIN_REPEAT_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -39,12 +49,18 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat rows until each source, the null one included, has its share. Copies keep their id."""
+    """Drop or repeat rows until each source, the null one included, has its share.
+
+    Copies keep their id, null or not. Repeated rows are drawn one by one, and wordless texts are never drawn.
+    """
     return mix_sources(docs, settings.MIXTURE)
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its piece ids and next best segmentations. A null text has no pieces."""
+    """Replace each row's text by its piece ids and next best segmentations, and check that the ids decode to it.
+
+    Null and empty texts have no pieces, and repeated rows are each encoded, alike.
+    """
     others = [name for name in docs.columns if name != "text"]
     return encode_pieces(docs, vocabulary_path(settings.PIECE_MODEL), settings.N_BEST, keep=others)
 
