@@ -3,7 +3,7 @@
 MLlib boosts two classes only. Here each round adds a tree per class, and is finished before the next one starts:
 
 - A pass over the cached rows deepens the round's trees by one level. Tasks sum the loss derivatives into
-  histograms, and ``reduceByKey`` adds these up and picks the splits on the executors.
+  histograms. Their filled cells are shuffled by node, and the reducers add them up and pick the splits.
 - Of the children of a large node only the smaller is summed; the other is what that leaves of their parent.
   Nodes too light to split are not summed at all, and leaf values come out of their parent's split.
 - All classes share the passes, and so do several fits, such as the folds of a cross-validation.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -33,6 +33,7 @@ from segmentry.models.trees import (
     HESSIAN,
     N_ROWS,
     Entries,
+    SparseSums,
     Splits,
     Trees,
     best_splits,
@@ -179,7 +180,8 @@ def _run_pass(shards: RDD, growers: Mapping[int, _Grower], n_pieces: int) -> dic
 
     sums = shards.mapPartitions(partial(_sum_derivatives, sealed, n_pieces))
     if n_pieces > 1:
-        sums = sums.reduceByKey(np.add, min(shards.getNumPartitions(), shards.context.defaultParallelism))
+        n_reducers = min(shards.getNumPartitions(), shards.context.defaultParallelism)
+        sums = sums.mapValues(SparseSums.of).partitionBy(n_reducers).mapPartitions(_add_up)
     findings = defaultdict(list)
     for fit, found in sums.map(partial(_choose_splits, families, large_rows)).collect():
         findings[fit].append(found)
@@ -199,6 +201,13 @@ def _sum_derivatives(sealed_orders: Mapping[int, bytes], n_pieces: int, partitio
             yield (fit, *orders.buds[run].tolist()), sums[:, run]
 
 
+def _add_up(parts: Iterator[tuple[tuple, SparseSums]]) -> Iterable[tuple]:
+    totals = defaultdict(float)
+    for key, part in parts:
+        totals[key] += part.dense()
+    return totals.items()
+
+
 def _choose_splits(families: Mapping[int, tuple], large_rows: Mapping[int, float], entry: tuple) -> tuple:
     """From the complete histograms of some buds, the splits of those buds and of the siblings they stand in for."""
     (fit, *buds), sums = entry

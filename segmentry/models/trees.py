@@ -80,6 +80,25 @@ class Entries(NamedTuple):
     derivatives: np.ndarray
 
 
+class SparseSums(NamedTuple):
+    """Histograms as they are shuffled: just the cells that hold rows, which in deep nodes are few."""
+
+    is_filled: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, sums: np.ndarray) -> SparseSums:
+        """The sparse form of histograms."""
+        is_filled = sums[N_ROWS] > 0
+        return cls(is_filled, sums[:, is_filled])
+
+    def dense(self) -> np.ndarray:
+        """The histograms again."""
+        sums = np.zeros((len(self.values), *self.is_filled.shape))
+        sums[:, self.is_filled] = self.values
+        return sums
+
+
 class Splits(NamedTuple):
     """The best split of some nodes, with the three sums of both its ``sides``. ``gain`` is 0 where none pays."""
 
