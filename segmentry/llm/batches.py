@@ -82,7 +82,7 @@ def map_rows(
 
 
 def summarize_texts(
-    docs: DataFrame, schema: str, summarize: Callable[[pa.Array], Sequence[pa.Array]], slice_size: int
+    docs: DataFrame, schema: str, summarize: Callable[[pa.Array], Sequence], slice_size: int
 ) -> DataFrame:
     """The rows that ``summarize`` makes of each slice of texts, such as partial counts for Spark to add up."""
     names = StructType.fromDDL(schema).names

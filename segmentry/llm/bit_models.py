@@ -23,10 +23,12 @@ _N_GATES = 8 * _N_LEVELS**2
 _KNOTS = np.linspace(-12, 12, 13)
 _MIXER_RATE, _REFINER_RATE, _DOCUMENT_RATE = 0.1, 0.02, 0.1
 _MAX_GAIN_STEP = 0.05
+_MAX_LOGIT = 30
 _GRAMS_PER_UPDATE = 256
 _BLOCK_BYTES = 128
 _TEXTS_AT_ONCE = 64
 _BIT_PLACES = np.arange(8)
+_MINUS_IDENTITY = -np.eye(8, dtype=np.float32)[:, None, :]
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,18 +157,26 @@ def code_lengths(evidence: np.ndarray, gram_numbers: np.ndarray, lengths: np.nda
     The mixer goes on learning within a text: each term has a gain, which starts at 1 and takes a gradient step
     after every block of bytes has been coded. Texts of like length advance side by side but share nothing.
     """
-    starts, nats = offsets_of(lengths)[:-1], np.zeros(len(lengths))
+    starts, bits = offsets_of(lengths)[:-1], np.zeros(len(lengths))
     for texts in np.array_split(np.argsort(-lengths), -(-len(lengths) // _TEXTS_AT_ONCE)):
-        gains = np.ones((len(texts), evidence.shape[2], 1), np.float32)
+        gains = np.ones((len(texts), evidence.shape[2]), np.float32)
         for done in range(0, lengths[texts[0]], _BLOCK_BYTES):
-            active = texts[lengths[texts] > done]
-            places = done + np.arange(_BLOCK_BYTES)
+            active, places = texts[lengths[texts] > done], np.arange(done, done + _BLOCK_BYTES)
             terms = evidence.take(gram_numbers.take(starts[active, None] + places, mode="clip"), axis=0)
-            terms = terms.reshape(len(active), 8 * _BLOCK_BYTES, -1)
-            chances = 1 / (1 + np.exp(np.minimum((terms @ -gains[: len(active)])[..., 0], 30)))
-            byte_nats = np.log(chances).reshape(len(active), _BLOCK_BYTES, 8) @ np.full(8, -1, np.float32)
-            nats[active] += np.sum(byte_nats, axis=1, where=places < lengths[active, None], dtype=np.float64)
-
-            pull = ((1 - chances)[:, None] @ terms).transpose(0, 2, 1) / _BLOCK_BYTES
-            gains[: len(active)] += np.clip(_DOCUMENT_RATE * pull, -_MAX_GAIN_STEP, _MAX_GAIN_STEP)
-    return nats / np.log(2)
+            bits[active] += _code_blocks(terms, places < lengths[active, None], gains[: len(active)])
+    return bits
+
+
+def _code_blocks(terms: np.ndarray, is_text: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The bits of one block of each of some texts, whose ``gains`` then take their step."""
+    n_texts, _, _, n_terms = terms.shape
+    # One product with a block-diagonal matrix mixes all bits of a byte, much faster than eight narrow ones.
+    mixing = (_MINUS_IDENTITY * gains[:, None, :, None]).reshape(n_texts, -1, 8)
+    odds_against = np.exp(np.minimum(terms.reshape(n_texts, _BLOCK_BYTES, -1) @ mixing, _MAX_LOGIT))
+    odds_against[~is_text] = 0
+    inverse_chances = 1 + odds_against
+
+    pull = (odds_against / inverse_chances).reshape(n_texts, 1, -1) @ terms.reshape(n_texts, -1, n_terms)
+    gains += (pull[:, 0] * (_DOCUMENT_RATE / _BLOCK_BYTES)).clip(-_MAX_GAIN_STEP, _MAX_GAIN_STEP)
+    # Sixteen such factors cannot overflow a double, and then share one logarithm.
+    return np.log2(inverse_chances.reshape(n_texts, 16, -1).prod(axis=1, dtype=np.float64)).sum(axis=1)

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -53,8 +54,8 @@ class ContextMixingModel:
         if not orders or orders[0] < 0 or orders[-1] > 7 or not 8 <= table_bits <= MAX_TABLE_BITS:
             raise ValueError(f"contexts have 0 to 7 bytes, and the table has 8 to {MAX_TABLE_BITS} bits")
 
-        def count_grams(texts: pa.Array) -> list[pa.Array]:
-            return pa.array(grams_of(_as_bytes(texts), orders[-1])[0]).value_counts().flatten()
+        def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(grams_of(_as_bytes(texts), orders[-1])[0], return_counts=True)
 
         partial = summarize_texts(docs, "gram long, times long", count_grams, _SLICE_BYTES)
         grams = freeze(partial.groupBy("gram").agg(F.sum("times").alias("times")))
@@ -71,13 +72,12 @@ class ContextMixingModel:
 
         def code(texts: pa.Array) -> list[np.ndarray]:
             grams, lengths = grams_of(_as_bytes(texts), orders[-1])
-            numbered = pa.array(grams).dictionary_encode()
-            distinct = numbered.dictionary.to_numpy()
+            numbers, distinct = pd.factorize(grams, size_hint=len(grams) // 16)
             evidence = np.empty((len(distinct), 8, len(orders) + 1), np.float32)
             for start in range(0, len(distinct), _GRAMS_AT_ONCE):
                 few = slice(start, start + _GRAMS_AT_ONCE)
                 evidence[few] = mixer.evidence(counts.value, distinct[few], orders)
-            bits = code_lengths(evidence, numbered.indices.to_numpy(), lengths)
+            bits = code_lengths(evidence, numbers, lengths)
             return [lengths - 1, bits, bits / lengths, -bits * math.log10(2)]
 
         schema = "n_bytes long, bits double, bits_per_byte double, log10_probability double"

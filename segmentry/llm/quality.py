@@ -60,14 +60,15 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 
     Words are parted by ASCII white space. Lines are parted by line feeds and count only if they hold a word.
     ``word_chars`` are the code points in words, ``n_dup_lines`` the lines equal to an earlier one, and
-    ``n_repeat_words`` the words inside any three-word phrase that the text has more than once.
+    ``n_repeat_words`` the words inside any three-word phrase that the text has more than once. A stop word counts
+    in lower case, capitalised or in capitals.
     """
 
     def characters_in(members: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
     def is_stop_word(word: Column) -> Column:
-        return F.lower(word).isin(sorted(stop_words))
+        return word.isin(sorted({form(stop) for stop in stop_words for form in (str.lower, str.capitalize, str.upper)}))
 
     def counts(words: Column, lines: Column) -> Column:
         found = {
@@ -91,21 +92,19 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 
 def _words_in_repeated_phrases(words: Column) -> Column:
     """Sorting a text's phrases puts repeats side by side, which takes n log n steps however long the text is."""
-
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    fields, n_phrases = [f"word{step}" for step in range(_REPEAT_WINDOW)], F.size(words) - _REPEAT_WINDOW + 1
 
     def covered(phrases: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["phrase"].isin(F.get(phrases, place - 1)["phrase"], F.get(phrases, place + 1)["phrase"])
+        def is_same(entry: Column, place: Column) -> Column:
+            return reduce(and_, (entry[name].eqNullSafe(F.get(phrases, place)[name]) for name in reversed(fields)))
 
-        repeated = F.filter(phrases, has_twin)
+        repeated = F.filter(phrases, lambda entry, place: is_same(entry, place - 1) | is_same(entry, place + 1))
         places = F.transform(repeated, lambda entry: F.sequence(entry["start"], entry["start"] + _REPEAT_WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), phrase_at))
-    return F.when(F.size(words) > _REPEAT_WINDOW, bind(in_order, covered)).otherwise(0)
+    shifted = (F.slice(words, step + 1, n_phrases).alias(name) for step, name in enumerate(fields))
+    in_order = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(0), n_phrases - 1).alias("start")))
+    return F.when(n_phrases > 1, bind(in_order, covered)).otherwise(0)
 
 
 def _assessment(rules: Sequence[Threshold], stop_words: Collection[str]) -> Column:

@@ -24,7 +24,8 @@ WITH texts AS MATERIALIZED (
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
            length(regexp_replace(body, '[^\pL\pM]', '', 'g')) AS n_letters,
            length(regexp_replace(body, '[^\p{{Lu}}]', '', 'g')) AS n_capitals,
-           len([word FOR word IN words IF list_contains({sorted(STOP_WORDS)}, lower(word))]) AS n_stop_words,
+           len([word FOR word IN words IF list_contains({sorted(STOP_WORDS)}, lower(word))
+                AND (word = upper(word) OR word[2:] = lower(word[2:]))]) AS n_stop_words,
            len(lines) AS n_lines,
            len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•‣◦][\s\v]')]) AS n_bullet_lines,
            len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipsis_lines

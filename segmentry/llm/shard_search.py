@@ -11,7 +11,8 @@ from segmentry.llm.small_world import SmallWorld
 
 # Graphs are searched in single precision, which is this close to the double precision that decides.
 _ROUNDING = 1e-4
-_CROWDED_SHARE = 0.25
+# A query is crowded if this share of its beam lies within this multiple of the angle at which vectors match.
+_CROWDED_SHARE, _CROWDED_ANGLE = 0.25, 1.25
 _CELLS_AT_ONCE = 2**20
 
 
@@ -32,15 +33,15 @@ class ShardSearch:
     def by_graph(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Verified matches as query and node numbers, and the crowded queries, whose matches are left out.
 
-        A query is crowded if matches fill so much of its beam that more may lie beyond. All queries are once the
-        beam spans the shard.
+        A query is crowded if matches and near misses fill so much of its beam that more matches may lie beyond.
+        All queries are once the beam spans the shard.
         """
         if beam >= len(self.exact):
             return np.empty(0, np.int64), np.empty(0, np.int64), np.arange(len(queries))
-        found = []
+        found, near_miss = [], np.cos(min(_CROWDED_ANGLE * np.arccos(self.threshold), np.pi)) - _ROUNDING
         for start, nodes, similarities in self.graph.search(queries.astype(np.float32), beam):
             is_close = similarities >= self.threshold - _ROUNDING
-            is_crowded = is_close.sum(axis=1) > _CROWDED_SHARE * beam
+            is_crowded = np.sum(similarities >= near_miss, axis=1) > _CROWDED_SHARE * beam
             askers, places = np.nonzero(is_close & ~is_crowded[:, None])
             askers, matches = start + askers, nodes[askers, places]
             holds = np.einsum("ld,ld->l", queries[askers], self.exact[matches]) >= self.threshold
