@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Adaptive execution does not merge those that are asked for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def cell_bits(rows: DataFrame, cells_per_task: int) -> int:
     """The bits needed to number about ``cells_per_task`` cells for every shuffle partition."""
-    return (cells_per_task * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    return (cells_per_task * shuffle_partitions(rows)).bit_length()
 
 
 def hash_range(draw: Column, bits: int) -> Column:

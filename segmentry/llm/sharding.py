@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.draws import DEFAULT_SEED, random_long
 from segmentry.llm.columns import carry, quotient, release, row_hash
-from segmentry.llm.prefix_sums import cell_bits, hash_range, join_cells, sum_before, with_offsets
+from segmentry.llm.prefix_sums import cell_bits, hash_range, join_cells, shuffle_partitions, sum_before, with_offsets
 
+SLOTS_PER_RUN = 10_000
 _CELLS_PER_TASK = 8
 _SOURCE_CELL = ("stratum", "hash_range")
 _CORPUS_CELL = ("corpus", "stretch")
@@ -21,7 +22,8 @@ def interleave_into_shards(
 
     The documents of a source are shuffled by ``seed``, and the i-th of n gets the fractional rank (i + 0.5) / n.
     All are sorted by that rank and cut into ``n_shards`` runs whose lengths differ by at most one. Every shard,
-    and every stretch of a shard, thus holds the sources in the proportions of the corpus.
+    and every stretch of a shard, thus holds the sources in the proportions of the corpus. The documents
+    themselves pass through one shuffle.
 
     A null source is a source like any other, and null ids and texts are placed too. Repeated rows get a slot each.
     Equal fractional ranks are ordered by a hash of the source, so the result does not depend on partitioning.
@@ -34,27 +36,39 @@ def interleave_into_shards(
     rows = carry(docs, stratum=F.xxhash64(source), draw=draw, tie=row_hash())
     rows = rows.withColumn("hash_range", hash_range(F.col("draw"), bits))
 
-    source_cells = _counted(rows, _SOURCE_CELL)
-    rank = F.col("offset") + sum_before(F.lit(1), _SOURCE_CELL, ["draw", "tie"])
-    ranked = join_cells(rows, source_cells, _SOURCE_CELL).select("row", "stratum", "total", rank.alias("rank"))
+    turn = F.row_number().over(Window.partitionBy(*_SOURCE_CELL).orderBy("draw", "tie")) - 1
+    places = _places(_counted(rows, _SOURCE_CELL), bits)
+    placed = join_cells(rows.withColumn("turn", turn), places, _SOURCE_CELL)
 
-    # The counts alone tell which ranks exist, so the corpus is not read again to count them by stretch.
-    every_rank = F.explode(F.sequence("offset", F.col("offset") + F.col("amount") - 1))
-    corpus_cells = _counted(_with_fraction(source_cells.select("total", every_rank.alias("rank")), bits), _CORPUS_CELL)
-    place = F.col("offset") + sum_before(F.lit(1), _CORPUS_CELL, ["fraction", "stratum"])
-    placed = join_cells(_with_fraction(ranked, bits), corpus_cells, _CORPUS_CELL).withColumn("place", place)
-
-    shard = quotient(F.col("place") * n_shards, F.col("total"))
+    place = F.col("places")[F.col("turn")]
+    shard = quotient(place * n_shards, F.col("total"))
     first_place = quotient(shard * F.col("total") + n_shards - 1, F.lit(n_shards))
-    return release(placed, shard=shard.cast("int"), slot=F.col("place") - first_place)
+    return release(placed, shard=shard.cast("int"), slot=place - first_place)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one Parquet folder ``shard=N`` per shard into a new ``folder``, without another shuffle.
+def write_shards(sharded: DataFrame, folder: str, slots_per_run: int = SLOTS_PER_RUN) -> None:
+    """Write one Parquet folder ``shard=N`` per shard into a new ``folder``.
 
-    Many tasks write a shard together. Each file is sorted by ``slot``, on which a reader merges them.
+    Many tasks write a shard together, in runs of consecutive slots. Each file is sorted by ``slot``, on which a
+    reader merges them.
     """
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    runs = sharded.repartition("shard", quotient(F.col("slot"), F.lit(slots_per_run)))
+    runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _places(source_cells: DataFrame, bits: int) -> DataFrame:
+    """For each cell of a source, the ``places`` that its rows take in turn among the ``total`` of the corpus.
+
+    The counts alone tell which fractional ranks exist, so these are sorted without the documents.
+    """
+    every_rank = F.explode(F.sequence("offset", F.col("offset") + F.col("amount") - 1))
+    # A source's cells were summed in one task, and must part again before they unfold into its ranks.
+    parted = source_cells.repartition(shuffle_partitions(source_cells), *_SOURCE_CELL)
+    ranks = _with_fraction(parted.select(*_SOURCE_CELL, "total", every_rank.alias("rank")), bits)
+    place = F.col("offset") + sum_before(F.lit(1), _CORPUS_CELL, ["fraction", "stratum"])
+    placed = join_cells(ranks, _counted(ranks, _CORPUS_CELL), _CORPUS_CELL).withColumn("place", place)
+    by_cell = placed.repartition(*_SOURCE_CELL).groupBy(*_SOURCE_CELL, "total")
+    return by_cell.agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
 def _counted(rows: DataFrame, cell: tuple[str, str]) -> DataFrame:
