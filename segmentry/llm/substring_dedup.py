@@ -19,7 +19,7 @@ from segmentry.llm.columns import WORD, carry, identity, release, whole_text
 from segmentry.llm.units import require_unit, unit_bounds
 from segmentry.operators.joins import lookup_join
 
-_LONG_SENTENCE_WORDS, _WORDS_PER_CUT = 30, 6
+_LONG_SENTENCE_WORDS, _WINDOW_WORDS = 30, 8
 _INNER_GAP = re.compile(r"(?<=\S)\s++(?=\S)")
 _REMOVED = "array<struct<start: long, end: long>>"
 
@@ -32,17 +32,26 @@ def normalize(unit_text: str) -> str:
 def hashed_bounds(text: str, unit: str) -> list[int]:
     """Where the units that are hashed start, and the length of the text.
 
-    Text without punctuation would be one endless sentence. A long one is therefore cut further, after words that
-    are chosen by their hash, so that a passage is cut at the same words wherever it stands.
+    Text without punctuation would be one endless sentence, so a long one is cut further by ``_winnowed_cuts``.
     """
     bounds, cuts = unit_bounds(text, unit), []
     for start, end in pairwise(bounds if unit == "sentence" else []):
         if end - start > 2 * _LONG_SENTENCE_WORDS and len(text[start:end].split()) > _LONG_SENTENCE_WORDS:
-            gaps = zip(normalize(text[start:end]).split(), _INNER_GAP.finditer(text, start, end))
-            cuts += [gap.end() for word, gap in gaps if zlib.crc32(word.encode()) % _WORDS_PER_CUT == 0]
+            cuts += _winnowed_cuts(text, start, end)
     return sorted(bounds + cuts)
 
 
+def _winnowed_cuts(text: str, start: int, end: int) -> set[int]:
+    """A cut after the word with the least hash in every window of words (Schleimer et al., 2003).
+
+    A passage is thus cut at the same words wherever it stands, and no stretch goes uncut, not even one that
+    says the same few words over and over.
+    """
+    gaps = zip(normalize(text[start:end]).split(), _INNER_GAP.finditer(text, start, end))
+    hashed = [(zlib.crc32(word.encode()), gap.end()) for word, gap in gaps]
+    return {min(hashed[first : first + _WINDOW_WORDS])[1] for first in range(len(hashed) - _WINDOW_WORDS + 1)}
+
+
 def _digests(texts: pa.Array, unit: str) -> list[pa.Array]:
     """For each text the 128-bit digests of its units, as two halves."""
     per_text = [

@@ -55,6 +55,14 @@ def test_most_of_a_passage_goes_even_without_punctuation():
     assert len(texts[1].split()) - len(second.split()) >= 40
 
 
+@pytest.mark.parametrize("phrase", ["and", "the", "buy it now"])
+def test_a_phrase_said_over_and_over_is_cut_down(phrase):
+    texts = [f"{prose(seed)} {f'{phrase} ' * 100}{prose(seed + 10)}" for seed in range(2)]
+    for seed, text in enumerate(texts_of(remove_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS))):
+        assert text.startswith(prose(seed)) and text.endswith(prose(seed + 10))
+        assert len(text.split()) < 2 * len(prose(seed).split()) + MIN_REPEAT_WORDS
+
+
 def test_odd_rows_ties_and_clashing_columns():
     docs = corpus(*ODD_ROWS, (None, "one"), (1, "tie\na"), (1, "tie\nb"), *((n, "crowd") for n in range(2, 300)))
     docs = docs.withColumns({name: F.lit("mine") for name in ("rank", "row", "removed")})
