@@ -27,6 +27,8 @@ from segmentry.llm.vocabularies import share_vocabulary
 _EDIT = "struct<start: int, length: int, piece_ids: array<int>>"
 _SEGMENTATION = f"struct<score: double, edits: array<{_EDIT}>>"
 _ENCODED = f"piece_ids array<int>, segmentations array<{_SEGMENTATION}>, round_trips boolean"
+# The lattice of a slice takes some seventy times the bytes of its texts.
+_SLICE_BYTES = 2**20
 
 
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -52,7 +54,7 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, keep: Seque
         ids, ranked = encode(texts, model, n_best)
         return ids, ranked, pc.equal(texts, pa.array(decode(ids, model), texts.type))
 
-    return map_rows(docs, keep, [whole_text()], _ENCODED, encode_and_verify)
+    return map_rows(docs, keep, [whole_text()], _ENCODED, encode_and_verify, _SLICE_BYTES)
 
 
 def segmentation(rank: Column | int) -> Column:
