@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ SMOOTHING = 0.5
 # The broadcast part of the vocabulary is bounded by these two, at 10 MB.
 COMMON_WORDS = 2**18
 COMMON_WORD_BYTES = 32
+_BANDS_PER_DOUBLING = 8
 _SLICE_BYTES = 8 * 2**20
 
 
@@ -52,14 +54,26 @@ class UnigramModel:
         n_texts = docs.count()
         return cls(counts, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
+    def common_words(self, at_most: int) -> DataFrame:
+        """The counts of the most frequent short words, in as many whole frequency bands as hold ``at_most`` words.
+
+        A histogram of the bands, of which there are 504 at most, finds the cut. A top-k would instead send that
+        many words from every partition to a single task.
+        """
+        band = F.floor(F.log2("n") * _BANDS_PER_DOUBLING)
+        short = self.counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+        histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
+        running = accumulate(n_words for _, n_words in histogram)
+        too_full = next((level for (level, _), n_words in zip(histogram, running) if n_words > at_most), -1)
+        return short.where(band > too_full)
+
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), n_common: int = COMMON_WORDS) -> DataFrame:
         """For every row its ``keep`` columns, ``n_tokens``, ``n_known`` and log10 probability, ``unigram_score``.
 
-        The ``n_common`` most frequent words are looked up where the text lies. Only the others are joined with
+        Up to ``n_common`` frequent words are looked up where the text lies. Only the others are joined with
         the counts by shuffle, so no frequent word crowds a task. Null ids and repeated rows are each scored.
         """
-        short = self.counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        common = docs.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("n"), "word").limit(n_common).toArrow())
+        common = docs.sparkSession.sparkContext.broadcast(self.common_words(n_common).toArrow())
 
         def look_up(texts: pa.Array) -> list:
             words, owners = _words(texts)

@@ -93,3 +93,9 @@ def test_unigram_scores_do_not_depend_on_how_much_is_broadcast(training, n_commo
         own = [counts[token] for token in tokens(row.text)]
         assert (row.number, row.n_tokens, row.n_known) == ("mine", len(own), np.count_nonzero(own))
         assert row.unigram_score == pytest.approx(sum(math.log10((count + 0.5) / total) for count in own))
+
+
+@pytest.mark.parametrize("at_most, expected", [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (5, "abc"), (6, "abcdef")])
+def test_common_words_are_the_most_frequent_and_never_too_many(at_most, expected):
+    model = UnigramModel.fit(numbered("a a a a b b c c d e f", f"{'long' * 10} " * 9))
+    assert sorted(row.word for row in model.common_words(at_most).collect()) == list(expected)
