@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from segmentry.functions.draws import DEFAULT_SEED, random_long
 from segmentry.llm.batches import as_lists
 from segmentry.llm.components import spanning_stars, with_component_minimum
+from segmentry.llm.prefix_sums import shuffle_partitions
 from segmentry.llm.shard_search import ShardSearch, unit_length
 from segmentry.llm.small_world import SmallWorld
 from segmentry.operators.batches import as_matrix
@@ -120,7 +121,7 @@ def _shard_graphs(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
 
 def _one_task_each(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows whose work is heavy for their bytes, so adaptive execution must not merge their partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def _search_every_shard(graphs: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:

@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,12 @@ def test_written_shards_read_back_whole(spark, mixed, out):
     assert tuples(spark.read.parquet(out).select(*sharded.columns), "doc_id") == tuples(sharded, "doc_id")
 
 
+def test_every_file_of_a_shard_is_in_slot_order(mixed, out):
+    write_shards(interleave_into_shards(mixed, 3), out, slots_per_run=7)
+    slots = [pq.read_table(path, columns=["slot"])["slot"].to_pylist() for path in Path(out).glob("*/*.parquet")]
+    assert all(own == sorted(own) for own in slots) and sum(map(len, slots)) == mixed.count()
+
+
 def test_the_manifest_places_every_row_once(spark, corpus_dir, documents):
     rows = shard_manifest(spark, corpus_dir).collect()
     stored = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in documents.to_pylist()]
