@@ -2,68 +2,31 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-import zlib
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.batches import as_lists, map_rows
+from segmentry.llm.batches import as_lists, map_rows, offsets_of
 from segmentry.llm.columns import WORD, carry, identity, release, whole_text
-from segmentry.llm.units import require_unit, unit_bounds
+from segmentry.llm.hashed_units import HashedUnits
+from segmentry.llm.units import require_unit
 from segmentry.operators.joins import lookup_join
 
-_LONG_SENTENCE_WORDS, _WINDOW_WORDS = 30, 8
-_INNER_GAP = re.compile(r"(?<=\S)\s++(?=\S)")
+_DIGESTS = "digests array<struct<high: long, low: long>>"
 _REMOVED = "array<struct<start: long, end: long>>"
-
-
-def normalize(unit_text: str) -> str:
-    """The form in which units are compared: composed Unicode, folded case and single spaces."""
-    return " ".join(unicodedata.normalize("NFC", unit_text).casefold().split())
-
-
-def hashed_bounds(text: str, unit: str) -> list[int]:
-    """Where the units that are hashed start, and the length of the text.
-
-    Text without punctuation would be one endless sentence, so a long one is cut further by ``_winnowed_cuts``.
-    """
-    bounds, cuts = unit_bounds(text, unit), []
-    for start, end in pairwise(bounds if unit == "sentence" else []):
-        if end - start > 2 * _LONG_SENTENCE_WORDS and len(text[start:end].split()) > _LONG_SENTENCE_WORDS:
-            cuts += _winnowed_cuts(text, start, end)
-    return sorted(bounds + cuts)
-
-
-def _winnowed_cuts(text: str, start: int, end: int) -> set[int]:
-    """A cut after the word with the least hash in every window of words (Schleimer et al., 2003).
-
-    A passage is thus cut at the same words wherever it stands, and no stretch goes uncut, not even one that
-    says the same few words over and over.
-    """
-    gaps = zip(normalize(text[start:end]).split(), _INNER_GAP.finditer(text, start, end))
-    hashed = [(zlib.crc32(word.encode()), gap.end()) for word, gap in gaps]
-    return {min(hashed[first : first + _WINDOW_WORDS])[1] for first in range(len(hashed) - _WINDOW_WORDS + 1)}
+# Hashing a slice takes some thirty times the bytes of its texts.
+_SLICE_BYTES = 2**20
 
 
 def _digests(texts: pa.Array, unit: str) -> list[pa.Array]:
     """For each text the 128-bit digests of its units, as two halves."""
-    per_text = [
-        b"".join(
-            xxhash.xxh3_128_digest(normalize(text[start:end]).encode())
-            for start, end in pairwise(hashed_bounds(text, unit))
-        )
-        for text in texts.to_pylist()
-    ]
-    halves = np.frombuffer(b"".join(per_text), np.int64)
-    digests = pa.StructArray.from_arrays([pa.array(halves[0::2]), pa.array(halves[1::2])], ["high", "low"])
-    return [as_lists([len(joined) // 16 for joined in per_text], digests)]
+    units = HashedUnits.of(texts.to_pylist(), unit)
+    digests = pa.StructArray.from_arrays([pa.array(half) for half in units.digests], ["high", "low"])
+    return [as_lists(np.diff(units.text_offsets), digests)]
 
 
 def _first_units(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
@@ -74,30 +37,34 @@ def _first_units(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
     """
     key = identity(rank)
     texts = docs.select(*(column.alias(name) for name, column in key.items()), "text")
-    hashed = map_rows(
-        texts, key, [whole_text()], "digests array<struct<high: long, low: long>>", lambda texts: _digests(texts, unit)
-    )
+    hashed = map_rows(texts, key, [whole_text()], _DIGESTS, lambda texts: _digests(texts, unit), _SLICE_BYTES)
     units = hashed.select(*key, F.posexplode("digests").alias("place", "digest"))
     firsts = units.groupBy("digest.high", "digest.low").agg(F.min(F.struct(*key, "place")).alias("first"))
     return firsts.select("first.*").groupBy(*key).agg(F.collect_list("place").alias("first_places"))
 
 
-def repeated_spans(text: str, first_places: Iterable[int], unit: str, min_words: int) -> list[tuple[int, int]]:
-    """The runs of units between those at ``first_places`` that have at least ``min_words`` words."""
-    bounds, found = hashed_bounds(text, unit), []
-    for before, after in pairwise([-1, *sorted(first_places), len(bounds) - 1]):
-        start, end = bounds[before + 1], bounds[after]
-        if start < end and len(text[start:end].split(maxsplit=min_words)) >= min_words:
-            # A run that starts inside a line leaves the line its break.
-            line_break = text.find("\n", start + len(text[start:end].rstrip()), end)
-            found.append((start, line_break if line_break >= 0 and start > 0 and text[start - 1] != "\n" else end))
-    return found
+def _repeated_runs(units: HashedUnits, first_places: pa.Array, min_words: int) -> list[list[tuple[int, int]]]:
+    """For each text the spans of the runs of units, between those at its ``first_places``, with enough words."""
+    is_repeat = np.ones(len(units.starts), bool)
+    owners = pc.list_parent_indices(first_places).to_numpy()
+    is_repeat[units.text_offsets[owners] + first_places.flatten().to_numpy()] = False
+    turns = np.union1d(np.flatnonzero(np.diff(is_repeat)) + 1, units.text_offsets)
+    goes = is_repeat[turns[:-1]] & (np.diff(offsets_of(units.n_words)[turns]) >= min_words)
+    firsts, lasts = turns[:-1][goes], turns[1:][goes] - 1
+    runs = list(zip(units.starts[firsts].tolist(), units.ends[lasts].tolist()))
+    return [runs[first:stop] for first, stop in pairwise(np.searchsorted(firsts, units.text_offsets))]
+
+
+def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:
+    """A run that starts inside a line leaves the line its break."""
+    line_break = text.find("\n", start + len(text[start:end].rstrip()), end)
+    return start, line_break if line_break >= 0 and start > 0 and text[start - 1] != "\n" else end
 
 
 def _cut_out(first_places: pa.Array, texts: pa.Array, unit: str, min_words: int) -> tuple[list, list]:
-    remains, removed = [], []
-    for places, text in zip(first_places, texts.to_pylist()):
-        spans = repeated_spans(text, places.values.to_numpy().tolist() if places.is_valid else [], unit, min_words)
+    texts, remains, removed = texts.to_pylist(), [], []
+    for text, runs in zip(texts, _repeated_runs(HashedUnits.of(texts, unit), first_places, min_words)):
+        spans = [_sparing_line_break(text, *run) for run in runs]
         gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
         remains.append("".join(text[end:start] for (_, end), (start, _) in gaps))
         removed.append(spans)
@@ -107,11 +74,14 @@ def _cut_out(first_places: pa.Array, texts: pa.Array, unit: str, min_words: int)
 def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None) -> DataFrame:
     """Cut out of every ``text`` the units that came earlier in the corpus, and list the cuts as ``removed``.
 
-    ``unit`` is "paragraph", "line" or "sentence". Sentences divide lines further, and so also catch a passage that
-    was pasted into the middle of a line. Units are compared in their ``normalize``d form. The first occurrence
-    always stays: that in the document with the lowest ``rank``, a whole number that defaults to ``doc_id``, and
-    within it the earliest. Later ones go wherever they make up a run of at least ``min_words`` words, which spares
-    short phrases that texts share by chance. A cut is a ``start`` and ``end`` in code points of the original text.
+    ``unit`` is "paragraph", "line" or "sentence". Units are compared without regard to case, spacing and Unicode
+    composition. The first occurrence always stays: that in the document with the lowest ``rank``, a whole number
+    that defaults to ``doc_id``, and within it the earliest. Later ones go wherever they make up a run of at least
+    ``min_words`` words, which spares short phrases that texts share by chance. A cut is a ``start`` and ``end`` in
+    code points of the original text.
+
+    Sentences divide lines further, and long sentences are divided again. Wherever a passage was pasted, all of it
+    but ``hashed_units.MAX_SENTENCE_WORDS`` words at either end is then certain to make up one run.
 
     All rows are returned, even if nothing is left of their text. Null and empty texts stay as they are. Null ranks
     come last, and equal ones are ordered by a hash of the text. Rows with the same rank and text are one document
@@ -139,5 +109,6 @@ def _cleaned(docs: DataFrame, unit: str, min_words: int, rank: Column | None) ->
         [F.col("first_places"), F.col("text")],
         f"text string, removed {_REMOVED}",
         lambda first_places, texts: _cut_out(first_places, texts, unit, min_words),
+        _SLICE_BYTES,
     )
     return cleaned.withColumn("text", F.when(F.col("had_text"), F.col("text")))

@@ -1,4 +1,6 @@
+import random
 import re
+import unicodedata
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -7,10 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from segmentry.llm.hashed_units import MAX_SENTENCE_WORDS, HashedUnits
 from segmentry.llm.queries import repeated_passages
 from segmentry.llm.settings import MIN_REPEAT_WORDS, REPEAT_UNIT
-from segmentry.llm.substring_dedup import hashed_bounds, normalize, remove_repeats, without_repeats
-from segmentry.llm.units import UNIT_ENDS
+from segmentry.llm.substring_dedup import remove_repeats, without_repeats
+from segmentry.llm.units import UNIT_ENDS, unit_bounds
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 from tests.support import read_pandas, scale_folder, tuples
 
@@ -19,6 +22,14 @@ def texts_of(docs):
     return [row.text for row in docs.orderBy("doc_id").collect()]
 
 
+def normalize(unit_text):
+    return " ".join(unicodedata.normalize("NFC", unit_text).casefold().split())
+
+
+def hashed_bounds(text, unit):
+    return [*HashedUnits.of([text], unit).starts.tolist(), len(text)]
+
+
 @given(st.text("abc.!。 \n", max_size=30), st.integers(1, 40), st.sampled_from(list(UNIT_ENDS)))
 def test_units_make_up_the_whole_text(part, times, unit):
     text = part * times
@@ -26,6 +37,20 @@ def test_units_make_up_the_whole_text(part, times, unit):
     assert bounds[0] == 0 and bounds[-1] == len(text) and all(start < end for start, end in pairwise(bounds))
 
 
+@given(st.lists(st.text("aAße\u0301é.。😀 \u3000\n"), max_size=5), st.integers(1, 20), st.sampled_from(list(UNIT_ENDS)))
+def test_units_have_equal_digests_just_if_they_read_the_same(parts, times, unit):
+    texts, pairs = [part * times for part in parts], set()
+    units = HashedUnits.of(texts, unit)
+    for text, (first, stop) in zip(texts, pairwise(units.text_offsets), strict=True):
+        bounds = [0, *units.ends[first:stop]]
+        assert bounds == hashed_bounds(text, unit) and set(bounds) >= set(unit_bounds(text, unit))
+        for place in range(first, stop):
+            normal = normalize(text[units.starts[place] : units.ends[place]])
+            assert units.n_words[place] == len(normal.split())
+            pairs.add((normal, tuple(units.digests[:, place])))
+    assert len(pairs) == len({normal for normal, _ in pairs}) == len({digest for _, digest in pairs})
+
+
 def test_the_first_of_equal_lines_stays_and_cuts_keep_their_offsets():
     docs = numbered("Café  menu\nfirst\nfirst", "😀 second\nCAFÉ MENU \r\nend", "end\n")
     rows = remove_repeats(docs).orderBy("doc_id").collect()
@@ -55,6 +80,27 @@ def test_most_of_a_passage_goes_even_without_punctuation():
     assert len(texts[1].split()) - len(second.split()) >= 40
 
 
+def test_no_passage_of_fifty_words_escapes_wherever_it_is_taken_and_pasted():
+    draws = random.Random(0)
+
+    def words(name):
+        stop_rate = draws.choice([0, 0.03, 0.06, 0.2])
+        return [f"{name}w{place}" + "." * (draws.random() < stop_rate) for place in range(150)]
+
+    sources, hosts = ([words(f"{side}{number}") for number in range(1000)] for side in "sh")
+    pasted = []
+    for source, host in zip(sources, hosts):
+        taken, put = draws.randint(0, 100), draws.randint(0, 150)
+        pasted.append(host[:put] + source[taken : taken + 50] + host[put:])
+    cleaned = remove_repeats(numbered(*map(" ".join, sources + pasted)), REPEAT_UNIT, MIN_REPEAT_WORDS)
+    left = [text.split() for text in texts_of(cleaned)]
+
+    assert left[: len(sources)] == sources
+    for host, remains in zip(hosts, left[len(sources) :], strict=True):
+        assert [word for word in remains if word.startswith("h")] == host
+        assert len(remains) - len(host) <= 2 * MAX_SENTENCE_WORDS <= 50 - MIN_REPEAT_WORDS
+
+
 @pytest.mark.parametrize("phrase", ["and", "the", "buy it now"])
 def test_a_phrase_said_over_and_over_is_cut_down(phrase):
     texts = [f"{prose(seed)} {f'{phrase} ' * 100}{prose(seed + 10)}" for seed in range(2)]
