@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from segmentry.llm.batches import offsets_of
+from segmentry.llm.batches import offsets_of, spans
 from segmentry.llm.units import unit_bounds
 
 MAX_SENTENCE_WORDS = 15
-WINDOW_WORDS = 8
+WINDOW_WORDS = 10
 
 # By code point. The last entry follows the last white space of Unicode, and stands for all that come after it.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
@@ -44,63 +44,70 @@ class HashedUnits:
 
     @classmethod
     def of(cls, texts: Sequence[str], unit: str) -> HashedUnits:
-        """Cut into paragraphs, lines or sentences, and sentences of over ``MAX_SENTENCE_WORDS`` words further."""
-        joined, origins = "".join(texts), offsets_of([len(text) for text in texts])
-        is_space = _IS_SPACE.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
-        opens_unit = np.arange(len(joined) + 1) == len(joined)
+        """Cut into paragraphs, lines or sentences, and sentences of over ``MAX_SENTENCE_WORDS`` into fragments."""
+        origins = offsets_of([len(text) for text in texts])
+        opens_unit = np.append(np.zeros(origins[-1], bool), True)
         for origin, text in zip(origins, texts):
             opens_unit[origin:][unit_bounds(text, unit)] = True
+        word_starts, hashes = _hashed_words("".join(texts), opens_unit)
 
-        # A word takes the space after it along. A unit that starts with space therefore starts with a blank.
-        is_border = opens_unit.copy()
-        is_border[1:-1] |= is_space[:-1] & ~is_space[1:]
-        borders = np.flatnonzero(is_border)
-        hashes, is_word = _word_hashes(joined, borders), ~is_space[borders[:-1]]
-        is_cut = opens_unit[borders]
-        if unit == "sentence":
-            is_cut[_winnowed_cuts(hashes[0], is_word, is_cut)] = True
+        whole_units = np.searchsorted(word_starts, np.flatnonzero(opens_unit))
+        is_divided = (np.diff(whole_units) > MAX_SENTENCE_WORDS) & (unit == "sentence")
+        opens_unit[word_starts[_winnowed_cuts(hashes[0], whole_units, is_divided)]] = True
+        bounds = np.flatnonzero(opens_unit)
+        word_bounds = np.searchsorted(word_starts, bounds)
+        digests = _digests(hashes, *_with_context(word_bounds, whole_units, is_divided), word_bounds[:-1])
 
-        cuts, words_before = np.flatnonzero(is_cut), offsets_of(is_word)
-        places = words_before[:-1] - np.repeat(words_before[cuts[:-1]], np.diff(cuts))
-        digests = np.add.reduceat(_at_places(hashes, places) * is_word, cuts[:-1], axis=1).view(np.int64)
-
-        bounds = borders[cuts]
         text_offsets = np.searchsorted(bounds, origins)
         origin = np.repeat(origins[:-1], np.diff(text_offsets))
-        return cls(text_offsets, bounds[:-1] - origin, bounds[1:] - origin, np.diff(words_before[cuts]), digests)
+        return cls(text_offsets, bounds[:-1] - origin, bounds[1:] - origin, np.diff(word_bounds), digests)
+
 
+def _hashed_words(text: str, opens_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start, and the 128-bit hashes of their normal forms as two rows. No word spans two units."""
+    is_space = _IS_SPACE.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
+    starts = np.flatnonzero((opens_unit | np.append(True, is_space))[:-1] & ~is_space)
 
-def _word_hashes(text: str, borders: np.ndarray) -> np.ndarray:
-    """The 128-bit hashes, as two rows, of the normalised words between ``borders``."""
-    data = text.encode() + b" "
+    data = text.encode()
     character_starts = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 0b10)
-    buffers = [None, pa.py_buffer(character_starts[borders]), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers).dictionary_encode()
+    buffers = [None, pa.py_buffer(np.append(character_starts[starts], len(data))), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
     hashed = b"".join(
         xxhash.xxh3_128_digest(unicodedata.normalize("NFC", word.rstrip()).casefold().encode())
         for word in words.dictionary.to_numpy(zero_copy_only=False)
     )
-    return np.frombuffer(hashed, np.uint64).reshape(-1, 2).T.take(words.indices.to_numpy(), axis=1)
+    return starts, np.frombuffer(hashed, np.uint64).reshape(-1, 2).T.take(words.indices.to_numpy(), axis=1)
 
 
-def _winnowed_cuts(hashes: np.ndarray, is_word: np.ndarray, opens_sentence: np.ndarray) -> np.ndarray:
-    """In long sentences, a cut after the word with the least hash in every window (Schleimer et al., 2003).
+def _winnowed_cuts(hashes: np.ndarray, sentence_bounds: np.ndarray, is_divided: np.ndarray) -> np.ndarray:
+    """In the divided sentences, a cut after the word with the least hash in every window (Schleimer et al., 2003).
 
-    A passage is thus cut at the same words wherever it stands, and no stretch goes uncut, not even one that
-    has no punctuation or says the same few words over and over.
+    A passage is thus cut at the same words wherever it stands, and no fragment is longer than a window, not even
+    in a stretch that has no punctuation or says the same few words over and over.
     """
-    sentences = np.cumsum(opens_sentence[:-1])
-    is_long = np.bincount(sentences, is_word) > MAX_SENTENCE_WORDS
-    stays_inside = sentences[:-WINDOW_WORDS] == sentences[WINDOW_WORDS:]
     keys = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-    least = reduce(np.minimum, (keys[step : step + len(stays_inside)] for step in range(WINDOW_WORDS)))
-    return (least[stays_inside & (is_word & is_long[sentences])[:-WINDOW_WORDS]] & _LOW_HALF) + 1
+    windows = spans(sentence_bounds[:-1][is_divided], np.diff(sentence_bounds)[is_divided] - WINDOW_WORDS)
+    return (reduce(np.minimum, (keys[step:][windows] for step in range(WINDOW_WORDS))) & _LOW_HALF) + 1
+
+
+def _with_context(bounds: np.ndarray, sentence_bounds: np.ndarray, is_divided: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first word and the number of words that stand for each unit.
+
+    In a large corpus nearly any few words have been seen before. A fragment therefore counts as repeated only if
+    a whole window of its sentence is: that which starts with it, or else the last.
+    """
+    sentences = np.searchsorted(sentence_bounds[1:-1], bounds[:-1], side="right")
+    is_fragment = is_divided[sentences] & (np.diff(bounds) > 0)
+    windows = np.minimum(bounds[:-1], sentence_bounds[sentences + 1] - WINDOW_WORDS)
+    return np.where(is_fragment, windows, bounds[:-1]), np.where(is_fragment, WINDOW_WORDS, np.diff(bounds))
 
 
-def _at_places(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Scramble each word's hash with its place in its unit, so that their sum depends on their order."""
-    mixed = hashes + places.astype(np.uint64) * _MIX_INCREMENT
+def _digests(hashes: np.ndarray, first_words: np.ndarray, n_hashed: np.ndarray, own_words: np.ndarray) -> np.ndarray:
+    """Sum each unit's word hashes, scrambled with their distance from its own first word so that order counts."""
+    words = spans(first_words, n_hashed)
+    mixed = hashes.take(words, axis=1) + (words - np.repeat(own_words, n_hashed)).astype(np.uint64) * _MIX_INCREMENT
     for shift, multiplier in _MIX_STEPS:
         mixed ^= mixed >> shift
         mixed *= multiplier
-    return mixed
+    running = np.pad(mixed, ((0, 0), (1, 0))).cumsum(axis=1)
+    return np.diff(running.take(offsets_of(n_hashed), axis=1)).view(np.int64)

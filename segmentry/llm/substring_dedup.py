@@ -18,7 +18,7 @@ from segmentry.operators.joins import lookup_join
 
 _DIGESTS = "digests array<struct<high: long, low: long>>"
 _REMOVED = "array<struct<start: long, end: long>>"
-# Hashing a slice takes some thirty times the bytes of its texts.
+# Hashing a slice takes several arrays with an entry for each of its characters.
 _SLICE_BYTES = 2**20
 
 
@@ -80,8 +80,9 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank
     ``min_words`` words, which spares short phrases that texts share by chance. A cut is a ``start`` and ``end`` in
     code points of the original text.
 
-    Sentences divide lines further, and long sentences are divided again. Wherever a passage was pasted, all of it
-    but ``hashed_units.MAX_SENTENCE_WORDS`` words at either end is then certain to make up one run.
+    Sentences divide lines further. Long ones are divided again, into fragments that are compared together with
+    the words around them. Wherever a passage was pasted, all of it but ``hashed_units.MAX_SENTENCE_WORDS`` words
+    at either end is then certain to make up one run.
 
     All rows are returned, even if nothing is left of their text. Null and empty texts stay as they are. Null ranks
     come last, and equal ones are ordered by a hash of the text. Rows with the same rank and text are one document

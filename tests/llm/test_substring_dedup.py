@@ -5,11 +5,12 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from segmentry.llm.hashed_units import MAX_SENTENCE_WORDS, HashedUnits
+from segmentry.llm.hashed_units import MAX_SENTENCE_WORDS, WINDOW_WORDS, HashedUnits
 from segmentry.llm.queries import repeated_passages
 from segmentry.llm.settings import MIN_REPEAT_WORDS, REPEAT_UNIT
 from segmentry.llm.substring_dedup import remove_repeats, without_repeats
@@ -30,6 +31,22 @@ def hashed_bounds(text, unit):
     return [*HashedUnits.of([text], unit).starts.tolist(), len(text)]
 
 
+def plain_units(text, unit):
+    """Each unit's start, its end and what it is compared by, worked out word by word."""
+    for start, end in pairwise(unit_bounds(text, unit)):
+        words = normalize(text[start:end]).split()
+        if unit != "sentence" or len(words) <= MAX_SENTENCE_WORDS:
+            yield start, end, (0, *words)
+            continue
+        hashes = [int.from_bytes(xxhash.xxh3_128_digest(word.encode())[4:8], "little") for word in words]
+        windows = (range(first, first + WINDOW_WORDS) for first in range(len(words) - WINDOW_WORDS))
+        cuts = sorted({0, len(words), *(min(window, key=hashes.__getitem__) + 1 for window in windows)})
+        offsets = [start, *[start + word.start() for word in re.finditer(r"\S+", text[start:end])][1:], end]
+        for cut, next_cut in pairwise(cuts):
+            first = min(cut, len(words) - WINDOW_WORDS)
+            yield offsets[cut], offsets[next_cut], (cut - first, *words[first : first + WINDOW_WORDS])
+
+
 @given(st.text("abc.!。 \n", max_size=30), st.integers(1, 40), st.sampled_from(list(UNIT_ENDS)))
 def test_units_make_up_the_whole_text(part, times, unit):
     text = part * times
@@ -42,13 +59,11 @@ def test_units_have_equal_digests_just_if_they_read_the_same(parts, times, unit)
     texts, pairs = [part * times for part in parts], set()
     units = HashedUnits.of(texts, unit)
     for text, (first, stop) in zip(texts, pairwise(units.text_offsets), strict=True):
-        bounds = [0, *units.ends[first:stop]]
-        assert bounds == hashed_bounds(text, unit) and set(bounds) >= set(unit_bounds(text, unit))
-        for place in range(first, stop):
-            normal = normalize(text[units.starts[place] : units.ends[place]])
-            assert units.n_words[place] == len(normal.split())
-            pairs.add((normal, tuple(units.digests[:, place])))
-    assert len(pairs) == len({normal for normal, _ in pairs}) == len({digest for _, digest in pairs})
+        for place, (start, end, reading) in zip(range(first, stop), plain_units(text, unit), strict=True):
+            assert (units.starts[place], units.ends[place]) == (start, end)
+            assert units.n_words[place] == len(text[start:end].split())
+            pairs.add((reading, tuple(units.digests[:, place])))
+    assert len(pairs) == len({reading for reading, _ in pairs}) == len({digest for _, digest in pairs})
 
 
 def test_the_first_of_equal_lines_stays_and_cuts_keep_their_offsets():
@@ -101,6 +116,13 @@ def test_no_passage_of_fifty_words_escapes_wherever_it_is_taken_and_pasted():
         assert len(remains) - len(host) <= 2 * MAX_SENTENCE_WORDS <= 50 - MIN_REPEAT_WORDS
 
 
+def test_fragments_that_texts_share_by_chance_do_not_add_up_to_a_cut():
+    # With six words to choose from, every short phrase has been said before, as in a very large corpus.
+    draws = random.Random(0)
+    texts = [" ".join(draws.choices("abcdef", k=1000)) for _ in range(200)]
+    assert texts_of(remove_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS)) == texts
+
+
 @pytest.mark.parametrize("phrase", ["and", "the", "buy it now"])
 def test_a_phrase_said_over_and_over_is_cut_down(phrase):
     texts = [f"{prose(seed)} {f'{phrase} ' * 100}{prose(seed + 10)}" for seed in range(2)]
@@ -127,9 +149,9 @@ def test_the_job_matches_reading_the_corpus_in_order(spark):
     originals = read_pandas(folder, "documents").sort_values("doc_id").text.tolist()
     for text in originals:
         flagged = []
-        for start, end in pairwise(hashed_bounds(text, REPEAT_UNIT)):
-            flagged.append((normalize(text[start:end]) in seen, text[start:end]))
-            seen.add(normalize(text[start:end]))
+        for start, end, reading in plain_units(text, REPEAT_UNIT):
+            flagged.append((reading in seen, text[start:end]))
+            seen.add(reading)
         remains = ""
         for is_repeat, units in groupby(flagged, itemgetter(0)):
             run = "".join(unit for _, unit in units)
