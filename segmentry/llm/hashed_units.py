@@ -41,14 +41,19 @@ class HashedUnits:
     n_words: np.ndarray
     digests: np.ndarray
     """128 bits, as two rows of longs. They ignore case, Unicode composition and the kind and amount of spacing."""
+    lines: HashedUnits | None = None
+    """The whole lines, if the units are parts of lines. A line never shares its digest with a part."""
+
+    @property
+    def levels(self) -> list[HashedUnits]:
+        """All that is compared: these units, and any lines that they divide."""
+        return [self] if self.lines is None else [self, self.lines]
 
     @classmethod
     def of(cls, texts: Sequence[str], unit: str) -> HashedUnits:
         """Cut into paragraphs, lines or sentences, and sentences of over ``MAX_SENTENCE_WORDS`` into fragments."""
         origins = offsets_of([len(text) for text in texts])
-        opens_unit = np.append(np.zeros(origins[-1], bool), True)
-        for origin, text in zip(origins, texts):
-            opens_unit[origin:][unit_bounds(text, unit)] = True
+        opens_unit = _openings(texts, origins, unit)
         word_starts, hashes = _hashed_words("".join(texts), opens_unit)
 
         whole_units = np.searchsorted(word_starts, np.flatnonzero(opens_unit))
@@ -58,9 +63,28 @@ class HashedUnits:
         word_bounds = np.searchsorted(word_starts, bounds)
         digests = _digests(hashes, *_with_context(word_bounds, whole_units, is_divided), word_bounds[:-1])
 
-        text_offsets = np.searchsorted(bounds, origins)
-        origin = np.repeat(origins[:-1], np.diff(text_offsets))
-        return cls(text_offsets, bounds[:-1] - origin, bounds[1:] - origin, np.diff(word_bounds), digests)
+        lines = None
+        if unit == "sentence":
+            line_bounds = np.flatnonzero(_openings(texts, origins, "line"))
+            line_words = np.searchsorted(word_starts, line_bounds)
+            line_digests = ~_digests(hashes, line_words[:-1], np.diff(line_words), line_words[:-1])
+            lines = cls(*_within_texts(line_bounds, origins), np.diff(line_words), line_digests)
+        return cls(*_within_texts(bounds, origins), np.diff(word_bounds), digests, lines)
+
+
+def _openings(texts: Sequence[str], origins: np.ndarray, unit: str) -> np.ndarray:
+    """For each character of the joined texts, and for their end, whether a unit starts there."""
+    opens_unit = np.append(np.zeros(origins[-1], bool), True)
+    for origin, text in zip(origins, texts):
+        opens_unit[origin:][unit_bounds(text, unit)] = True
+    return opens_unit
+
+
+def _within_texts(bounds: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """At which unit each text starts, and the start and the end of each unit in its own text."""
+    text_offsets = np.searchsorted(bounds, origins)
+    origin = np.repeat(origins[:-1], np.diff(text_offsets))
+    return text_offsets, bounds[:-1] - origin, bounds[1:] - origin
 
 
 def _hashed_words(text: str, opens_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

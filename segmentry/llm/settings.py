@@ -9,6 +9,7 @@ MAX_BIT_DISTANCE = 3
 # Web text has a paragraph to a line, and passages get pasted into the middle of one.
 REPEAT_UNIT = "sentence"
 # With up to 15 words unrecognised at either end, no repeated passage of 50 words escapes.
+# Copies of whole lines go at any length.
 MIN_REPEAT_WORDS = 20
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 RANK_FILE = "byte_bpe_50k.tiktoken"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterable
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,20 @@ _REMOVED = "array<struct<start: long, end: long>>"
 _SLICE_BYTES = 2**20
 
 
+def _text_by_text(units: HashedUnits) -> tuple[np.ndarray, np.ndarray]:
+    """The order that lists the units of all levels text after text, and where each text starts in that list."""
+    sizes = [np.diff(level.text_offsets) for level in units.levels]
+    owners = np.concatenate([np.repeat(np.arange(len(n_units)), n_units) for n_units in sizes])
+    return np.argsort(owners, kind="stable"), offsets_of(sum(sizes))
+
+
 def _digests(texts: pa.Array, unit: str) -> list[pa.Array]:
-    """For each text the 128-bit digests of its units, as two halves."""
+    """For each text the 128-bit digests of its units and then of any lines that they divide, as two halves."""
     units = HashedUnits.of(texts.to_pylist(), unit)
-    digests = pa.StructArray.from_arrays([pa.array(half) for half in units.digests], ["high", "low"])
-    return [as_lists(np.diff(units.text_offsets), digests)]
+    order, text_offsets = _text_by_text(units)
+    halves = np.hstack([level.digests for level in units.levels]).take(order, axis=1)
+    digests = pa.StructArray.from_arrays([pa.array(half) for half in halves], ["high", "low"])
+    return [as_lists(np.diff(text_offsets), digests)]
 
 
 def _first_units(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
@@ -43,11 +53,17 @@ def _first_units(docs: DataFrame, unit: str, rank: Column | None) -> DataFrame:
     return firsts.select("first.*").groupBy(*key).agg(F.collect_list("place").alias("first_places"))
 
 
-def _repeated_runs(units: HashedUnits, first_places: pa.Array, min_words: int) -> list[list[tuple[int, int]]]:
-    """For each text the spans of the runs of units, between those at its ``first_places``, with enough words."""
-    is_repeat = np.ones(len(units.starts), bool)
+def _repeats(units: HashedUnits, first_places: pa.Array) -> list[np.ndarray]:
+    """For each level, which of its units are not at their text's ``first_places``."""
+    order, text_offsets = _text_by_text(units)
+    is_repeat = np.ones(len(order), bool)
     owners = pc.list_parent_indices(first_places).to_numpy()
-    is_repeat[units.text_offsets[owners] + first_places.flatten().to_numpy()] = False
+    is_repeat[order[text_offsets[owners] + first_places.flatten().to_numpy()]] = False
+    return np.split(is_repeat, offsets_of([len(level.starts) for level in units.levels])[1:-1])
+
+
+def _repeated_runs(units: HashedUnits, is_repeat: np.ndarray, min_words: int) -> list[list[tuple[int, int]]]:
+    """For each text the spans of its runs of repeated units that have enough words."""
     turns = np.union1d(np.flatnonzero(np.diff(is_repeat)) + 1, units.text_offsets)
     goes = is_repeat[turns[:-1]] & (np.diff(offsets_of(units.n_words)[turns]) >= min_words)
     firsts, lasts = turns[:-1][goes], turns[1:][goes] - 1
@@ -55,6 +71,17 @@ def _repeated_runs(units: HashedUnits, first_places: pa.Array, min_words: int) -
     return [runs[first:stop] for first, stop in pairwise(np.searchsorted(firsts, units.text_offsets))]
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap made one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:
     """A run that starts inside a line leaves the line its break."""
     line_break = text.find("\n", start + len(text[start:end].rstrip()), end)
@@ -63,8 +90,11 @@ def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:
 
 def _cut_out(first_places: pa.Array, texts: pa.Array, unit: str, min_words: int) -> tuple[list, list]:
     texts, remains, removed = texts.to_pylist(), [], []
-    for text, runs in zip(texts, _repeated_runs(HashedUnits.of(texts, unit), first_places, min_words)):
-        spans = [_sparing_line_break(text, *run) for run in runs]
+    units = HashedUnits.of(texts, unit)
+    # Sentences and fragments can be shared by chance, but the lines that they divide go however short they are.
+    runs_by_level = map(_repeated_runs, units.levels, _repeats(units, first_places), (min_words, 1))
+    for text, *runs in zip(texts, *runs_by_level):
+        spans = [_sparing_line_break(text, *run) for run in _merged(chain(*runs))]
         gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
         remains.append("".join(text[end:start] for (_, end), (start, _) in gaps))
         removed.append(spans)
@@ -82,7 +112,8 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 1, rank
 
     Sentences divide lines further. Long ones are divided again, into fragments that are compared together with
     the words around them. Wherever a passage was pasted, all of it but ``hashed_units.MAX_SENTENCE_WORDS`` words
-    at either end is then certain to make up one run.
+    at either end is then certain to make up one run. The whole lines are compared as well, and their later copies
+    go whatever ``min_words`` is.
 
     All rows are returned, even if nothing is left of their text. Null and empty texts stay as they are. Null ranks
     come last, and equal ones are ordered by a hash of the text. Rows with the same rank and text are one document

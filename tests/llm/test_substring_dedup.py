@@ -87,6 +87,27 @@ def test_a_passage_pasted_into_a_line_goes_and_short_phrases_stay():
     assert texts_of(remove_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS)) == expected
 
 
+def test_a_short_line_shared_by_thousands_of_documents_stays_only_in_the_first():
+    # The notice and the texts around it are made up for the test.
+    texts = [f"Opening {number}.\nAll rights reserved. Share this page!\nClosing {number}." for number in range(3000)]
+    expected = [texts[0], *(f"Opening {number}.\nClosing {number}." for number in range(1, 3000))]
+    assert texts_of(without_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS)) == expected
+
+
+def test_a_short_repeat_goes_only_as_a_copy_of_a_whole_line():
+    passage = prose(1, 60)
+    cases = [
+        ("Hello. Thanks.", "Hello. Thanks."),
+        (f"Thanks.\n{passage}", f"Thanks.\n{passage}"),
+        ("Thanks. Bye.", "Thanks. Bye."),
+        ("one\n  THANKS. \r\n\n    two\none", "one\n    two\n"),
+        (f"New. {passage}\nThanks.\nthree", "New. \nthree"),
+        ("Thanks.", ""),
+    ]
+    texts, expected = map(list, zip(*cases))
+    assert texts_of(remove_repeats(numbered(*texts), REPEAT_UNIT, MIN_REPEAT_WORDS)) == expected
+
+
 def test_most_of_a_passage_goes_even_without_punctuation():
     hosts, passage = [prose(seed).replace(".", "") for seed in range(4)], prose(9, 60).replace(".", "")
     texts = [f"{hosts[0]} {passage} {hosts[1]}", f"{hosts[2]} {passage.upper()} {hosts[3]}"]
@@ -145,17 +166,24 @@ def test_odd_rows_ties_and_clashing_columns():
 
 
 def test_the_job_matches_reading_the_corpus_in_order(spark):
-    folder, seen, expected = scale_folder("sf0.01"), set(), []
+    folder, seen, seen_lines, expected = scale_folder("sf0.01"), set(), set(), []
     originals = read_pandas(folder, "documents").sort_values("doc_id").text.tolist()
     for text in originals:
-        flagged = []
+        flagged, goes = [], []
         for start, end, reading in plain_units(text, REPEAT_UNIT):
             flagged.append((reading in seen, text[start:end]))
             seen.add(reading)
-        remains = ""
         for is_repeat, units in groupby(flagged, itemgetter(0)):
             run = "".join(unit for _, unit in units)
-            if not is_repeat or len(run.split()) < MIN_REPEAT_WORDS:
+            goes += [is_repeat and len(run.split()) >= MIN_REPEAT_WORDS] * len(run)
+        for start, end, reading in plain_units(text, "line"):
+            if reading in seen_lines and text[start:end].strip():
+                goes[start:end] = [True] * (end - start)
+            seen_lines.add(reading)
+        remains = ""
+        for is_cut, characters in groupby(zip(goes, text, strict=True), itemgetter(0)):
+            run = "".join(character for _, character in characters)
+            if not is_cut:
                 remains += run
             elif remains and not remains.endswith("\n"):
                 remains += re.search(r"(\n\s*)?\Z", run)[0]
