@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from segmentry.llm.batches import offsets_of, spans
 
 # No UTF-8 text holds this byte. It is the context before a text, and is predicted once as its end.
 BORDER = b"\xff"
+# A context is one number: up to seven bytes, and above them how many they are.
+ORDER_SHIFT = 56
 _PRIOR_COUNT = 0.3
 _CONFIDENCE_STEPS = (0.5, 2.5, 20.0)
 _N_LEVELS = len(_CONFIDENCE_STEPS) + 1
@@ -29,7 +32,6 @@ _BLOCK_BYTES = 128
 _TEXTS_AT_ONCE = 64
 _BIT_PLACES = np.arange(8)
 _MINUS_IDENTITY = -np.eye(8, dtype=np.float32)[:, None, :]
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def grams_of(texts: Sequence[bytes], context_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,16 +53,59 @@ def _known_bits(grams: np.ndarray) -> np.ndarray:
     return ((grams & 255) | 256).astype(np.int16)[:, None] >> (8 - _BIT_PLACES).astype(np.int16)
 
 
-def slots_of(grams: np.ndarray, order: int, n_slots: int) -> np.ndarray:
-    """For each bit, the hashed slot of its context: ``order`` earlier bytes and the known bits of its own."""
-    context = (grams.view(np.uint64) >> np.uint64(8)) & np.uint64(256**order - 1)
-    mixed = (context + np.uint64(order << 56)) * _MULTIPLIER
-    mixed = ((mixed ^ (mixed >> np.uint64(32))) * _MULTIPLIER) >> np.uint64(32)
-    return (mixed.view(np.int64)[:, None] + _known_bits(grams)) & (n_slots - 1)
+def contexts_of(grams: np.ndarray, order: int) -> np.ndarray:
+    """The context of ``order`` earlier bytes of each gram."""
+    return (grams >> 8) & (256**order - 1) | (order << ORDER_SHIFT)
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """Exactly how often each byte followed each of some ``contexts``. Those of ``others`` count as well.
+
+    A cell is 256 times a context's place, plus a byte. ``cells`` are sorted and ``running`` adds up their counts.
+    Bytes that start with the same bits are thus neighbours, and the count of any bit is one difference.
+    """
+
+    contexts: np.ndarray
+    cells: np.ndarray
+    running: np.ndarray
+    others: ContextCounts | None = None
+
+    @classmethod
+    def of(cls, rows: pa.Table, others: ContextCounts | None = None) -> ContextCounts:
+        """From rows of ``context``, ``byte`` and ``times``. Copies of a row count once."""
+        contexts, places = np.unique(rows["context"].to_numpy(), return_inverse=True)
+        cells, firsts = np.unique(places * 256 + rows["byte"].to_numpy(), return_index=True)
+        return cls(contexts, cells, offsets_of(rows["times"].to_numpy()[firsts]), others)
+
+    def places(self, contexts: np.ndarray) -> np.ndarray:
+        """The place of each context among this table's own, or -1."""
+        if len(self.contexts) == 0:
+            return np.full(len(contexts), -1)
+        places = self.contexts.searchsorted(contexts)
+        return np.where(self.contexts.take(places, mode="clip") == contexts, places, -1)
+
+    def bit_counts(self, grams: np.ndarray, order: int) -> np.ndarray:
+        """For each bit, how often a 0 and a 1 followed its ``order`` earlier bytes and the known bits of its own."""
+        endings, numbers = np.unique(grams.view(np.uint64) & np.uint64(256 ** (order + 1) - 1), return_inverse=True)
+        endings = endings.view(np.int64)
+        cells = self.places(contexts_of(endings, order)) * 256 + (endings & 255)
+        low, high = self._sum_below(cells & -256), self._sum_below((cells & -256) + 256)
+        seen = np.empty((len(endings), 8, 2), np.float32)
+        for place, bit in enumerate(128 >> _BIT_PLACES):
+            middle, is_one = self._sum_below(cells & -bit | bit), cells & bit > 0
+            seen[:, place, 0], seen[:, place, 1] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        if self.others is not None:
+            seen[cells < 0] = self.others.bit_counts(endings[cells < 0], order)
+        return seen.take(numbers, axis=0)
+
+    def _sum_below(self, cells: np.ndarray) -> np.ndarray:
+        return self.running.take(self.cells.searchsorted(cells))
 
 
 def predictions(
-    counts: np.ndarray, grams: np.ndarray, orders: Sequence[int], leave_out: bool = False
+    counts: ContextCounts, grams: np.ndarray, orders: Sequence[int], leave_out: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's logit for each bit, and the gate that picks the weights to mix them with.
 
@@ -70,7 +115,7 @@ def predictions(
     logits = np.empty((len(grams), 8, len(orders)), np.float32)
     gates, ones = np.tile(_BIT_PLACES.astype(np.uint8), (len(grams), 1)), bits_of(grams)
     for place, order in enumerate(orders):
-        seen = counts.take(slots_of(grams, order, len(counts)), axis=0)
+        seen = counts.bit_counts(grams, order)
         n_zeros, n_ones = seen[..., 0], seen[..., 1]
         if leave_out:
             n_zeros, n_ones = n_zeros - (1 - ones), n_ones - ones
@@ -119,7 +164,7 @@ class Mixer:
         share = position - np.floor(position)
         return self.corrections.take(below) * (1 - share) + self.corrections.take(below + 1) * share, below, share
 
-    def learn(self, counts: np.ndarray, grams: np.ndarray, times: np.ndarray, orders: Sequence[int]) -> None:
+    def learn(self, counts: ContextCounts, grams: np.ndarray, times: np.ndarray, orders: Sequence[int]) -> None:
         """One online pass: predict a few grams, then move weights and map against the error with AdaGrad steps."""
         weight_history, map_history = np.ones(self.weights.shape), np.ones(self.corrections.shape)
         for start in range(0, len(grams), _GRAMS_PER_UPDATE):
@@ -137,7 +182,7 @@ class Mixer:
             pull = np.bincount(entries.ravel(), (shares * error).ravel(), len(self.corrections))
             _adagrad_step(self.corrections, pull, map_history, _REFINER_RATE)
 
-    def evidence(self, counts: np.ndarray, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    def evidence(self, counts: ContextCounts, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
         """For each bit, the terms whose sum is the logit of its true value: the weighted predictors and the map."""
         logits, gates = predictions(counts, grams, orders)
         logits *= self.weights.take(gates, axis=0)

@@ -1,54 +1,63 @@
 """Language-model scoring by online logistic context mixing.
 
-Texts are predicted bit by bit. Several predictors, each with a hashed context of a few bytes, count how often a 0
+Texts are predicted bit by bit. Several predictors, each with a context of a few bytes, count how often a 0
 or a 1 followed. A gate picks the weights that combine them, and an adaptive probability map refines the result.
 
 Fitting reads the corpus once, to count its byte grams. That table holds all the predictors need, so their counters
-and the online passes of the mixer run over it. Only the model, whose size is fixed, is collected and broadcast.
+and the online passes of the mixer run over it. Every context has exact counts of its own, so the model grows with
+the corpus. The commonest contexts are broadcast, and any others stay a table that is joined by context.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from segmentry.functions.columns import as_column
 from segmentry.functions.draws import DEFAULT_SEED, random_index, random_long
-from segmentry.llm.batches import map_rows, summarize_texts
-from segmentry.llm.bit_models import Mixer, bits_of, code_lengths, grams_of, slots_of
+from segmentry.llm.batches import as_lists, map_rows, summarize_texts
+from segmentry.llm.bit_models import ORDER_SHIFT, ContextCounts, Mixer, code_lengths, contexts_of, grams_of
 from segmentry.llm.columns import whole_text
+from segmentry.operators.joins import lookup_join
 from segmentry.operators.materialize import freeze
 
 DEFAULT_ORDERS = (1, 2, 3, 4)
 MAX_TABLE_BITS = 26
 _GRAMS_PER_LEARNER = 200_000
 _GRAMS_AT_ONCE = 2**13
+_BANDS_PER_DOUBLING = 8
 _SLICE_BYTES = 2 * 2**20
+_SCORES = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The context lengths, the hashed table of bit ``counts`` that their predictors share, and the ``mixer``."""
+    """The context lengths, the ``counts`` of common contexts, the ``mixer``, and the ``rare`` contexts, if any."""
 
     orders: tuple[int, ...]
-    counts: Broadcast[np.ndarray]
+    counts: Broadcast[ContextCounts]
     mixer: Mixer
+    rare: DataFrame | None = None
 
     @classmethod
     def fit(
         cls, docs: DataFrame, orders: Sequence[int] = DEFAULT_ORDERS, table_bits: int = 22, seed: int = DEFAULT_SEED
     ) -> ContextMixingModel:
-        """Learn from every byte of every text, with contexts of ``orders`` bytes and ``2**table_bits`` slots.
+        """Learn from every byte of every text, with contexts of ``orders`` bytes.
 
-        A slot takes 8 bytes. Null texts are empty and repeated rows count each time. An empty table gives a
-        model that spends 8 bits on every byte. The result does not depend on partitioning.
+        At most ``2**table_bits`` counts, of up to 24 bytes each, are broadcast. The result depends neither on that
+        bound nor on partitioning. Null texts are empty and repeated rows count each time. An empty table gives a
+        model that spends 8 bits on every byte.
         """
         orders = tuple(sorted(set(orders)))
         if not orders or orders[0] < 0 or orders[-1] > 7 or not 8 <= table_bits <= MAX_TABLE_BITS:
@@ -59,8 +68,10 @@ class ContextMixingModel:
 
         partial = summarize_texts(docs, "gram long, times long", count_grams, _SLICE_BYTES)
         grams = freeze(partial.groupBy("gram").agg(F.sum("times").alias("times")))
-        counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(grams, orders, 2**table_bits))
-        return cls(orders, counts, _learned_mixer(grams, counts, orders, seed))
+        common, rare = _common_and_rare(freeze(_count_contexts(grams, orders)), 2**table_bits)
+        cells = common.select("context", F.inline("followers")).toArrow()
+        counts = docs.sparkSession.sparkContext.broadcast(ContextCounts.of(cells))
+        return cls(orders, counts, _learned_mixer(grams, counts, rare, orders, seed), rare)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For every row its ``keep`` columns, ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``.
@@ -70,60 +81,113 @@ class ContextMixingModel:
         """
         orders, counts, mixer = self.orders, self.counts, self.mixer
 
-        def code(texts: pa.Array) -> list[np.ndarray]:
+        def code(known: ContextCounts, texts: pa.Array) -> list[np.ndarray]:
             grams, lengths = grams_of(_as_bytes(texts), orders[-1])
             numbers, distinct = pd.factorize(grams, size_hint=len(grams) // 16)
+            # Grams that end alike share the lookups of their shorter contexts.
+            by_ending = np.argsort(distinct.byteswap())
             evidence = np.empty((len(distinct), 8, len(orders) + 1), np.float32)
             for start in range(0, len(distinct), _GRAMS_AT_ONCE):
-                few = slice(start, start + _GRAMS_AT_ONCE)
-                evidence[few] = mixer.evidence(counts.value, distinct[few], orders)
+                few = by_ending[start : start + _GRAMS_AT_ONCE]
+                evidence[few] = mixer.evidence(known, distinct[few], orders)
             bits = code_lengths(evidence, numbers, lengths)
             return [lengths - 1, bits, bits / lengths, -bits * math.log10(2)]
 
-        schema = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
-        return map_rows(docs, keep, [whole_text()], schema, code, _SLICE_BYTES)
+        if self.rare is None:
+            return map_rows(docs, keep, [whole_text()], _SCORES, lambda texts: code(counts.value, texts), _SLICE_BYTES)
+
+        def list_missing(texts: pa.Array) -> list[pa.Array]:
+            return [_missing_contexts(texts, counts.value, orders)]
+
+        def code_with(cells: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+            return code(ContextCounts.of(pa.Table.from_struct_array(cells.flatten()), counts.value), texts)
+
+        scores = StructType.fromDDL(_SCORES).names
+        kept = {f"kept_{place}": name for place, name in enumerate(keep) if name.lower() not in scores}
+        rows = docs.select(*(as_column(name).alias(alias) for alias, name in kept.items()), whole_text().alias("text"))
+        rows = map_rows(rows, [*kept, "text"], [F.col("text")], "missing array<long>", list_missing, _SLICE_BYTES)
+        rows = freeze(rows.withColumn("number", F.monotonically_increasing_id()))
+
+        found = _cells_for(rows.select("number", F.explode("missing").alias("context")), self.rare)
+        found = found.groupBy("number").agg(F.collect_list(F.struct("context", "byte", "times")).alias("cells"))
+        rows = lookup_join(rows, [found], ["number"], most_per_key=1)
+        scored = map_rows(rows, list(kept), [F.col("cells"), F.col("text")], _SCORES, code_with, _SLICE_BYTES)
+        return scored.toDF(*kept.values(), *scores)
 
 
 def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.binary()).to_pylist()
 
 
-def _bit_counts(grams: DataFrame, orders: Sequence[int], n_slots: int) -> np.ndarray:
-    """How often a 0 and a 1 followed the contexts of each slot. Tasks fill a table each, which Spark adds up."""
+def _each_context(orders: Sequence[int]) -> Column:
+    """A row for each ``context`` of a ``gram``, numbered as by ``contexts_of``."""
+    before = F.shiftright("gram", 8)
+    contexts = [before.bitwiseAND(256**order - 1).bitwiseOR(order << ORDER_SHIFT) for order in orders]
+    return F.explode(F.array(*contexts)).alias("context")
+
+
+def _count_contexts(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """Each ``context`` with its ``total`` and its ``followers``: each ``byte`` that came next, and its ``times``."""
+    pairs = grams.select(_each_context(orders), F.col("gram").bitwiseAND(255).cast("short").alias("byte"), "times")
+    cells = pairs.groupBy("context", "byte").agg(F.sum("times").alias("times"))
+    followers = F.collect_list(F.struct("byte", "times"))
+    return cells.groupBy("context").agg(F.sum("times").alias("total"), followers.alias("followers"))
+
+
+def _common_and_rare(contexts: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The commonest contexts, in as many whole frequency bands as hold ``at_most`` counts, and the rest, if any."""
+    band = F.floor(F.log2("total") * _BANDS_PER_DOUBLING)
+    histogram = sorted(contexts.groupBy(band).agg(F.sum(F.size("followers"))).collect(), reverse=True)
+    running = accumulate(n_counts for _, n_counts in histogram)
+    too_full = next((level for (level, _), n_counts in zip(histogram, running) if n_counts > at_most), None)
+    if too_full is None:
+        return contexts, None
+    return contexts.where(band > too_full), contexts.where(band <= too_full)
+
+
+def _missing_contexts(texts: pa.Array, counts: ContextCounts, orders: Sequence[int]) -> pa.ListArray:
+    """For each text those of its distinct contexts that ``counts`` lacks."""
+    grams, lengths = grams_of(_as_bytes(texts), orders[-1])
+    numbers, distinct = pd.factorize(grams, size_hint=len(grams) // 16)
+    owners, by_order = np.repeat(np.arange(len(texts)), lengths), []
+    for order in orders:
+        lacks = (counts.places(contexts_of(distinct, order)) < 0)[numbers]
+        pairs = pd.DataFrame({"owner": owners[lacks], "context": contexts_of(grams[lacks], order)})
+        by_order.append(pairs.drop_duplicates())
+    missing = pd.concat(by_order).sort_values("owner", kind="stable")
+    return as_lists(np.bincount(missing["owner"], minlength=len(texts)), missing["context"].to_numpy())
+
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * n_slots, np.int64)
-        for batch in batches:
-            few, times = batch["gram"].to_numpy(), np.repeat(batch["times"].to_numpy(), 8)
-            for order in orders:
-                np.add.at(table, (2 * slots_of(few, order, n_slots) + bits_of(few)).ravel(), times)
-        used = np.flatnonzero(table)
-        for start in range(0, len(used), 2**16):
-            cells = used[start : start + 2**16]
-            yield pa.record_batch([cells.astype(np.int32), table[cells]], names=["cell", "times"])
+def _cells_for(wanted: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each row of ``wanted`` with every ``byte`` that followed its ``context`` and the ``times``, if that is rare."""
+    return lookup_join(wanted, [rare], ["context"], "inner").select(*wanted.columns, F.inline("followers"))
 
-    summed = grams.mapInArrow(tally, "cell int, times long").groupBy("cell")
-    found = summed.agg(F.sum("times").cast("float").alias("times")).toArrow()
-    counts = np.zeros(2 * n_slots, np.float32)
-    counts[found["cell"].to_numpy()] = found["times"].to_numpy()
-    return counts.reshape(n_slots, 2)
 
+def _learned_mixer(
+    grams: DataFrame, counts: Broadcast[ContextCounts], rare: DataFrame | None, orders: Sequence[int], seed: int
+) -> Mixer:
+    """Deal all grams over online learners of bounded size and average what they learn (Zinkevich et al., 2010).
 
-def _learned_mixer(grams: DataFrame, counts: Broadcast[np.ndarray], orders: Sequence[int], seed: int) -> Mixer:
-    """Deal all grams over online learners of bounded size and average what they learn (Zinkevich et al., 2010)."""
+    Along with its grams, a learner receives the counts of their ``rare`` contexts, as rows without a gram.
+    """
     untrained, n_learners = Mixer.untrained(len(orders)), math.ceil(grams.count() / _GRAMS_PER_LEARNER)
     if n_learners == 0:
         return untrained
 
-    def learn(stream: pa.Table) -> pa.Table:
-        stream, mixer = stream.sort_by("turn"), Mixer.untrained(len(orders))
-        mixer.learn(counts.value, stream["gram"].to_numpy(), stream["times"].to_numpy(), orders)
+    def learn(rows: pa.Table) -> pa.Table:
+        stream, cells = rows.filter(rows["gram"].is_valid()).sort_by("turn"), rows.filter(rows["gram"].is_null())
+        known = ContextCounts.of(cells, counts.value) if len(cells) else counts.value
+        mixer = Mixer.untrained(len(orders))
+        mixer.learn(known, stream["gram"].to_numpy(), stream["times"].to_numpy(), orders)
         learned = mixer.parameters()
         return pa.table({"place": np.arange(len(learned)), "value": learned})
 
     dealt = grams.withColumns(
         {"learner": random_index(F.lit(n_learners), seed, "learner", "gram"), "turn": random_long(seed, "turn", "gram")}
     )
+    if rare is not None:
+        wanted = dealt.select("learner", _each_context(orders)).distinct()
+        dealt = dealt.unionByName(_cells_for(wanted, rare), allowMissingColumns=True)
     learned = dealt.groupBy("learner").applyInArrow(learn, "place long, value float")
     means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")
     return untrained.with_parameters(means["value"].to_numpy())

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,17 +36,44 @@ def test_the_job_matches_the_unigram_sql_and_compresses_held_out_text(spark, cor
 
 
 def test_the_counters_hold_every_bit_under_any_partitioning(model):
-    expected = np.zeros_like(model.counts.value)
-    for text in TRAINING:
-        padded = b"\xff" * 4 + text.encode() + b"\xff"
-        grams = np.array([int.from_bytes(padded[start : start + 5]) for start in range(len(padded) - 4)])
-        for order in model.orders:
-            np.add.at(expected, (bit_models.slots_of(grams, order, 2**20), bit_models.bits_of(grams)), 1)
-    np.testing.assert_array_equal(model.counts.value, expected)
+    padded = [b"\xff" * 4 + text.encode() + b"\xff" for text in TRAINING]
+    grams = Counter(text[start : start + 5] for text in padded for start in range(len(text) - 4))
+    draws = random.Random(0)
+    asked = [*grams, *(gram[:4] + draws.randbytes(1) for gram in grams), *(draws.randbytes(5) for _ in range(1000))]
+
+    def bit_contexts(gram, order):
+        return [(gram[4 - order : 4], f"{gram[4]:08b}"[:place]) for place in range(8)]
+
+    for order in model.orders:
+        seen = Counter()
+        for gram, times in grams.items():
+            for context, bit in zip(bit_contexts(gram, order), f"{gram[4]:08b}"):
+                seen[context, bit] += times
+        expected = [[[seen[context, bit] for bit in "01"] for context in bit_contexts(gram, order)] for gram in asked]
+        found = model.counts.value.bit_counts(np.array([int.from_bytes(gram) for gram in asked]), order)
+        np.testing.assert_array_equal(found, expected)
     again = ContextMixingModel.fit(numbered(*TRAINING).repartition(3), table_bits=20)
     np.testing.assert_array_equal(again.mixer.parameters(), model.mixer.parameters())
 
 
+def test_mixed_scores_do_not_depend_on_how_much_is_broadcast(model):
+    docs = corpus(*ODD_ROWS, (1, TRAINING[0], "web"), (2, prose(903, 300), "web"))
+    docs = docs.withColumns({name: F.lit("mine") for name in ("number", "cells", "bits")})
+    joined = ContextMixingModel.fit(numbered(*TRAINING), table_bits=8)
+    found, expected = (one.score(docs, docs.columns).orderBy(*docs.columns[:3]).toPandas() for one in (joined, model))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-6)
+    np.testing.assert_array_equal(joined.mixer.parameters(), model.mixer.parameters())
+    assert 0 < len(joined.counts.value.cells) <= 2**8 and model.rare is None
+
+
+def test_contexts_of_no_and_of_seven_bytes_score_alike_when_joined():
+    # Random letters, made up for the test, in which nearly every long context is rare.
+    text = "".join(random.Random(0).choices("abcdefghé😀", k=600))
+    fitted = [ContextMixingModel.fit(numbered(text), (0, 7), table_bits) for table_bits in (8, 20)]
+    found, expected = (bits_of(one, text, "unseen", "") for one in fitted)
+    assert found == pytest.approx(expected, rel=1e-6)
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     grams = (int.from_bytes(b" the") << 8) + np.arange(256)
     logits = model.mixer.evidence(model.counts.value, grams, model.orders).sum(axis=2)
