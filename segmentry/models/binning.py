@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import array_literal, double_literal
+from segmentry.models.trees import BLOCK_ROWS
 from segmentry.operators.batches import as_matrix
 from segmentry.operators.materialize import collect_small, task_count
 from segmentry.operators.splits import class_sizes
@@ -27,7 +28,7 @@ _QUANTILES_PER_BIN = 8
 
 
 class Block(NamedTuple):
-    """A few thousand rows: their bin per feature, their class, and a hash that identifies each in sampling."""
+    """Up to ``BLOCK_ROWS`` rows: their bins, stored by column, their class, and a hash for sampling."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -99,8 +100,14 @@ def _edges_around(heavy: np.ndarray, others: np.ndarray, n_bins: int) -> np.ndar
 
 
 def _pack(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """A partition's rows in as few blocks as will hold them, since every block costs some calls per tree node."""
+
+    def binned(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         columns = as_matrix(batch["features"]).T
-        bins = np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, columns)])
-        block = Block(bins, batch["label"].to_numpy(), batch["key"].to_numpy().view(np.uint64))
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+        bins = np.stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, columns)])
+        return bins, batch["label"].to_numpy(), batch["key"].to_numpy().view(np.uint64)
+
+    fields = [np.concatenate(parts, axis=-1) for parts in zip(*map(binned, batches))]
+    pieces = (np.array_split(field, -(-field.shape[-1] // BLOCK_ROWS), axis=-1) for field in fields)
+    for columns, labels, keys in zip(*pieces):
+        yield pa.record_batch({"block": [pickle.dumps(Block(np.asfortranarray(columns.T), labels, keys))]})

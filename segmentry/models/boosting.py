@@ -42,7 +42,7 @@ from segmentry.models.trees import (
 )
 from segmentry.session import run_together, ship_package
 
-_ROUNDS_PER_REFRESH = 4
+_ROUNDS_PER_REFRESH = 2
 # A node's histogram is collected for its children if that is cheaper than summing its rows again, and if the node
 # has this share of all rows, which bounds the number of such histograms.
 _LARGE_NODE_ROWS, _LARGE_NODE_SHARE = 1_500, 1 / 64
@@ -92,20 +92,22 @@ class _Orders(NamedTuple):
 
     def current(self, margins: np.ndarray, block: Block) -> np.ndarray:
         """A block's cached margins, brought up to date."""
-        if self.recent is None:
-            return margins
-        return margins + self.recent.margins(block.bins, self.settings.depth, len(margins))
+        return margins if self.recent is None else self.recent.added_to(margins, block.bins)
 
     def entries(self, margins: np.ndarray, block: Block) -> Entries:
         """The derivatives of a block's sampled rows, wherever they have reached a bud."""
         slot_of_node = np.full(len(self.trees.child), -1)
         slot_of_node[self.buds] = np.arange(len(self.buds))
-        sample = np.flatnonzero(block.keys * self.row_multiplier >> np.uint64(40) < self.settings.row_sample * 2**24)
-        roots = self.trees.roots[:, None].repeat(len(sample), axis=1)
-        slots = slot_of_node.take(self.trees.descend(block.bins, sample, roots, self.level))
-        classes, places = np.nonzero(slots >= 0)
-        derivatives = loss_derivatives(self.current(margins, block), block.labels)[:, classes, sample[places]]
-        return Entries(block.bins.take(self.features, axis=1), sample[places], slots[classes, places], derivatives)
+        sample = block.keys * self.row_multiplier >> np.uint64(40) < self.settings.row_sample * 2**24
+        wanted = self.trees.leading_to(self.buds, self.level)
+        reached = [
+            (rows, np.full(len(rows), slot_of_node[bud]), rows + margin * len(sample))
+            for margin, root in enumerate(self.trees.roots)
+            for bud, rows in self.trees.leaf_rows(block.bins, root, sample, wanted)
+        ]
+        rows, slots, places = map(np.concatenate, zip(*reached)) if reached else np.zeros((3, 0), int)
+        derivatives = loss_derivatives(self.current(margins, block), block.labels, places)
+        return Entries(block.bins.T[self.features].T, rows, slots, derivatives)
 
 
 class _Findings(NamedTuple):

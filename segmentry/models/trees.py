@@ -12,12 +12,17 @@ from typing import NamedTuple
 import numpy as np
 
 GRADIENT, HESSIAN, N_ROWS = range(3)
+# For this many rows, one double holds both their number and their summed hessians exactly.
+BLOCK_ROWS = 2**16
 
 _MIN_GAIN = 1e-6
 # Derivatives are whole multiples of one over this. Their sums are then exact, so trees do not depend on how the
 # rows are partitioned, and a histogram is the same whether it is added up or taken as a difference.
 _GRID = 2.0**20
 _CELLS_IN_CACHE = 2**14
+# A node's rows are marked in a mask of the whole block while they are this share of it, and listed below that.
+_LEAST_MASKED_SHARE = 1 / 24
+_ROWS_PER_JOINT_CELL = 2
 
 
 def _stretches(n_items: int, cells_per_item: int) -> Iterator[slice]:
@@ -70,6 +75,45 @@ class Trees(NamedTuple):
                 totals[:, some_rows] += self.value.take(leaves).sum(axis=0)
         return totals
 
+    def leaf_rows(self, bins: np.ndarray, root: int, taken: np.ndarray, wanted: np.ndarray) -> Iterator[tuple]:
+        """Each ``wanted`` leaf under ``root`` with the places of the ``taken`` rows of ``bins`` that reach it.
+
+        A split compares a whole column of bytes at once, which costs far less than a step for every row.
+        Only ``wanted`` nodes are entered, so the ancestors of wanted leaves must be wanted too.
+        """
+        pending = [(root, taken)] if wanted[root] else []
+        while pending:
+            node, rows = pending.pop()
+            child = self.child[node]
+            if rows.dtype == bool and (child == node or np.count_nonzero(rows) < _LEAST_MASKED_SHARE * len(rows)):
+                rows = rows.nonzero()[0]
+            if child == node:
+                yield node, rows
+            elif len(rows):
+                column, is_mask = bins[:, self.feature[node]], rows.dtype == bool
+                is_high = (column if is_mask else column.take(rows)) > int(self.cut[node])
+                for side, goes in ((child, ~is_high), (child + 1, is_high)):
+                    if wanted[side]:
+                        pending.append((side, rows & goes if is_mask else rows.compress(goes)))
+
+    def leading_to(self, leaves: np.ndarray, depth: int) -> np.ndarray:
+        """Whether each node is one of the ``leaves`` or at most ``depth`` steps above one."""
+        leads, inner = np.zeros(len(self.child), bool), np.flatnonzero(np.isfinite(self.cut))
+        leads[leaves] = True
+        for _ in range(depth):
+            leads[inner] = leads[self.child[inner]] | leads[self.child[inner] + 1]
+        return leads
+
+    def added_to(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The ``margins`` of binned rows plus their leaf values, the trees taking the margins in turn."""
+        totals, values = margins.copy(), np.empty(len(bins))
+        all_rows, all_nodes = np.ones(len(bins), bool), np.ones(len(self.child), bool)
+        for place, root in enumerate(self.roots):
+            for leaf, rows in self.leaf_rows(bins, root, all_rows, all_nodes):
+                values[rows] = self.value[leaf]
+            totals[place % len(totals)] += values
+        return totals
+
 
 class Entries(NamedTuple):
     """What one block adds to histograms: pairs of derivatives, each with its row of ``bins`` and its node slot."""
@@ -116,28 +160,60 @@ def to_probabilities(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def loss_derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient and hessian per margin and row. The softmax hessian is doubled to bound its cross terms."""
+def loss_derivatives(margins: np.ndarray, labels: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The gradient and hessian at flat ``places`` of the margins. The softmax hessian is doubled to bound it."""
     probabilities = to_probabilities(margins)
-    gradient = probabilities - (labels == np.arange(len(probabilities))[:, None])
-    hessian = probabilities * (1 - probabilities)
-    both = np.stack([gradient[1:], hessian[1:]] if len(margins) == 1 else [gradient, 2 * hessian])
-    return np.rint(both * _GRID) / _GRID
+    is_label = labels == np.arange(len(probabilities), dtype=labels.dtype)[-len(margins) :, None]
+    chances = probabilities[-len(margins) :].take(places)
+    both = np.stack([chances - is_label.take(places), chances * (1 - chances)])
+    both *= [[_GRID], [_GRID if len(margins) == 1 else 2 * _GRID]]
+    return np.multiply(np.rint(both, out=both), 1 / _GRID, out=both)
 
 
 def histograms(parts: Iterable[Entries], n_slots: int, n_features: int, n_bins: int) -> np.ndarray:
-    """The histograms of all entries."""
-    sums, counts = (np.zeros((n_slots, n_features, n_bins), kind) for kind in (complex, float))
+    """The histograms of all entries. A part has at most ``BLOCK_ROWS`` entries for each slot."""
+    sums = np.zeros((3, n_slots, n_features, n_bins))
     for bins, rows, slots, (gradients, hessians) in parts:
-        # As the two parts of a complex number, both derivatives are added up by a single scatter.
-        pairs = gradients + 1j * hessians
-        cells_of_row = bins + np.arange(n_features, dtype=np.int32) * n_bins
-        first_cells = slots[:, None] * (n_features * n_bins)
-        for some in _stretches(len(rows), n_features):
-            cells = (cells_of_row.take(rows[some], axis=0) + first_cells[some]).ravel()
-            np.add.at(sums.ravel(), cells, pairs[some].repeat(n_features))
-            np.add.at(counts.ravel(), cells, 1.0)
-    return np.stack([sums.real, sums.imag, counts])
+        # One scatter adds up all three sums: the derivatives are the two parts of a complex number, and each row
+        # is counted in digits of the second that the hessians of a block cannot reach.
+        terms = np.empty(len(rows), complex)
+        terms.real, terms.imag = gradients, hessians + BLOCK_ROWS
+        packed = _scatter(bins.T, rows, slots, terms, n_slots, n_bins).swapaxes(0, 1)
+        counts = np.floor(packed.imag * (1 / BLOCK_ROWS))
+        sums[GRADIENT] += packed.real
+        sums[HESSIAN] += packed.imag - counts * BLOCK_ROWS
+        sums[N_ROWS] += counts
+    return sums
+
+
+def _scatter(
+    columns: np.ndarray, rows: np.ndarray, slots: np.ndarray, terms: np.ndarray, n_slots: int, n_bins: int
+) -> np.ndarray:
+    """The summed ``terms`` per feature, slot and bin.
+
+    A long run of one slot is summed over the joint bins of two features at a time, which halves its scatters.
+    """
+    sums = np.zeros((len(columns), n_slots, n_bins), complex)
+    borders = np.concatenate([[0], np.flatnonzero(slots[1:] != slots[:-1]) + 1, [len(slots)]])
+    is_long = np.diff(borders) >= _ROWS_PER_JOINT_CELL * n_bins**2
+    if is_long.any():
+        n_pairs = len(columns) // 2
+        joint_bins = np.multiply(columns[::2], n_bins, dtype=np.uint16)
+        joint_bins[:n_pairs] += columns[1::2]
+        for start, end in zip(borders[:-1][is_long], borders[1:][is_long]):
+            joint = np.zeros((len(joint_bins), n_bins, n_bins), complex)
+            own_rows, own_terms = rows[start:end], terms[start:end]
+            for cells, column in zip(joint.reshape(len(joint), -1), joint_bins):
+                np.add.at(cells, column.take(own_rows, mode="wrap").astype(np.intp), own_terms)
+            sums[::2, slots[start]] += joint.sum(axis=2)
+            sums[1::2, slots[start]] += joint[:n_pairs].sum(axis=1)
+        others = np.flatnonzero(np.repeat(~is_long, np.diff(borders)))
+        rows, slots, terms = rows[others], slots[others], terms[others]
+    for some in _stretches(len(rows), 1):
+        own_rows, first_cells, own_terms = rows[some], slots[some] * n_bins, terms[some]
+        for cells, column in zip(sums.reshape(len(sums), -1), columns):
+            np.add.at(cells, first_cells + column.take(own_rows, mode="wrap"), own_terms)
+    return sums
 
 
 def best_splits(sums: np.ndarray, l2: float, min_child_weight: float) -> Splits:

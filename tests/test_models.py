@@ -12,7 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from segmentry.models import boosting, cached_state, trees
-from segmentry.models.binning import bin_edges
+from segmentry.models.binning import bin_edges, bin_rows
 from segmentry.models.boosting import BoostedTrees, boost_together
 from segmentry.models.bundle import Bundle
 from segmentry.models.ensembles import Stacking, Voting
@@ -21,7 +21,7 @@ from segmentry.models.mllib import Logistic, MllibLearner, RandomForest
 from segmentry.models.search import SearchSpace
 from segmentry.models.shapley import Explainer
 from segmentry.operators.preparation import Preparation
-from tests.support import frame, tuples
+from tests.support import frame, session_setting, tuples
 
 QUICK = BoostedTrees(rounds=18, rate=0.1, depth=3, row_sample=0.8, feature_sample=0.8)
 
@@ -79,6 +79,28 @@ def test_the_best_split_matches_an_exhaustive_search():
         assert found.gain[node] == gains[found.feature[node], found.cut[node]] == max(gains.values())
 
 
+@pytest.mark.parametrize(("n_features", "n_bins"), [(1, 2), (4, 32), (5, 32), (3, 256)])
+def test_histograms_of_a_full_block_are_exact(n_features, n_bins):
+    random, n_rows = np.random.default_rng(1), trees.BLOCK_ROWS
+    bins = random.integers(0, n_bins, (n_rows, n_features), np.uint8)
+    bins[:, 0] = n_bins - 1
+    rows = np.concatenate([np.arange(size) for size in (n_rows, 7, 5_000)])
+    slots = np.repeat([2, 0, 3], [n_rows, 7, 5_000])
+    derivatives = np.stack([random.integers(-(2**20), 2**20, len(rows)), np.where(rows, 2**19, 1)]) / 2**20
+
+    expected = np.zeros((3, 4, n_features, n_bins))
+    for sums, terms in zip(expected, [*derivatives, np.ones(len(rows))]):
+        np.add.at(sums, (slots[:, None], np.arange(n_features), bins[rows]), terms[:, None])
+    found = trees.histograms([trees.Entries(bins, rows, slots, derivatives)], 4, n_features, n_bins)
+    assert np.array_equal(found, expected)
+
+
+def test_blocks_hold_whole_columns_however_short_the_batches(examples):
+    with session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
+        (block,) = bin_rows(examples, 3, 32).blocks.collect()
+    assert block.bins.shape == (900, 5) and block.bins.flags.f_contiguous
+
+
 def plain_boosting(points, labels, n_classes, edges, settings):
     """Textbook Newton boosting, one node after the other. Yields each tree as its splits and leaves in preorder."""
 
