@@ -3,7 +3,8 @@
 MLlib boosts two classes only. Here each round adds a tree per class, and is finished before the next one starts:
 
 - A pass over the cached rows deepens the round's trees by one level. Tasks sum the loss derivatives into
-  histograms. Their filled cells are shuffled by node, and the reducers add them up and pick the splits.
+  histograms. Their filled cells are shuffled by node, and the reducers add them up and pick the splits. A level
+  whose histograms come to a few megabytes in all is collected instead, which saves it the second stage.
 - Of the children of a large node only the smaller is summed; the other is what that leaves of their parent.
   Nodes too light to split are not summed at all, and leaf values come out of their parent's split.
 - All classes share the passes, and so do several fits, such as the folds of a cross-validation.
@@ -46,6 +47,8 @@ _ROUNDS_PER_REFRESH = 2
 # A node's histogram is collected for its children if that is cheaper than summing its rows again, and if the node
 # has this share of all rows, which bounds the number of such histograms.
 _LARGE_NODE_ROWS, _LARGE_NODE_SHARE = 1_500, 1 / 64
+# Up to this many histogram cells of all tasks together, at 25 bytes each, are collected rather than shuffled.
+_MOST_COLLECTED_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,11 @@ class _Orders(NamedTuple):
     buds: np.ndarray
     level: int = 0
 
+    @property
+    def n_cells(self) -> int:
+        """The size of the histograms that one task makes."""
+        return len(self.buds) * len(self.features) * self.settings.bins
+
     def current(self, margins: np.ndarray, block: Block) -> np.ndarray:
         """A block's cached margins, brought up to date."""
         return margins if self.recent is None else self.recent.added_to(margins, block.bins)
@@ -179,13 +187,19 @@ def _run_pass(shards: RDD, growers: Mapping[int, _Grower], n_pieces: int) -> dic
     sealed = {fit: pickle.dumps(grower.orders) for fit, grower in growers.items()}
     families = {fit: (grower.settings, grower.siblings) for fit, grower in growers.items()}
     large_rows = {fit: grower.large_node_rows for fit, grower in growers.items()}
-
-    sums = shards.mapPartitions(partial(_sum_derivatives, sealed, n_pieces))
-    if n_pieces > 1:
+    choose = partial(_choose_splits, families, large_rows)
+
+    if n_pieces == 1:
+        chosen = shards.mapPartitions(partial(_sum_derivatives, sealed, 1)).map(choose).collect()
+    elif n_pieces * sum(grower.orders.n_cells for grower in growers.values()) <= _MOST_COLLECTED_CELLS:
+        parts = shards.mapPartitions(partial(_sum_derivatives, sealed, 1)).mapValues(SparseSums.of)
+        chosen = map(choose, _add_up(parts.collect()))
+    else:
+        parts = shards.mapPartitions(partial(_sum_derivatives, sealed, n_pieces)).mapValues(SparseSums.of)
         n_reducers = min(shards.getNumPartitions(), shards.context.defaultParallelism)
-        sums = sums.mapValues(SparseSums.of).partitionBy(n_reducers).mapPartitions(_add_up)
+        chosen = parts.partitionBy(n_reducers).mapPartitions(_add_up).map(choose).collect()
     findings = defaultdict(list)
-    for fit, found in sums.map(partial(_choose_splits, families, large_rows)).collect():
+    for fit, found in chosen:
         findings[fit].append(found)
     return findings
 
@@ -203,7 +217,7 @@ def _sum_derivatives(sealed_orders: Mapping[int, bytes], n_pieces: int, partitio
             yield (fit, *orders.buds[run].tolist()), sums[:, run]
 
 
-def _add_up(parts: Iterator[tuple[tuple, SparseSums]]) -> Iterable[tuple]:
+def _add_up(parts: Iterable[tuple[tuple, SparseSums]]) -> Iterable[tuple]:
     totals = defaultdict(float)
     for key, part in parts:
         totals[key] += part.dense()

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
@@ -192,6 +193,28 @@ def test_trees_depend_neither_on_partitioning_nor_on_other_fits(examples, model)
     assert same_trees(boost_together(fits, 3, rows_per_task=(300, 300))[1], model)
 
 
+def calls_of(monkeypatch, owner, name):
+    """A list that grows with every call of a function, which otherwise works as before."""
+    calls, original = [], getattr(owner, name)
+
+    def counted(*arguments):
+        calls.append(name)
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, counted)
+    return calls
+
+
+def test_only_large_histograms_are_shuffled_and_the_trees_are_the_same(examples, monkeypatch):
+    shuffles, fits = calls_of(monkeypatch, RDD, "partitionBy"), [(BoostedTrees(rounds=3, depth=3), examples)]
+    monkeypatch.setattr(boosting, "_LARGE_NODE_ROWS", 100)
+    (collected,) = boost_together(fits, 3, rows_per_task=(300, 300))
+    assert not shuffles
+    monkeypatch.setattr(boosting, "_MOST_COLLECTED_CELLS", 100)
+    (shuffled,) = boost_together(fits, 3, rows_per_task=(300, 300))
+    assert shuffles and same_trees(shuffled, collected)
+
+
 def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples, model, monkeypatch):
     run_pass, checkpoints = boosting._run_pass, Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
