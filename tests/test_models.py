@@ -12,7 +12,7 @@ from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from segmentry.models import boosting, cached_state, trees
+from segmentry.models import binning, boosting, cached_state, trees
 from segmentry.models.binning import bin_edges, bin_rows
 from segmentry.models.boosting import BoostedTrees, boost_together
 from segmentry.models.bundle import Bundle
@@ -22,7 +22,7 @@ from segmentry.models.mllib import Logistic, MllibLearner, RandomForest
 from segmentry.models.search import SearchSpace
 from segmentry.models.shapley import Explainer
 from segmentry.operators.preparation import Preparation
-from tests.support import frame, session_setting, tuples
+from tests.support import frame, plan_of, session_setting, tuples
 
 QUICK = BoostedTrees(rounds=18, rate=0.1, depth=3, row_sample=0.8, feature_sample=0.8)
 
@@ -171,6 +171,15 @@ def test_a_sparse_amount_keeps_many_bins_and_small_counts_get_one_each(spark):
     assert filled[0][0] == 4_950 and filled[2].max() < 1.3 * filled[2].min()
 
 
+def test_wide_features_are_sketched_in_groups_and_keep_their_own_edges(spark, monkeypatch):
+    plans, collect = [], binning.collect_small
+    monkeypatch.setattr(binning, "collect_small", lambda rows, what: plans.append(plan_of(rows)) or collect(rows, what))
+    points = np.arange(30)[:, None] % 3 + 10.0 * np.arange(250)
+    edges = bin_edges(as_examples(spark, points, np.zeros(30, np.int32)), 4)
+    assert np.array_equal(edges[:, :2], points[:2].T) and np.isinf(edges[:, 2:]).all()
+    assert [plan.count("partial_percentile_approx") for plan in plans] == [3, 3]
+
+
 def test_a_leaf_is_a_shrunken_newton_step(spark):
     points, labels = np.repeat([[0.0], [1.0]], 20, axis=0), np.repeat([0, 1], 20).astype(np.int32)
     stump = BoostedTrees(rounds=1, rate=0.5, depth=1).fit(as_examples(spark, points, labels), 2)
