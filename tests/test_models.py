@@ -1,6 +1,7 @@
 """The classifiers on small made-up problems whose answers are known."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
@@ -313,6 +314,24 @@ def test_sampled_shapley_values_are_close_to_the_exact_ones(spark, model):
     assert (sampled[:, 4] == 0).all()
 
 
+@pytest.mark.parametrize(("n_classes", "depth", "n_features"), [(2, 3, 1), (2, 6, 5), (3, 10, 5)])
+def test_leaf_sets_give_the_same_contributions_without_predicting_every_step(spark, n_classes, depth, n_features):
+    points = problem(900, seed=5)[0][:, :n_features]
+    labels = np.random.default_rng(5).integers(0, n_classes, 900, np.int32)
+    settings = BoostedTrees(rounds=3, depth=depth, min_child_weight=0.1)
+    fitted = settings.fit(as_examples(spark, points, labels), n_classes)
+    first_root = fitted.trees.roots[0]
+    points[:4, fitted.trees.feature[first_root]] = [np.nan, np.inf, -np.inf, fitted.trees.cut[first_root]]
+
+    def predict_the_background_only(rows):
+        assert len(rows) == 6
+        return fitted.predict(rows)
+
+    quick = replace(Explainer.of_trees(fitted, points[:6]), predict=predict_the_background_only)
+    plain = Explainer(fitted.predict, points[:6])
+    assert np.array_equal(quick._contributions(points, labels), plain._contributions(points, labels))
+
+
 def test_search_trials_differ_in_every_setting():
     trials = [SearchSpace().trial(number) for number in range(1, 51)]
     assert len(set(trials)) == 50 and trials[0] == SearchSpace().trial(1)
