@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.draws import DEFAULT_SEED
+from segmentry.operators.materialize import freeze
 from segmentry.sources import files
 
 _COLUMNS = {
@@ -20,6 +22,8 @@ _COLUMNS = {
     "rawPredictionCol": "_raw",
     "predictionCol": "_prediction",
 }
+# MLlib caches a sample count and a node for every row and tree. This many of them keep a task near 200 MB.
+_ROW_TREES_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,15 @@ class RandomForest:
     seed: int = DEFAULT_SEED
 
     def fit(self, examples: DataFrame, n_classes: int) -> MllibModel:
-        """Fit on ``label`` and ``features``."""
+        """Fit on ``label`` and ``features``.
+
+        Partitions too large for this many trees are divided anew. MLlib samples rows by position, so the new ones
+        and their order follow from the ``id`` alone.
+        """
+        n_tasks = math.ceil(examples.count() * self.trees / _ROW_TREES_PER_TASK)
+        if n_tasks > examples.rdd.getNumPartitions():
+            rows = examples.select("id", "label", "features")
+            examples = freeze(rows.repartition(n_tasks, "id").sortWithinPartitions(*rows.columns))
         forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed, cacheNodeIds=True)
         return MllibLearner(forest).fit(examples, n_classes)
 

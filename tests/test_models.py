@@ -13,7 +13,7 @@ from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from segmentry.models import binning, boosting, cached_state, trees
+from segmentry.models import binning, boosting, cached_state, mllib, trees
 from segmentry.models.binning import bin_edges, bin_rows
 from segmentry.models.boosting import BoostedTrees, boost_together
 from segmentry.models.bundle import Bundle
@@ -241,6 +241,18 @@ def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples,
     assert set(checkpoints.iterdir()) <= before
 
 
+def test_a_forest_gets_more_tasks_rather_than_larger_ones(examples, monkeypatch):
+    partitions = []
+    monkeypatch.setattr(mllib, "_ROW_TREES_PER_TASK", 1_000)
+    monkeypatch.setattr(MllibLearner, "fit", lambda _, rows, n_classes: partitions.append(rows.rdd.glom().collect()))
+    for n_trees, rows in ((2, examples), (10, examples), (10, examples.repartition(3))):
+        RandomForest(trees=n_trees).fit(rows, 3)
+    few_trees, many_trees, reshuffled = partitions
+    assert few_trees == examples.rdd.glom().collect()
+    assert len(many_trees) == 9 and max(map(len, many_trees)) < 130 and many_trees == reshuffled
+    assert sorted(row.id for part in many_trees for row in part) == list(range(900))
+
+
 def test_logistic_regression_reaches_the_penalized_optimum(spark):
     points, labels = problem(40, seed=2)
     fitted = Logistic().fit(as_examples(spark, points, labels).coalesce(1), 3).pipeline.stages[0]
