@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from segmentry.operators import cells, splits
+from segmentry.operators import cells, neighbours, splits
 from segmentry.operators.neighbours import nearest_neighbours, spot
 from segmentry.operators.rebalance import APPROXIMATE_VISITS, oversample, smote
 from segmentry.plans import sampling
@@ -113,6 +113,24 @@ def test_neighbours_across_many_cells_match_brute_force(spark, monkeypatch):
         assert np.array_equal(distances[[hit.number for hit in nearest]], true)
 
 
+def test_search_tasks_stay_small_when_every_query_visits_many_cells(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(1_280, 20))
+    search_cells, most_rows = neighbours._search_cells, 1_500
+    overfull = spark.sparkContext.accumulator(0)
+
+    def measured(k, batches):
+        batches = list(batches)
+        overfull.add(int(sum(map(len, batches)) > 5 * most_rows))
+        return search_cells(k, batches)
+
+    monkeypatch.setattr(neighbours, "_ROWS_PER_TASK", most_rows)
+    monkeypatch.setattr(neighbours, "_search_cells", measured)
+    found = neighbours_of_all(as_rows(spark, points, np.zeros(len(points), np.int32)), cell_rows=20)
+    assert len(found) == len(points) and overfull.value == 0
+    for _, features, nearest in found:
+        assert [hit.number for hit in nearest] == np.argsort(((points - features) ** 2).sum(axis=1))[:6].tolist()
+
+
 @pytest.mark.parametrize("n_rows", [400, 6_400])
 def test_approximate_candidates_stay_flat_and_close_as_a_class_grows(spark, n_rows):
     random = np.random.default_rng(4)
