@@ -97,6 +97,30 @@ def test_histograms_of_a_full_block_are_exact(n_features, n_bins):
     assert np.array_equal(found, expected)
 
 
+@pytest.mark.parametrize("filled_share", [0.0, 0.1, 0.9])
+def test_shuffled_histograms_are_added_in_place(filled_share):
+    random = np.random.default_rng(2)
+    sums = (random.integers(1, 99, (3, 9, 5, 32)) * (random.random((9, 5, 32)) < filled_share) / 4)[:, 2:7]
+    totals = np.ones(sums.shape)
+    trees.SparseSums.of(sums).add_to(totals)
+    assert np.array_equal(totals, sums + 1)
+
+
+def test_rows_arrive_at_the_same_leaves_through_crowded_and_small_nodes():
+    random, nodes, depth = np.random.default_rng(3), np.arange(2**11 - 1), 10
+    bins, is_inner = np.asfortranarray(random.integers(0, 32, (40_000, 9), np.uint8)), nodes < 2**depth - 1
+    cut = np.where(is_inner, random.integers(0, 32, len(nodes)), np.inf)
+    child = np.where(is_inner, 2 * nodes + 1, nodes)
+    tree = trees.Trees(nodes[:1], random.integers(0, 9, len(nodes)), cut, child, nodes * 1.0, nodes * 0.0)
+    expected = tree.descend(bins, np.arange(len(bins)), tree.roots, depth)
+    assert np.array_equal(tree.added_to(np.ones((1, len(bins))), bins)[0], expected + 1)
+
+    taken, buds = random.random(len(bins)) < 0.7, nodes[~is_inner][::3]
+    _, leaves, rows = tree.arrivals(bins, taken, tree.leading_to(buds, depth))
+    assert np.array_equal(np.sort(rows), np.flatnonzero(taken & np.isin(expected, buds)))
+    assert np.array_equal(leaves, expected[rows])
+
+
 def test_blocks_hold_whole_columns_however_short_the_batches(examples):
     with session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
         (block,) = bin_rows(examples, 3, 32).blocks.collect()
