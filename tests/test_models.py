@@ -249,6 +249,13 @@ def test_only_large_histograms_are_shuffled_and_the_trees_are_the_same(examples,
     assert shuffles and same_trees(shuffled, collected)
 
 
+def test_a_small_table_takes_one_job_a_round_for_the_same_trees(examples, monkeypatch):
+    passes, settings = calls_of(monkeypatch, boosting, "_run_pass"), BoostedTrees(rounds=5, depth=4, row_sample=0.8)
+    fitted = settings.fit(examples, 3)
+    assert len(passes) == settings.rounds
+    assert same_trees(fitted, *boost_together([(settings, examples)], 3, rows_per_task=(300, 300)))
+
+
 def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples, model, monkeypatch):
     run_pass, checkpoints = boosting._run_pass, Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
