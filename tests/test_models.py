@@ -256,6 +256,21 @@ def test_a_small_table_takes_one_job_a_round_for_the_same_trees(examples, monkey
     assert same_trees(fitted, *boost_together([(settings, examples)], 3, rows_per_task=(300, 300)))
 
 
+def test_reducers_share_the_nodes_of_a_level_evenly(examples, monkeypatch):
+    loads, shuffle = [], RDD.partitionBy
+
+    def measured(parts, *arguments):
+        shuffled = shuffle(parts, *arguments)
+        loads.append([sum({key: part.shape[1] for key, part in own}.values()) for own in shuffled.glom().collect()])
+        return shuffled
+
+    monkeypatch.setattr(RDD, "partitionBy", measured)
+    monkeypatch.setattr(boosting, "_MOST_COLLECTED_CELLS", 0)
+    noisy = examples.withColumn("label", F.expr("int(id % 3)"))
+    boost_together([(BoostedTrees(rounds=1, depth=5), noisy)], 3, rows_per_task=(300, 300))
+    assert len(loads) == 5 and all(max(level) - min(level) <= 1 for level in loads)
+
+
 def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples, model, monkeypatch):
     run_pass, checkpoints = boosting._run_pass, Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
