@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
@@ -271,6 +271,21 @@ def test_reducers_share_the_nodes_of_a_level_evenly(examples, monkeypatch):
     assert len(loads) == 5 and all(max(level) - min(level) <= 1 for level in loads)
 
 
+def test_folds_share_the_cores_instead_of_each_taking_all(examples, monkeypatch):
+    n_tasks, run_pass = set(), boosting._run_pass
+
+    def measured(shards, *arguments):
+        n_tasks.add(shards.getNumPartitions())
+        return run_pass(shards, *arguments)
+
+    monkeypatch.setattr(boosting, "_run_pass", measured)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    fits = [(BoostedTrees(rounds=2, depth=2), examples.where(F.col("id") % 3 != fold)) for fold in range(3)]
+    models = boost_together(fits, 3, rows_per_task=(50, 10_000))
+    assert n_tasks == {6}
+    assert same_trees(models[0], *boost_together(fits[:1], 3))
+
+
 def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples, model, monkeypatch):
     run_pass, checkpoints = boosting._run_pass, Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
