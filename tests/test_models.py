@@ -256,6 +256,32 @@ def test_a_small_table_takes_one_job_a_round_for_the_same_trees(examples, monkey
     assert same_trees(fitted, *boost_together([(settings, examples)], 3, rows_per_task=(300, 300)))
 
 
+@pytest.mark.parametrize("n_classes", [2, 5])
+def test_small_nodes_are_finished_in_one_job_for_the_same_trees(examples, monkeypatch, n_classes):
+    noisy = examples.withColumn("label", F.expr(f"int(id % {n_classes})"))
+    deep = BoostedTrees(rounds=3, depth=8, row_sample=0.7, feature_sample=0.7, min_child_weight=0.2)
+    passes, fits = calls_of(monkeypatch, boosting, "_run_pass"), [(deep, noisy), (replace(deep, depth=3), noisy)]
+    by_node = boost_together(fits, n_classes, rows_per_task=(300, 4_000))
+    assert len(passes) <= 2 * deep.rounds
+    assert all(map(same_trees, by_node, boost_together(fits, n_classes)))
+
+
+def test_large_nodes_are_split_before_any_rows_are_gathered(spark, monkeypatch):
+    sizes, finish = [], boosting._finish_by_node
+
+    def measured(shards, rounds, *arguments):
+        sizes.extend(n_rows for growing in rounds.values() for n_rows in growing.open_rows.values())
+        finish(shards, rounds, *arguments)
+
+    monkeypatch.setattr(boosting, "_finish_by_node", measured)
+    random = np.random.default_rng(6)
+    flags = random.integers(0, 2, (3_000, 8)) * 1.0
+    labels = (random.random(3_000) < flags.mean(axis=1)).astype(np.int32)
+    fits = [(BoostedTrees(rounds=2, depth=8), as_examples(spark, flags, labels))]
+    assert same_trees(*boost_together(fits, 2, rows_per_task=(1_000, 2_000)), *boost_together(fits, 2))
+    assert 0 < max(sizes) <= 500
+
+
 def test_reducers_share_the_nodes_of_a_level_evenly(examples, monkeypatch):
     loads, shuffle = [], RDD.partitionBy
 
