@@ -1,6 +1,7 @@
 """The classifiers on small made-up problems whose answers are known."""
 
 import math
+import threading
 from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark import RDD, SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from segmentry.models import binning, boosting, cached_state, mllib, trees
+from segmentry.models import binning, boosting, cached_state, ensembles, mllib, trees
 from segmentry.models.binning import bin_edges, bin_rows
 from segmentry.models.boosting import BoostedTrees, boost_together
 from segmentry.models.bundle import Bundle
@@ -377,6 +378,18 @@ def test_the_meta_model_sees_only_out_of_fold_probabilities(examples):
     assert len(stacked.members[0].fitted_on) == rows.count()
 
 
+def test_the_folds_are_scored_side_by_side(examples, monkeypatch):
+    all_folds, freeze = threading.Barrier(3, timeout=30), ensembles.freeze
+
+    def freeze_once_all_have_started(rows):
+        all_folds.wait()
+        return freeze(rows)
+
+    monkeypatch.setattr(ensembles, "freeze", freeze_once_all_have_started)
+    rows = examples.where("id < 60 AND label < 2")
+    assert len(Stacking([Memorizer()], Memorizer(), n_folds=3).fit(rows, 2).meta.fitted_on) == rows.count()
+
+
 def test_a_saved_ensemble_answers_as_before(spark, examples, out):
     table = examples.selectExpr("id", *(f"features[{place}] AS x{place}" for place in range(5)))
     voters = Voting([BoostedTrees(rounds=2, depth=1), MllibLearner(DecisionTreeClassifier(maxDepth=2))], weights=[1, 3])
