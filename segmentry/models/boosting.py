@@ -45,7 +45,7 @@ from segmentry.models.trees import (
     histograms,
     loss_derivatives,
 )
-from segmentry.session import run_together, ship_package
+from segmentry.session import freeze_imports, run_together, ship_package
 
 _ROUNDS_PER_REFRESH = 2
 # A node's histogram is collected for its children if that is cheaper than summing its rows again, and if the node
@@ -263,6 +263,7 @@ def _run_pass(shards: RDD, rounds: Mapping[int, _Round], n_pieces: int, most_row
 
 def _finish_rounds(sealed_rounds: Mapping[int, bytes], partition: Iterator[_Shard]) -> Iterator[tuple[int, _Round]]:
     """Where a partition has all rows of its fits, its histograms are complete and no level waits for another job."""
+    freeze_imports()
     shards = list(partition)
     for fit in shards[0].margins.keys() & sealed_rounds.keys() if shards else ():
         growing = pickle.loads(sealed_rounds[fit])
@@ -295,6 +296,7 @@ def _finish_by_node(shards: RDD, rounds: Mapping[int, _Round], most_rows: int) -
 
 def _rows_by_node(sealed_orders: Mapping[int, bytes], partition: Iterator[_Shard]) -> Iterator[tuple]:
     """A partition's rows in open nodes, keyed by reducer and fit. Single precision holds the derivatives exactly."""
+    freeze_imports()
     for block, margins in partition:
         for fit in margins.keys() & sealed_orders.keys():
             orders, reducers = pickle.loads(sealed_orders[fit])
@@ -309,6 +311,7 @@ def _rows_by_node(sealed_orders: Mapping[int, bytes], partition: Iterator[_Shard
 
 def _grow_subtrees(starts: Mapping[int, tuple[BoostedTrees, int]], parts: Iterator[tuple]) -> Iterator[tuple]:
     """Per fit, the nodes whose rows were gathered here and their finished subtrees."""
+    freeze_imports()
     gathered = defaultdict(list)
     for (_, fit), rows in parts:
         gathered[fit].append(rows)
@@ -329,6 +332,7 @@ def _grow_subtrees(starts: Mapping[int, tuple[BoostedTrees, int]], parts: Iterat
 
 def _sum_derivatives(sealed_orders: Mapping[int, bytes], n_runs: int, partition: Iterator[_Shard]) -> Iterator[tuple]:
     """A partition's histograms per fit, cut into runs of buds. Their keys start with the reducer whose turn it is."""
+    freeze_imports()
     shards = list(partition)
     for fit in shards[0].margins.keys() & sealed_orders.keys() if shards else ():
         orders = pickle.loads(sealed_orders[fit])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -66,6 +68,16 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+@cache
+def freeze_imports() -> None:
+    """Exempt what a Python worker has loaded so far from garbage collection. Call it at the start of a short task.
+
+    A worker collects its garbage after every task, and would otherwise walk through all its libraries each time.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's short stages do not leave the cluster idle."""
     if len(jobs) < 2:

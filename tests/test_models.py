@@ -1,5 +1,6 @@
 """The classifiers on small made-up problems whose answers are known."""
 
+import gc
 import math
 import threading
 from dataclasses import replace
@@ -24,6 +25,7 @@ from segmentry.models.mllib import Logistic, MllibLearner, RandomForest
 from segmentry.models.search import SearchSpace
 from segmentry.models.shapley import Explainer
 from segmentry.operators.preparation import Preparation
+from segmentry.session import freeze_imports
 from tests.support import frame, plan_of, session_setting, tuples
 
 QUICK = BoostedTrees(rounds=18, rate=0.1, depth=3, row_sample=0.8, feature_sample=0.8)
@@ -313,6 +315,15 @@ def test_folds_share_the_cores_instead_of_each_taking_all(examples, monkeypatch)
     assert same_trees(models[0], *boost_together(fits[:1], 3))
 
 
+def test_a_worker_sets_its_libraries_aside_from_garbage_collection_once(monkeypatch):
+    freezes = []
+    monkeypatch.setattr(gc, "freeze", lambda: freezes.append("freeze"))
+    freeze_imports.cache_clear()
+    for _ in range(3):
+        assert not list(boosting._sum_derivatives({}, 1, iter([])))
+    assert freezes == ["freeze"]
+
+
 def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples, model, monkeypatch):
     run_pass, checkpoints = boosting._run_pass, Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
