@@ -40,7 +40,8 @@ class CachedState:
         self._release(keep=1)
 
     def _keep(self, version: RDD) -> None:
-        self._cached.append(version.persist(StorageLevel.MEMORY_AND_DISK))
+        # The elements are pickled already. In serialized form every job would have to decompress them again.
+        self._cached.append(version.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         if self._n_versions % _VERSIONS_PER_CHECKPOINT == 0:
             version.checkpoint()
             self._checkpointed.append(version)

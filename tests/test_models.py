@@ -340,6 +340,13 @@ def test_boosting_survives_the_loss_of_its_cache_and_cleans_up(spark, examples,
     assert set(checkpoints.iterdir()) <= before
 
 
+def test_state_is_cached_uncompressed_and_may_spill(spark):
+    with cached_state.CachedState(spark, spark.sparkContext.parallelize([2**20], 1).map(bytes)) as state:
+        state.advance(len)
+        level = state.current.getStorageLevel()
+        assert level.deserialized and level.useDisk and state.current.collect() == [2**20]
+
+
 def test_a_forest_gets_more_tasks_rather_than_larger_ones(examples, monkeypatch):
     partitions = []
     monkeypatch.setattr(mllib, "_ROW_TREES_PER_TASK", 1_000)
