@@ -225,6 +225,8 @@ def to_probabilities(margins: np.ndarray) -> np.ndarray:
 
 def loss_derivatives(margins: np.ndarray, labels: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The gradient and hessian at flat ``places`` of the margins. The softmax hessian is doubled to bound it."""
+    if len(margins) == 1:
+        margins, labels, places = margins.take(places, axis=1), labels.take(places), np.arange(len(places))
     probabilities = to_probabilities(margins)
     is_label = labels == np.arange(len(probabilities), dtype=labels.dtype)[-len(margins) :, None]
     chances = probabilities[-len(margins) :].take(places)

@@ -100,6 +100,14 @@ def test_histograms_of_a_full_block_are_exact(n_features, n_bins):
     assert np.array_equal(found, expected)
 
 
+def test_two_class_derivatives_are_worked_out_only_for_the_rows_that_are_summed(monkeypatch):
+    widths, softmax, random = [], trees.to_probabilities, np.random.default_rng(7)
+    margins, labels, rows = random.normal(0, 4, (1, 5_000)), random.integers(0, 2, 5_000), np.arange(99) * 7
+    expected = trees.loss_derivatives(margins, labels, np.arange(5_000))[:, rows]
+    monkeypatch.setattr(trees, "to_probabilities", lambda some: widths.append(some.shape[1]) or softmax(some))
+    assert np.array_equal(trees.loss_derivatives(margins, labels, rows), expected) and widths == [99]
+
+
 @pytest.mark.parametrize("filled_share", [0.0, 0.1, 0.9])
 def test_shuffled_histograms_are_added_in_place(filled_share):
     random = np.random.default_rng(2)
